@@ -32,7 +32,7 @@ bars AS (
 )"""
 
 
-def _with_bars(body: str) -> str:
+def with_clean_bars(body: str) -> str:
     """Prefix a query with the clean ``bars`` CTE (``body`` may add CTEs)."""
     body = body.strip()
     sep = "\n" if body.upper().startswith("SELECT") else ",\n"
@@ -43,7 +43,7 @@ def _table(spark: SparkSession, tables_dir: str, fn, cols, **kw) -> DataFrame:
     return daily_bars(spark, tables_dir).transform(fn, **kw).select("symbol", "bar_date", *cols)
 
 
-SMA_SQL = _with_bars("""
+SMA_SQL = with_clean_bars("""
 SELECT symbol, bar_date,
        CASE WHEN count(close) OVER w = 10 THEN avg(close) OVER w END AS sma
 FROM bars
@@ -56,7 +56,7 @@ def sma_table(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     return _table(spark, tables_dir, ind.sma, ["sma"], n=n)
 
 
-MOMENTUM_SQL = _with_bars("""
+MOMENTUM_SQL = with_clean_bars("""
 SELECT symbol, bar_date, close - lag(close, 10) OVER w AS momentum
 FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY bar_date)
 """)
@@ -67,7 +67,7 @@ def momentum_table(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFra
     return _table(spark, tables_dir, ind.momentum, ["momentum"], n=n)
 
 
-RATE_OF_CHANGE_SQL = _with_bars("""
+RATE_OF_CHANGE_SQL = with_clean_bars("""
 SELECT symbol, bar_date,
        (close - lag(close, 9) OVER w) / nullif(lag(close, 9) OVER w, 0) AS roc
 FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY bar_date)
@@ -79,7 +79,7 @@ def rate_of_change_table(spark: SparkSession, tables_dir: str, n: int = 10) -> D
     return _table(spark, tables_dir, ind.rate_of_change, ["roc"], n=n)
 
 
-BOLLINGER_SQL = _with_bars("""
+BOLLINGER_SQL = with_clean_bars("""
 s AS (
   SELECT symbol, bar_date, close,
          CASE WHEN count(close) OVER w = 20 THEN avg(close) OVER w END AS m,
@@ -95,7 +95,7 @@ def bollinger_table(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFr
     return _table(spark, tables_dir, ind.bollinger, ["width", "pct_b"], n=n)
 
 
-PIVOT_POINTS_SQL = _with_bars("""
+PIVOT_POINTS_SQL = with_clean_bars("""
 p AS (SELECT symbol, bar_date, high, low, (high + low + close) / 3 AS pp FROM bars)
 SELECT symbol, bar_date, pp, 2 * pp - low AS r1, 2 * pp - high AS s1, pp + high - low AS r2,
        pp - high + low AS s2, high + 2 * (pp - low) AS r3, low - 2 * (high - pp) AS s3
@@ -108,7 +108,7 @@ def pivot_points_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _table(spark, tables_dir, ind.pivot_points, ["pp", "r1", "s1", "r2", "s2", "r3", "s3"])
 
 
-STOCH_SINGLE_BAR_SQL = _with_bars("""
+STOCH_SINGLE_BAR_SQL = with_clean_bars("""
 SELECT symbol, bar_date, (close - low) / nullif(high - low, 0) AS k FROM bars
 """)
 
@@ -118,7 +118,7 @@ def stoch_single_bar_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _table(spark, tables_dir, ind.stoch_single_bar, ["k"])
 
 
-STOCH_K_D_SQL = _with_bars("""
+STOCH_K_D_SQL = with_clean_bars("""
 k AS (
   SELECT symbol, bar_date,
          CASE WHEN count(close) OVER w = 14 THEN
@@ -136,7 +136,7 @@ def stoch_k_d_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _table(spark, tables_dir, ind.stoch_k_d, ["stoch_k", "stoch_d"])
 
 
-STOCH_SLOW_SMA_SQL = _with_bars("""
+STOCH_SLOW_SMA_SQL = with_clean_bars("""
 k AS (
   SELECT symbol, bar_date,
          CASE WHEN count(close) OVER w = 14 THEN
@@ -164,7 +164,7 @@ def stoch_slow_ewm_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _table(spark, tables_dir, ind.stoch_slow_ewm, ["slow_k", "slow_d"])
 
 
-VORTEX_SQL = _with_bars("""
+VORTEX_SQL = with_clean_bars("""
 t AS (
   SELECT symbol, bar_date,
          CASE WHEN lag(close) OVER w IS NULL THEN 0
@@ -184,7 +184,7 @@ def vortex_table(spark: SparkSession, tables_dir: str, n: int = 14) -> DataFrame
     return _table(spark, tables_dir, ind.vortex, ["vortex"], n=n)
 
 
-KST_SQL = _with_bars("""
+KST_SQL = with_clean_bars("""
 r AS (
   SELECT symbol, bar_date,
          (close - lag(close, 9) OVER w) / nullif(lag(close, 9) OVER w, 0) AS r1,
@@ -209,7 +209,7 @@ def kst_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _table(spark, tables_dir, ind.kst, ["kst"])
 
 
-ACCDIST_ROC_SQL = _with_bars("""
+ACCDIST_ROC_SQL = with_clean_bars("""
 m AS (SELECT symbol, bar_date, volume * (2 * close - high - low) / nullif(high - low, 0) AS mfv FROM bars)
 SELECT symbol, bar_date, (mfv - lag(mfv, 9) OVER w) / nullif(lag(mfv, 9) OVER w, 0) AS value
 FROM m WINDOW w AS (PARTITION BY symbol ORDER BY bar_date)
@@ -221,7 +221,7 @@ def accdist_roc_table(spark: SparkSession, tables_dir: str, n: int = 10) -> Data
     return _table(spark, tables_dir, ind.accdist_roc, ["value"], n=n)
 
 
-MONEY_FLOW_SQL = _with_bars("""
+MONEY_FLOW_SQL = with_clean_bars("""
 t AS (SELECT symbol, bar_date, volume, (high + low + close) / 3 AS tp FROM bars),
 r AS (
   SELECT symbol, bar_date,
@@ -239,7 +239,7 @@ def money_flow_table(spark: SparkSession, tables_dir: str, n: int = 14) -> DataF
     return _table(spark, tables_dir, ind.money_flow, ["mfi"], n=n)
 
 
-OBV_MEAN_SQL = _with_bars("""
+OBV_MEAN_SQL = with_clean_bars("""
 t AS (
   SELECT symbol, bar_date,
          CASE WHEN lag(close) OVER w IS NULL THEN 0 ELSE sign(close - lag(close) OVER w) * volume END AS term
@@ -255,7 +255,7 @@ def obv_mean_table(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFra
     return _table(spark, tables_dir, ind.obv_mean, ["obv"], n=n)
 
 
-FORCE_INDEX_SQL = _with_bars("""
+FORCE_INDEX_SQL = with_clean_bars("""
 SELECT symbol, bar_date,
        (close - lag(close, 13) OVER w) * (volume - lag(volume, 13) OVER w) AS force
 FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY bar_date)
@@ -267,7 +267,7 @@ def force_index_table(spark: SparkSession, tables_dir: str, n: int = 13) -> Data
     return _table(spark, tables_dir, ind.force_index, ["force"], n=n)
 
 
-EASE_OF_MOVEMENT_SQL = _with_bars("""
+EASE_OF_MOVEMENT_SQL = with_clean_bars("""
 t AS (
   SELECT symbol, bar_date,
          ((high - lag(high) OVER w) + (low - lag(low) OVER w)) * (high - low) / nullif(2 * volume, 0) AS term
@@ -283,7 +283,7 @@ def ease_of_movement_table(spark: SparkSession, tables_dir: str, n: int = 14) ->
     return _table(spark, tables_dir, ind.ease_of_movement, ["eom"], n=n)
 
 
-CCI_ZSCORE_SQL = _with_bars("""
+CCI_ZSCORE_SQL = with_clean_bars("""
 t AS (SELECT symbol, bar_date, (high + low + close) / 3 AS tp FROM bars)
 SELECT symbol, bar_date,
        (tp - CASE WHEN count(tp) OVER w = 20 THEN avg(tp) OVER w END)
@@ -297,7 +297,7 @@ def cci_zscore_table(spark: SparkSession, tables_dir: str, n: int = 20) -> DataF
     return _table(spark, tables_dir, ind.cci_zscore, ["cci"], n=n)
 
 
-KELTNER_SQL = _with_bars("""
+KELTNER_SQL = with_clean_bars("""
 SELECT symbol, bar_date,
        CASE WHEN count(close) OVER w = 10 THEN avg((high + low + close) / 3) OVER w END AS middle,
        CASE WHEN count(close) OVER w = 10 THEN avg((4 * high - 2 * low + close) / 3) OVER w END AS upper,
@@ -311,7 +311,7 @@ def keltner_table(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFram
     return _table(spark, tables_dir, ind.keltner, ["middle", "upper", "lower"], n=n)
 
 
-ULTIMATE_OSCILLATOR_SQL = _with_bars("""
+ULTIMATE_OSCILLATOR_SQL = with_clean_bars("""
 t AS (
   SELECT symbol, bar_date,
          CASE WHEN lag(close) OVER w IS NULL THEN 0
@@ -335,7 +335,7 @@ def ultimate_oscillator_table(spark: SparkSession, tables_dir: str) -> DataFrame
     return _table(spark, tables_dir, ind.ultimate_oscillator, ["uo"])
 
 
-DONCHIAN_WIDTH_SQL = _with_bars("""
+DONCHIAN_WIDTH_SQL = with_clean_bars("""
 t AS (
   SELECT symbol, bar_date,
          row_number() OVER w - 1 AS t,
@@ -357,7 +357,7 @@ def donchian_width_table(spark: SparkSession, tables_dir: str, n: int = 20) -> D
     return _table(spark, tables_dir, ind.donchian_width, ["donchian"], n=n)
 
 
-ROLLING_STD_SQL = _with_bars("""
+ROLLING_STD_SQL = with_clean_bars("""
 SELECT symbol, bar_date, CASE WHEN count(close) OVER w = 20 THEN stddev_samp(close) OVER w END AS std
 FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
 """)
@@ -368,7 +368,7 @@ def rolling_std_table(spark: SparkSession, tables_dir: str, n: int = 20) -> Data
     return _table(spark, tables_dir, ind.rolling_std_close, ["std"], n=n)
 
 
-CCI_SQL = _with_bars("""
+CCI_SQL = with_clean_bars("""
 t AS (SELECT symbol, bar_date, (high + low + close) / 3 AS tp FROM bars),
 m AS (
   SELECT symbol, bar_date, tp,

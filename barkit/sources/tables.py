@@ -61,6 +61,10 @@ def write_table(
     """Overwrite ``path`` with ``df``; with partitions, only the partitions
     present in ``df`` are replaced (dynamic overwrite), which makes re-runs
     idempotent."""
+    if partition_by:
+        # Rebalance on the partition columns: few files per partition, and
+        # adaptive execution splits a partition that holds a hot key.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
