@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barkit.functions import div
@@ -69,3 +69,78 @@ def above_percentile(df: DataFrame, keys: Sequence[str], value: str, pct: float)
     between order statistics); ``top``: 1 where value > q."""
     q = F.percentile(F.col(value), F.lit(pct)).over(Window.partitionBy(*keys))
     return df.withColumn("q", q).withColumn("top", F.when(F.col(value) > F.col("q"), 1).otherwise(0))
+
+
+def point_errors(df: DataFrame, keys: Sequence[str], forecast: str, actual: str) -> DataFrame:
+    """Per group over rows with both values: ``n``, ``mse``, ``mae`` and
+    ``mape`` (mean |error|/|actual| as a fraction, over rows with a non-zero
+    actual)."""
+    both = df.filter(F.col(forecast).isNotNull() & F.col(actual).isNotNull())
+    err = F.col(forecast) - F.col(actual)
+    return both.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(err * err).alias("mse"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(F.when(F.col(actual) != 0, F.abs(err) / F.abs(F.col(actual)))).alias("mape"),
+    )
+
+
+def array_pearson(xs: str, ys: str) -> Column:
+    """Pearson correlation of two equal-length arrays; NULL when either is
+    constant."""
+    n = F.size(xs)
+    mx = F.aggregate(xs, F.lit(0.0), lambda a, v: a + v) / n
+    my = F.aggregate(ys, F.lit(0.0), lambda a, v: a + v) / n
+    dx = F.transform(xs, lambda v: v - mx)
+    dy = F.transform(ys, lambda v: v - my)
+    sxy = F.aggregate(F.zip_with(dx, dy, lambda a, b: a * b), F.lit(0.0), lambda a, v: a + v)
+    sxx = F.aggregate(dx, F.lit(0.0), lambda a, v: a + v * v)
+    syy = F.aggregate(dy, F.lit(0.0), lambda a, v: a + v * v)
+    constant = (F.array_min(xs) == F.array_max(xs)) | (F.array_min(ys) == F.array_max(ys))
+    return F.when(~constant, div(sxy, F.sqrt(sxx * syy)))
+
+
+def variance_forecast_losses(df: DataFrame, keys: Sequence[str], ret: str, prev_ret: str, y: str, p: str) -> DataFrame:
+    """QLIKE, log MSE, SD MSE and HMSE of a variance forecast ``p`` of the
+    squared return ``y`` (over rows with p; log MSE over y > 0), and the
+    directional loss of the previous return as a forecast of the return."""
+    yc, pc, r, f = F.col(y), F.col(p), F.col(ret), F.col(prev_ret)
+    has_p = pc.isNotNull() & yc.isNotNull()
+    directional = F.when(
+        r.isNotNull() & f.isNotNull(),
+        F.when(r * f < 0, 100 * f * f - F.signum(r) * f + F.abs(r)).otherwise(F.abs(r - f)),
+    )
+    return df.groupBy(*keys).agg(
+        F.avg(F.when(has_p, F.log(pc) + yc / pc)).alias("qlike"),
+        F.avg(F.when(has_p & (yc > 0), F.pow(F.log(yc) - F.log(pc), 2))).alias("log_mse"),
+        F.avg(F.when(has_p, F.pow(yc - F.sqrt(pc), 2))).alias("sd_mse"),
+        F.avg(F.when(has_p, F.pow(yc / pc - 1, 2))).alias("hmse"),
+        F.avg(directional).alias("directional"),
+    )
+
+
+def anova_f(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """One-way ANOVA F of each feature across the label's classes:
+    between-class over within-class mean square, over rows where every
+    feature and the label are present. One row per feature (``f``)."""
+    rows = df.na.drop(subset=[*features, label])
+    long = rows.select(
+        F.col(label).alias("_y"),
+        F.explode(
+            F.array(*[F.struct(F.lit(x).alias("feature"), F.col(x).cast("double").alias("v")) for x in features])
+        ).alias("_f"),
+    ).select("_y", "_f.feature", "_f.v")
+    per_class = long.groupBy("feature", "_y").agg(
+        F.count(F.lit(1)).alias("_n"), F.avg("v").alias("_m"), F.var_pop("v").alias("_vp")
+    )
+    per_feature = per_class.groupBy("feature").agg(
+        F.sum("_n").alias("_N"),
+        F.count(F.lit(1)).alias("_k"),
+        (F.sum(F.col("_n") * F.col("_m")) / F.sum("_n")).alias("_grand"),
+        F.collect_list(F.struct("_n", "_m", "_vp")).alias("_cls"),
+    )
+    ssb = F.aggregate("_cls", F.lit(0.0), lambda a, s: a + s["_n"] * F.pow(s["_m"] - F.col("_grand"), 2))
+    ssw = F.aggregate("_cls", F.lit(0.0), lambda a, s: a + s["_n"] * s["_vp"])
+    msb = div(ssb, F.col("_k") - 1)
+    msw = div(ssw, F.col("_N") - F.col("_k"))
+    return per_feature.select("feature", div(msb, msw).alias("f"))

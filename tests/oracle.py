@@ -34,7 +34,9 @@ def _norm(v):
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "tolist"):
-        return v.tolist()
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return [_norm(x) for x in v]
     return v
 
 
