@@ -69,6 +69,25 @@ def rolling_std(x: str | Column, n: int, keys=KEYS, order=ORDER) -> Column:
     return full(F.stddev_samp(c(x)), x, trailing(n, keys, order), n)
 
 
+PRICE_SCALE = 100_000_000
+
+
+def price_units(x: str | Column) -> Column:
+    """A price as an exact integer count of 1e-8 units, so that comparisons
+    of a price with a mean of prices are decided exactly (a flat series
+    equals its mean) rather than by the last bit of a float sum."""
+    return F.round(c(x) * PRICE_SCALE).cast("long")
+
+
+def above_mean(x: str | Column, n: int, keys=KEYS, order=ORDER) -> Column:
+    """Sign of x minus its n-bar mean (1, 0 or -1), exact on prices;
+    NULL until the window is full."""
+    w = trailing(n, keys, order)
+    units = price_units(x)
+    total = F.sum(units).over(w)
+    return F.when(F.count(c(x)).over(w) == n, F.signum(units * n - total).cast("int"))
+
+
 def lag(x: str | Column, k: int = 1, keys=KEYS, order=ORDER) -> Column:
     return F.lag(c(x), k).over(series_window(keys, order))
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barkit.functions import div
-from barkit.operators.series import KEYS, ORDER, lag, rolling_mean, running, series_window
+from barkit.operators.series import KEYS, ORDER, above_mean, lag, price_units, rolling_mean, running, series_window, trailing
 
 
 def carried_position(state: Column, keys=KEYS, order=ORDER) -> Column:
@@ -28,9 +28,9 @@ def price_sma_positions(bars: DataFrame, periods: Sequence[int] = (10, 20, 50),
     df = bars.withColumns({f"sma_{n}": rolling_mean("close", n, keys, order) for n in periods})
     states = {}
     for n in periods:
-        s = F.col(f"sma_{n}")
+        side = above_mean("close", n, keys, order)
         states[f"position_{n}"] = carried_position(
-            F.when(F.col("close") > s, F.lit(1)).when(F.col("close") < s, F.lit(0)), keys, order
+            F.when(side == 1, F.lit(1)).when(side == -1, F.lit(0)), keys, order
         )
     df = df.withColumns(states)
     return df.withColumns(
@@ -46,12 +46,17 @@ def sma_crossovers(bars: DataFrame, fast: int = 10, slow: int = 30, keys=KEYS, o
     positive from its last non-zero value, -1 when it turns negative;
     ``position`` = 1 from an up cross until the next down cross."""
     df = bars.withColumn("diff", rolling_mean("close", fast, keys, order) - rolling_mean("close", slow, keys, order))
+    # the sign of the difference, decided exactly on integer price units
+    units = price_units("close")
+    sum_fast = F.sum(units).over(trailing(fast, keys, order))
+    sum_slow = F.sum(units).over(trailing(slow, keys, order))
+    df = df.withColumn("_sign", F.when(F.col("diff").isNotNull(), F.signum(sum_fast * slow - sum_slow * fast)))
     before = series_window(keys, order).rowsBetween(Window.unboundedPreceding, -1)
-    prev_nz = F.last(F.when(F.col("diff") != 0, F.col("diff")), ignorenulls=True).over(before)
-    cross = F.when((F.col("diff") > 0) & (prev_nz < 0), 1).when((F.col("diff") < 0) & (prev_nz > 0), -1).otherwise(0)
+    prev_nz = F.last(F.when(F.col("_sign") != 0, F.col("_sign")), ignorenulls=True).over(before)
+    cross = F.when((F.col("_sign") > 0) & (prev_nz < 0), 1).when((F.col("_sign") < 0) & (prev_nz > 0), -1).otherwise(0)
     df = df.withColumn("cross", cross.cast("int"))
     last_cross = F.last(F.when(F.col("cross") != 0, F.col("cross")), ignorenulls=True).over(running(keys, order))
-    return df.withColumn("position", F.when(last_cross == 1, 1).otherwise(0).cast("int"))
+    return df.withColumn("position", F.when(last_cross == 1, 1).otherwise(0).cast("int")).drop("_sign")
 
 
 def position_value(

@@ -18,12 +18,14 @@ SMA_PERIODS = (10, 20, 50)
 _SMA_POSITION_SQL = """
 s{n} AS (
   SELECT symbol, bar_date, close,
-         CASE WHEN count(close) OVER w{n} = {n} THEN avg(close) OVER w{n} END AS sma
+         CASE WHEN count(close) OVER w{n} = {n} THEN avg(close) OVER w{n} END AS sma,
+         CASE WHEN count(close) OVER w{n} = {n} THEN
+           sign(CAST(round(close * 1e8) AS BIGINT) * {n} - sum(CAST(round(close * 1e8) AS BIGINT)) OVER w{n}) END AS side
   FROM bars WINDOW w{n} AS (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN {m} PRECEDING AND CURRENT ROW)
 ),
 p{n} AS (
   SELECT symbol, bar_date, sma,
-         coalesce(last(CASE WHEN close > sma THEN 1 WHEN close < sma THEN 0 END IGNORE NULLS) OVER (
+         coalesce(last(CASE WHEN side = 1 THEN 1 WHEN side = -1 THEN 0 END IGNORE NULLS) OVER (
            PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS position
   FROM s{n}
 )"""
@@ -65,19 +67,21 @@ SMA_CROSSOVER_SIGNALS_SQL = with_clean_bars("""
 d AS (
   SELECT symbol, bar_date,
          CASE WHEN count(close) OVER w10 = 10 THEN avg(close) OVER w10 END
-           - CASE WHEN count(close) OVER w30 = 30 THEN avg(close) OVER w30 END AS diff
+           - CASE WHEN count(close) OVER w30 = 30 THEN avg(close) OVER w30 END AS diff,
+         CASE WHEN count(close) OVER w30 = 30 THEN
+           sign(sum(CAST(round(close * 1e8) AS BIGINT)) OVER w10 * 30 - sum(CAST(round(close * 1e8) AS BIGINT)) OVER w30 * 10) END AS sgn
   FROM bars
   WINDOW w10 AS (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
          w30 AS (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
 ),
 x AS (
-  SELECT *, last(CASE WHEN diff <> 0 THEN diff END IGNORE NULLS) OVER (
+  SELECT *, last(CASE WHEN sgn <> 0 THEN sgn END IGNORE NULLS) OVER (
               PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_nz
   FROM d
 ),
 c AS (
   SELECT symbol, bar_date, diff,
-         CAST(CASE WHEN diff > 0 AND prev_nz < 0 THEN 1 WHEN diff < 0 AND prev_nz > 0 THEN -1 ELSE 0 END AS INTEGER) AS "cross"
+         CAST(CASE WHEN sgn > 0 AND prev_nz < 0 THEN 1 WHEN sgn < 0 AND prev_nz > 0 THEN -1 ELSE 0 END AS INTEGER) AS "cross"
   FROM x
 )
 SELECT symbol, bar_date, diff, "cross",
