@@ -1,9 +1,10 @@
 """Structured Streaming jobs over the minute feed.
 
-* :func:`hourly_bar_stream` keeps, per (symbol, day, hour), the latest
-  delivery of each minute in state and emits the hour's bar whenever it
-  changes; state is dropped once the watermark passes two hours after the
-  end of the hour, the point after which every row of that hour is late.
+* :func:`hourly_bar_stream` keeps, per symbol, the latest delivery of each
+  minute of the hours still open and emits an hour's bar whenever it
+  changes; a minute leaves the state once the watermark passes two hours
+  after the end of its hour, the point after which every row of that hour
+  is late.
 * :func:`sma_signal_stream` keeps, per symbol, the last 20 accepted closes,
   the position and the last accepted timestamp, and emits one row per
   accepted minute.
@@ -60,69 +61,80 @@ def drop_late(minutes: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFra
     return minutes.withColumn("hour_ms", _hour_start_ms()).filter(received <= hour_end + late_after_ms)
 
 
+MINUTE_FIELDS = ["trade_date", "hhmm", "recv", "open", "high", "low", "close", "volume"]
 HOUR_STATE = (
-    "hhmm array<int>, recv array<long>, open array<double>, high array<double>, "
+    "trade_date array<int>, hhmm array<int>, recv array<long>, open array<double>, high array<double>, "
     "low array<double>, close array<double>, volume array<double>"
 )
 HOUR_OUT = (
     "symbol string, ts timestamp_ntz, open double, high double, low double, close double, "
     "volume double, has_bar boolean"
 )
-STATE_FIELDS = ["hhmm", "recv", "open", "high", "low", "close", "volume"]
 
 
-def _hour_bar(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge new deliveries into the hour's state and emit its current bar."""
-    symbol, trade_date, hour = key
-    if state.hasTimedOut:
-        state.remove()
-        return
+def _hour_ms(trade_date: pd.Series, hhmm: pd.Series) -> np.ndarray:
+    """Start of each row's hour, the wall clock read as UTC, in ms."""
+    days = pd.to_datetime(trade_date.astype(str), format="%Y%m%d").to_numpy().astype("datetime64[D]").astype("int64")
+    return days * 86_400_000 + (hhmm.to_numpy() // 100) * HOUR_MS
+
+
+def _hour_bars(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per symbol and micro-batch, vectorised: merge the new deliveries into
+    the retained minutes (latest delivery per minute wins), emit the bars of
+    every hour the batch touched, and keep only minutes whose hour can still
+    receive rows (hour end + 2 h not yet behind the watermark)."""
+    (symbol,) = key
     frames = [p for p in pdfs]
     if not frames:
         return
     new = pd.concat(frames, ignore_index=True)
-    new = new.assign(recv=pd.to_datetime(new["received_at"], utc=True).astype("int64") // 1000)[STATE_FIELDS]
+    new = new.assign(recv=pd.to_datetime(new["received_at"], utc=True).astype("int64") // 1000)[MINUTE_FIELDS]
+    touched = new[["trade_date", "hhmm"]].assign(hour=new["hhmm"] // 100)[["trade_date", "hour"]].drop_duplicates()
     if state.exists:
-        old = pd.DataFrame({f: list(v) for f, v in zip(STATE_FIELDS, state.get)})
+        old = pd.DataFrame({f: list(v) for f, v in zip(MINUTE_FIELDS, state.get)})
         rows = pd.concat([old, new], ignore_index=True)
     else:
         rows = new
-    close_key = rows["close"].astype("float64").fillna(-np.inf)
-    rows = rows.assign(_ck=close_key).sort_values(["hhmm", "recv", "_ck"], kind="mergesort")
-    latest = rows.groupby("hhmm", sort=True).tail(1).drop(columns="_ck").sort_values("hhmm")
-    state.update(tuple([latest[f].tolist() for f in STATE_FIELDS]))
-    hour_ms = (pd.Timestamp(str(trade_date)).value // 1_000_000) + int(hour) * HOUR_MS
-    state.setTimeoutTimestamp(max(hour_ms + HOUR_MS + LATE_AFTER_MS, state.getCurrentWatermarkMs() + 1))
-    prices = latest[["open", "high", "low", "close", "volume"]].astype("float64")
+    rows = rows.assign(_ck=rows["close"].astype("float64").fillna(-np.inf))
+    rows = rows.sort_values(["trade_date", "hhmm", "recv", "_ck"], kind="mergesort")
+    latest = rows.drop_duplicates(["trade_date", "hhmm"], keep="last").drop(columns="_ck")
+    keep = _hour_ms(latest["trade_date"], latest["hhmm"]) + HOUR_MS + LATE_AFTER_MS >= state.getCurrentWatermarkMs()
+    retained = latest[keep]
+    state.update(tuple(retained[f].tolist() for f in MINUTE_FIELDS))
+
+    latest = latest.assign(hour=latest["hhmm"] // 100)
+    hits = latest.merge(touched, on=["trade_date", "hour"])
+    prices = hits[["open", "high", "low", "close", "volume"]].astype("float64")
     ok = prices.notna().all(axis=1) & (prices["high"] >= prices["low"]) & (prices["volume"] >= 0)
-    valid = latest[ok.to_numpy()]
-    ts = pd.Timestamp(str(trade_date)) + pd.Timedelta(hours=int(hour))
-    if valid.empty:
-        yield pd.DataFrame({"symbol": [symbol], "ts": [ts], "open": [None], "high": [None], "low": [None],
-                            "close": [None], "volume": [None], "has_bar": [False]})
-        return
+    valid = hits[ok.to_numpy()].sort_values(["trade_date", "hhmm"])
+    bars = valid.groupby(["trade_date", "hour"], sort=True).agg(
+        open=("open", "first"), high=("high", "max"), low=("low", "min"), close=("close", "last"), volume=("volume", "sum")
+    ).reset_index()
+    out = touched.merge(bars, on=["trade_date", "hour"], how="left")
+    ts = pd.to_datetime(out["trade_date"].astype(str), format="%Y%m%d") + pd.to_timedelta(out["hour"], unit="h")
     yield pd.DataFrame(
         {
-            "symbol": [symbol],
-            "ts": [ts],
-            "open": [float(valid["open"].iloc[0])],
-            "high": [float(valid["high"].max())],
-            "low": [float(valid["low"].min())],
-            "close": [float(valid["close"].iloc[-1])],
-            "volume": [float(valid["volume"].sum())],
-            "has_bar": [True],
+            "symbol": symbol,
+            "ts": ts.to_numpy(),
+            "open": out["open"].astype("float64"),
+            "high": out["high"].astype("float64"),
+            "low": out["low"].astype("float64"),
+            "close": out["close"].astype("float64"),
+            "volume": out["volume"].astype("float64"),
+            "has_bar": out["open"].notna().to_numpy(),
         }
     )
 
 
 def hourly_bar_stream(minutes: DataFrame, watermark: str = "10 minutes") -> DataFrame:
     """Streaming hourly bars (update mode): late rows dropped first, then
-    the latest delivery per minute, rolled up per (symbol, hour)."""
+    the latest delivery per minute, rolled up per (symbol, hour). State is
+    kept per symbol and holds only minutes of hours still open to late
+    deliveries, so it stays bounded however long the stream runs."""
     df = minutes.withColumn("symbol", normalise_symbol("symbol")).filter(~F.col("hhmm").isin(*PLACEHOLDER_HHMM))
-    df = drop_late(df).withColumn("hour", (F.col("hhmm") / 100).cast("int"))
-    df = df.withWatermark("received_at", watermark)
-    return df.groupBy("symbol", "trade_date", "hour").applyInPandasWithState(
-        _hour_bar, HOUR_OUT, HOUR_STATE, "update", GroupStateTimeout.EventTimeTimeout
+    df = drop_late(df).withWatermark("received_at", watermark)
+    return df.groupBy("symbol").applyInPandasWithState(
+        _hour_bars, HOUR_OUT, HOUR_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
 
