@@ -46,3 +46,27 @@ def score(rows: DataFrame, model: DataFrame, keys: Sequence[str], features: Sequ
     prob = F.when(n0.isNotNull() & n1.isNotNull(), 1 / (1 + F.exp(-F.least(F.greatest(ll, F.lit(-700.0)), F.lit(700.0)))))
     drop = [c for c in model.columns if c not in keys]
     return joined.withColumn(out, prob).drop(*drop)
+
+
+def fit_weighted(rows: DataFrame, keys: Sequence[str], features: Sequence[str], w1: str, w0: str) -> DataFrame:
+    """The same model from rows that stand for ``w1`` class-1 and ``w0``
+    class-0 observations each (for example one bar shared by many
+    scenarios with different labels): weighted sums in one aggregation."""
+    aggs = [F.sum(w1).alias("1__n"), F.sum(w0).alias("0__n")]
+    for i, x in enumerate(features):
+        for cls, w in (("1", w1), ("0", w0)):
+            aggs += [F.sum(F.col(w) * F.col(x)).alias(f"{cls}__s{i}"), F.sum(F.col(w) * F.col(x) * F.col(x)).alias(f"{cls}__q{i}")]
+    sums = rows.groupBy(*keys).agg(*aggs)
+    cols = [*keys, "1__n", "0__n"]
+    out = sums
+    for i in range(len(features)):
+        for cls in ("1", "0"):
+            n = F.col(f"{cls}__n")
+            mean = F.try_divide(F.col(f"{cls}__s{i}"), n)
+            out = out.withColumn(f"{cls}__m{i}", mean).withColumn(
+                f"{cls}__v{i}", F.try_divide(F.col(f"{cls}__q{i}"), n) - mean * mean
+            )
+            cols += [f"{cls}__m{i}", f"{cls}__v{i}"]
+    return out.select(*cols).withColumns(
+        {"1__n": F.when(F.col("1__n") > 0, F.col("1__n")), "0__n": F.when(F.col("0__n") > 0, F.col("0__n"))}
+    )

@@ -41,9 +41,7 @@ def feature_table_build(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def _frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scenario frame over a stored per-bar base."""
-    scen = scenarios(spark, tables_dir)
-    max_h = int(scen.agg(F.max("horizon")).first()[0] or 1)
-    base = cut_lineage(bar_base(daily_bars(spark, tables_dir), max_h))
+    base, scen = _base(spark, tables_dir)
     return scenario_frame(base, scen)
 
 
@@ -109,59 +107,73 @@ def spread_regressor(spark: SparkSession, tables_dir: str, max_iter: int = 10, m
     return scored.filter(~F.isnan("prediction")).select("scenario_id", "symbol", "bar_date", "prediction")
 
 
-def time_series_cv(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Expanding-window folds within each scenario's training bars (per
-    contract, as time_series_folds cuts them): a classifier per (period,
-    fold) scores the fold's test rows on the long target; one row per
-    (scenario, fold) with its AUC, and fold -1 with the mean of the
-    non-null fold AUCs.
-
-    The classifier is Gaussian naive Bayes, so all periods x folds are
-    fitted by one aggregation and scored by one join (no per-fold job)."""
-    frame = _frame(spark, tables_dir).filter(F.col("split") == "train")
-    w = Window.partitionBy("scenario_id", "symbol").orderBy("bar_date")
-    rows = frame.withColumns(
-        {"_t": F.row_number().over(w) - 1, "_n": F.count(F.lit(1)).over(Window.partitionBy("scenario_id", "symbol"))}
+NB_INPUTS = FEATURE_COLUMNS + ["open", "prev_open_change_pct"]
+
+
+def fold_aucs(base: DataFrame, scen: DataFrame, label: str, k: int = 5) -> DataFrame:
+    """AUC per (scenario, fold) of a classifier fitted per (period, fold)
+    on expanding folds of each contract's training bars.
+
+    The scenarios of a period share their training bars and differ only in
+    horizon and threshold, which are constant within a scenario and so do
+    not change its AUC. The model is therefore fitted on bar-level rows,
+    each standing for as many class-1 and class-0 observations as the
+    period's scenarios give it (Gaussian naive Bayes from weighted sums):
+    the bars are never replicated per scenario for fitting, all periods and
+    folds are fitted in one aggregation, and scoring is one join."""
+    periods = broadcast_if_small(scen.select(*models.PERIOD).distinct())
+    bars = base.select("symbol", "bar_date", *NB_INPUTS).na.fill(0.0, NB_INPUTS)
+    years = periods.withColumn("_year", F.explode(F.sequence(F.year("train_start"), F.year("train_end"))))
+    train = bars.withColumn("_year", F.year("bar_date")).join(F.broadcast(years), "_year").filter(
+        F.col("bar_date").between(F.col("train_start"), F.col("train_end"))
+    ).drop("_year")
+    w = Window.partitionBy(*models.PERIOD, "symbol").orderBy("bar_date")
+    train = train.withColumns(
+        {"_t": F.row_number().over(w) - 1, "_n": F.count(F.lit(1)).over(Window.partitionBy(*models.PERIOD, "symbol"))}
     ).withColumn("_m", (F.col("_n") / (k + 1)).cast("int")).filter(F.col("_m") > 0)
-    rows = rows.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
+    train = train.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
     start = F.col("_n") - (F.lit(k) - F.col("fold")) * F.col("_m")
-    rows = rows.withColumn(
+    train = train.withColumn(
         "role", F.when(F.col("_t") < start, "train").when(F.col("_t") < start + F.col("_m"), "test")
-    ).filter(F.col("role").isNotNull())
-    inputs = models.MODEL_INPUTS
-    rows = rows.na.fill(0.0, inputs).select(*models.PERIOD, "scenario_id", "fold", "role", F.col("lprofit_ind").alias("label"), *inputs)
-    rows = cut_lineage(rows)
+    ).filter(F.col("role").isNotNull()).drop("_t", "_n", "_m")
+    labels = scenario_frame(base, scen).filter(F.col("split") == "train").select(
+        "scenario_id", *models.PERIOD, "symbol", "bar_date", F.col(label).alias("label")
+    )
+    counts = labels.groupBy(*models.PERIOD, "symbol", "bar_date").agg(
+        F.sum("label").cast("double").alias("_w1"), F.count(F.lit(1)).cast("double").alias("_all")
+    ).withColumn("_w0", F.col("_all") - F.col("_w1"))
+    rows = cut_lineage(train.join(counts, [*models.PERIOD, "symbol", "bar_date"]))
     keys = [*models.PERIOD, "fold"]
-    model = naive_bayes.fit(rows.filter(F.col("role") == "train"), keys, inputs)
-    scored = naive_bayes.score(rows.filter(F.col("role") == "test"), model, keys, inputs)
-    per_fold = metrics.roc_auc(scored, ["scenario_id", "fold"]).select("scenario_id", F.col("fold").cast("int"), "auc")
-    per_fold = cut_lineage(per_fold)
+    model = naive_bayes.fit_weighted(rows.filter(F.col("role") == "train"), keys, NB_INPUTS, "_w1", "_w0")
+    scored = naive_bayes.score(rows.filter(F.col("role") == "test"), model, keys, NB_INPUTS)
+    scored = scored.select(*models.PERIOD, "symbol", "bar_date", "fold", "score")
+    per_row = scored.join(labels, [*models.PERIOD, "symbol", "bar_date"])
+    return metrics.roc_auc(per_row, ["scenario_id", "fold"]).select("scenario_id", F.col("fold").cast("int"), "auc")
+
+
+def _base(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    scen = scenarios(spark, tables_dir)
+    max_h = int(scen.agg(F.max("horizon")).first()[0] or 1)
+    return cut_lineage(bar_base(daily_bars(spark, tables_dir), max_h)), scen
+
+
+def time_series_cv(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Expanding-window folds within each scenario's training bars (per
+    contract, as time_series_folds cuts them), a classifier per (period,
+    fold) on the long target: one row per (scenario, fold) with the AUC of
+    the fold's test rows, and fold -1 with the mean of the non-null fold
+    AUCs."""
+    base, scen = _base(spark, tables_dir)
+    per_fold = cut_lineage(fold_aucs(base, scen, "lprofit_ind", k))
     mean = per_fold.groupBy("scenario_id").agg(F.avg("auc").alias("auc")).select(
         "scenario_id", F.lit(-1).cast("int").alias("fold"), "auc"
     )
     return per_fold.unionByName(mean)
 
 
-def _cv_auc(frame: DataFrame, label: str, k: int = 5) -> DataFrame:
-    """Mean expanding-fold AUC per scenario for one target (naive Bayes)."""
-    rows = frame.filter(F.col("split") == "train")
-    w = Window.partitionBy("scenario_id", "symbol").orderBy("bar_date")
-    rows = rows.withColumns(
-        {"_t": F.row_number().over(w) - 1, "_n": F.count(F.lit(1)).over(Window.partitionBy("scenario_id", "symbol"))}
-    ).withColumn("_m", (F.col("_n") / (k + 1)).cast("int")).filter(F.col("_m") > 0)
-    rows = rows.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
-    start = F.col("_n") - (F.lit(k) - F.col("fold")) * F.col("_m")
-    rows = rows.withColumn("role", F.when(F.col("_t") < start, "train").when(F.col("_t") < start + F.col("_m"), "test"))
-    inputs = models.MODEL_INPUTS
-    rows = rows.filter(F.col("role").isNotNull()).na.fill(0.0, inputs).select(
-        *models.PERIOD, "scenario_id", "fold", "role", F.col(label).alias("label"), *inputs
-    )
-    rows = cut_lineage(rows)
-    keys = [*models.PERIOD, "fold"]
-    model = naive_bayes.fit(rows.filter(F.col("role") == "train"), keys, inputs)
-    scored = naive_bayes.score(rows.filter(F.col("role") == "test"), model, keys, inputs)
-    per_fold = metrics.roc_auc(scored, ["scenario_id", "fold"])
-    return per_fold.groupBy("scenario_id").agg(F.avg("auc").alias("cv_auc"))
+def _cv_auc(base: DataFrame, scen: DataFrame, label: str, k: int = 5) -> DataFrame:
+    """Mean expanding-fold AUC per scenario for one target."""
+    return fold_aucs(base, scen, label, k).groupBy("scenario_id").agg(F.avg("auc").alias("cv_auc"))
 
 
 RESULT_COLUMNS = [
@@ -175,15 +187,15 @@ def scenario_results(spark: SparkSession, tables_dir: str, max_iter: int = 10, m
     and AUC of the test-period calls, final equity and largest drawdown of
     the calls' P&L (the scorecard's input)."""
     started = time.time()
-    frame = _frame(spark, tables_dir)
-    scen = scenarios(spark, tables_dir)
+    base, scen = _base(spark, tables_dir)
+    frame = scenario_frame(base, scen)
 
     def make():
         return GBTClassifier(maxIter=max_iter, maxDepth=max_depth, seed=SEED)
 
     preds = cut_lineage(models.classify_sides(frame, make))
-    cv = _cv_auc(frame, "lprofit_ind").withColumn("side", F.lit("long")).unionByName(
-        _cv_auc(frame, "sprofit_ind").withColumn("side", F.lit("short"))
+    cv = _cv_auc(base, scen, "lprofit_ind").withColumn("side", F.lit("long")).unionByName(
+        _cv_auc(base, scen, "sprofit_ind").withColumn("side", F.lit("short"))
     )
     quality = metrics.confusion(preds.withColumnRenamed("cls", "pred"), ["symbol", "scenario_id", "side"]).join(
         metrics.roc_auc(preds.withColumnRenamed("prob", "score"), ["symbol", "scenario_id", "side"]),
