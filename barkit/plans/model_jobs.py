@@ -10,15 +10,17 @@ for each period, so the wide (scenario x bar) rows are never materialised.
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barkit.ml import models, naive_bayes
+from barkit.ml import attribution, ica, models, naive_bayes
 from barkit.ml.features import FEATURE_COLUMNS, bar_base, feature_table, scenario_frame
 from barkit.operators import datasets, metrics, outcomes
 from barkit.plans.sizing import broadcast_if_small
@@ -253,3 +255,148 @@ def scenario_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.withColumn("rank", F.rank().over(w).cast("int")).select(
         "symbol", "scenario_id", "side", "rank", "final_equity", "dd_fraction", "cv_auc", "precision", "recall", "auc"
     )
+
+
+ICA_INPUTS = FEATURE_COLUMNS + ["prev_open_change_pct", "prev_1day_ret"]
+
+
+def _ica_model(feats: DataFrame, fit_before: str, seed: int = SEED) -> dict:
+    """FastICA fitted on the feature rows dated before ``fit_before`` (so no
+    test period of the grid contributes to the rotation)."""
+    train = feats.filter(F.col("bar_date") < F.lit(fit_before).cast("date"))
+    return ica.fit(train, ICA_INPUTS, seed=seed)
+
+
+def ica_features(spark: SparkSession, tables_dir: str, fit_before: str = "2017-01-01") -> DataFrame:
+    """The lagged feature table whitened and rotated to independent
+    components (``ic_1`` ...), fitted on bars before ``fit_before``."""
+    feats = cut_lineage(feature_table(daily_bars(spark, tables_dir)).select("symbol", "bar_date", *ICA_INPUTS))
+    model = _ica_model(feats, fit_before)
+    comps = [f"ic_{i + 1}" for i in range(len(model["unmixing"]))]
+    return ica.transform(feats, model).select("symbol", "bar_date", *comps)
+
+
+def weighted_anova(rows: DataFrame, keys: list[str], features: list[str], w1: str, w0: str) -> DataFrame:
+    """One-way ANOVA F of each feature between two classes given as row
+    weights: per (keys, feature), between- over within-class mean square."""
+    long = rows.select(
+        *keys, w1, w0,
+        F.explode(F.array(*[F.struct(F.lit(x).alias("feature"), F.col(x).alias("v")) for x in features])).alias("_f"),
+    ).select(*keys, w1, w0, "_f.feature", "_f.v")
+    w_1, w_0, v = F.col(w1), F.col(w0), F.col("v")
+    s = long.groupBy(*keys, "feature").agg(
+        F.sum(w_1).alias("n1"), F.sum(w_0).alias("n0"),
+        F.sum(w_1 * v).alias("s1"), F.sum(w_0 * v).alias("s0"),
+        F.sum(w_1 * v * v).alias("q1"), F.sum(w_0 * v * v).alias("q0"),
+    )
+    m1, m0 = F.try_divide(F.col("s1"), F.col("n1")), F.try_divide(F.col("s0"), F.col("n0"))
+    n = F.col("n1") + F.col("n0")
+    grand = F.try_divide(F.col("s1") + F.col("s0"), n)
+    ssb = F.col("n1") * F.pow(m1 - grand, 2) + F.col("n0") * F.pow(m0 - grand, 2)
+    ssw = F.col("q1") - F.col("n1") * m1 * m1 + F.col("q0") - F.col("n0") * m0 * m0
+    return s.select(*keys, "feature", F.try_divide(ssb, F.try_divide(ssw, n - 2)).alias("f"))
+
+
+def ica_forest_model(spark: SparkSession, tables_dir: str, keep_pct: float = 37.0, fit_before: str = "2017-01-01") -> DataFrame:
+    """Independent components, ANOVA selection of the top ``keep_pct``
+    percent of them per (training period, side), then 100 entropy trees on
+    10 percent of the selected inputs with leaf size 9. Each bar of a
+    period is one row standing for its scenarios' class-1 and class-0
+    labels (instance weights), so a period's fit sees every scenario without
+    replicating bars. One row per (scenario, contract, test bar, side)."""
+    base, scen = _base(spark, tables_dir)
+    model = _ica_model(base, fit_before)
+    comps = [f"ic_{i + 1}" for i in range(len(model["unmixing"]))]
+    scored_base = ica.transform(base.na.fill(0.0, ICA_INPUTS), model).select("symbol", "bar_date", *comps)
+    frame = scenario_frame(base, scen)
+    outs = []
+    for side, label in models.SIDES.items():
+        counts = frame.groupBy(*models.PERIOD, "split", "symbol", "bar_date").agg(
+            F.sum(label).cast("double").alias("_w1"), F.count(F.lit(1)).cast("double").alias("_all")
+        ).withColumn("_w0", F.col("_all") - F.col("_w1"))
+        rows = cut_lineage(counts.join(scored_base, ["symbol", "bar_date"]))
+        train = rows.filter(F.col("split") == "train")
+        scores = weighted_anova(train, models.PERIOD, comps, "_w1", "_w0").collect()
+        chosen: dict[tuple, list[str]] = {}
+        for r in sorted(scores, key=lambda r: (-(r["f"] if r["f"] is not None else -1.0), r["feature"])):
+            chosen.setdefault(tuple(r[c] for c in models.PERIOD), []).append(r["feature"])
+
+        def task_for(period: tuple, side=side):
+            def task() -> DataFrame:
+                ranked = chosen.get(period, comps)
+                inputs = ranked[: max(1, math.ceil(keep_pct / 100 * len(ranked)))]
+                part = models._in_period(rows, period)
+                fit_rows = part.filter(F.col("split") == "train")
+                stacked = fit_rows.select(*inputs, F.lit(1.0).alias("label"), F.col("_w1").alias("weight")).unionByName(
+                    fit_rows.select(*inputs, F.lit(0.0).alias("label"), F.col("_w0").alias("weight"))
+                ).filter(F.col("weight") > 0)
+                vec = VectorAssembler(inputCols=inputs, outputCol="features")
+                forest = RandomForestClassifier(
+                    numTrees=100, impurity="entropy", featureSubsetStrategy="0.1", minInstancesPerNode=9,
+                    weightCol="weight", seed=SEED,
+                )
+                fitted = forest.fit(vec.transform(stacked))
+                test = vec.transform(part.filter(F.col("split") == "test"))
+                out = fitted.transform(test).withColumn("prob", models.vector_to_array("probability")[1])
+                return out.select(*models.PERIOD, "symbol", "bar_date", F.lit(side).alias("side"), "prob")
+
+            return task
+
+        parts = models.run_parallel([task_for(p) for p in models.periods(frame)])
+        for p in parts:
+            outs.append(p)
+    probs = outs[0]
+    for p in outs[1:]:
+        probs = probs.unionByName(p)
+    tests = frame.filter(F.col("split") == "test").select("scenario_id", *models.PERIOD, "symbol", "bar_date")
+    return tests.join(probs, [*models.PERIOD, "symbol", "bar_date"]).select(
+        "scenario_id", "symbol", "bar_date", "side", "prob", F.when(F.col("prob") > 0.5, 1).otherwise(0).alias("cls")
+    )
+
+
+def _weighted_period_rows(base: DataFrame, scen: DataFrame, label: str, inputs: list[str]) -> DataFrame:
+    """Bar-level rows per (period, split) with the counts of the period's
+    scenarios labelled 1 and 0 at that bar."""
+    frame = scenario_frame(base, scen)
+    counts = frame.groupBy(*models.PERIOD, "split", "symbol", "bar_date").agg(
+        F.sum(label).cast("double").alias("_w1"), F.count(F.lit(1)).cast("double").alias("_all")
+    ).withColumn("_w0", F.col("_all") - F.col("_w1"))
+    feats = base.select("symbol", "bar_date", *inputs).na.fill(0.0, inputs)
+    return counts.join(feats, ["symbol", "bar_date"])
+
+
+def feature_attribution(spark: SparkSession, tables_dir: str, max_iter: int = 10, max_depth: int = 3) -> DataFrame:
+    """Per-row contributions of the lagged features to a boosted model of
+    the long target, one model per training period (each bar weighted by
+    its scenarios' labels), over each period's test bars; returned ranked by
+    mean absolute contribution, with the rows explained."""
+    base, scen = _base(spark, tables_dir)
+    inputs = list(NB_INPUTS)
+    rows = cut_lineage(_weighted_period_rows(base, scen, "lprofit_ind", inputs))
+    vec = VectorAssembler(inputCols=inputs, outputCol="features")
+    folder = output_path(spark, f"attribution_models/{uuid.uuid4().hex}")
+
+    def task_for(i: int, period: tuple):
+        def task() -> DataFrame:
+            part = models._in_period(rows, period)
+            fit_rows = part.filter(F.col("split") == "train")
+            stacked = fit_rows.select(*inputs, F.lit(1.0).alias("label"), F.col("_w1").alias("weight")).unionByName(
+                fit_rows.select(*inputs, F.lit(0.0).alias("label"), F.col("_w0").alias("weight"))
+            ).filter(F.col("weight") > 0)
+            model = GBTClassifier(maxIter=max_iter, maxDepth=max_depth, weightCol="weight", seed=SEED).fit(vec.transform(stacked))
+            trees = attribution.tree_tables(spark, model, f"{folder}/{i}")
+            test = part.filter(F.col("split") == "test").select("symbol", "bar_date", *inputs)
+            return attribution.contributions(test, inputs, trees, ["symbol", "bar_date"])
+
+        return task
+
+    parts = models.run_parallel([task_for(i, p) for i, p in enumerate(models.periods(rows))])
+    phi = parts[0]
+    for p in parts[1:]:
+        phi = phi.unionByName(p)
+    ranked = phi.filter(F.col("feature") != "_bias").groupBy("feature").agg(
+        F.avg(F.abs("phi")).alias("mean_abs_contribution"), F.count(F.lit(1)).alias("rows")
+    )
+    return ranked.withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.col("mean_abs_contribution").desc(), F.col("feature"))).cast("int")
+    )
