@@ -144,3 +144,21 @@ def anova_f(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     msb = div(ssb, F.col("_k") - 1)
     msw = div(ssw, F.col("_N") - F.col("_k"))
     return per_feature.select("feature", div(msb, msw).alias("f"))
+
+
+def weighted_roc_auc(df: DataFrame, keys: Sequence[str], score: str, w1: str, w0: str) -> DataFrame:
+    """ROC AUC per group where each row stands for ``w1`` positives and
+    ``w0`` negatives with the same score (ties count one half); the same
+    bucketed running sums as :func:`roc_auc`."""
+    per_score = df.groupBy(*keys, score).agg(F.sum(w1).alias("pos"), F.sum(w0).alias("neg"))
+    bucket = F.least(F.greatest(F.floor(F.col(score) * AUC_BUCKETS), F.lit(0)), F.lit(AUC_BUCKETS - 1))
+    per_score = per_score.withColumn("_b", bucket.cast("int"))
+    per_bucket = per_score.groupBy(*keys, "_b").agg(F.sum("neg").alias("_bneg"))
+    wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("_below_bucket", F.coalesce(F.sum("_bneg").over(wb), F.lit(0.0)))
+    ws = Window.partitionBy(*keys, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    per_score = per_score.withColumn("_below_in", F.coalesce(F.sum("neg").over(ws), F.lit(0.0)))
+    joined = per_score.join(per_bucket.select(*keys, "_b", "_below_bucket"), [*keys, "_b"])
+    wins = F.col("pos") * (F.col("_below_bucket") + F.col("_below_in") + 0.5 * F.col("neg"))
+    out = joined.groupBy(*keys).agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"), F.sum(wins).alias("_u"))
+    return out.select(*keys, F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p") * F.col("_n"))).alias("auc"))

@@ -400,3 +400,97 @@ def feature_attribution(spark: SparkSession, tables_dir: str, max_iter: int = 10
     return ranked.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("mean_abs_contribution").desc(), F.col("feature"))).cast("int")
     )
+
+
+def _forest(params: dict, weight: str | None = None) -> RandomForestClassifier:
+    kw = dict(
+        numTrees=int(params.get("n_trees", 50)),
+        maxDepth=int(params.get("max_depth", 5)),
+        minInstancesPerNode=int(params.get("min_leaf", 1)),
+        bootstrap=bool(params.get("bootstrap", 1.0)),
+        impurity="entropy" if params.get("impurity", 0.0) else "gini",
+        seed=SEED,
+    )
+    if weight:
+        kw["weightCol"] = weight
+    return RandomForestClassifier(**kw)
+
+
+def random_search(spark: SparkSession, tables_dir: str, n_iter: int = 3, k: int = 5, last_folds: int = 2, seed: int = SEED) -> DataFrame:
+    """Seeded random search over the search space's 'forest' grid, per
+    training period and side: ``n_iter`` candidates drawn by a seeded hash
+    of their trial id, each scored by its mean AUC over the last
+    ``last_folds`` expanding folds of the period's training bars, the best
+    refitted on all training bars and the test period predicted.
+
+    Bars stand for their scenarios' labels as instance weights, so a fit
+    covers every scenario of the period without replicating bars."""
+    base, scen = _base(spark, tables_dir)
+    inputs = list(NB_INPUTS)
+    trials = datasets.param_candidates(read_table(spark, tables_dir, "search_space")).filter(F.col("model") == "forest")
+    picked = trials.orderBy(F.xxhash64(F.lit(seed), F.col("trial_id")), "trial_id").limit(n_iter).collect()
+    candidates = [(r["trial_id"], dict(r["params"])) for r in picked]
+    vec = VectorAssembler(inputCols=inputs, outputCol="features")
+    w = Window.partitionBy(*models.PERIOD, "symbol").orderBy("bar_date")
+
+    def stacked(df: DataFrame) -> DataFrame:
+        return df.select(*inputs, F.lit(1.0).alias("label"), F.col("_w1").alias("weight")).unionByName(
+            df.select(*inputs, F.lit(0.0).alias("label"), F.col("_w0").alias("weight"))
+        ).filter(F.col("weight") > 0)
+
+    out = []
+    for side, label in models.SIDES.items():
+        rows = _weighted_period_rows(base, scen, label, inputs)
+        train = rows.filter(F.col("split") == "train").withColumns(
+            {"_t": F.row_number().over(w) - 1, "_n": F.count(F.lit(1)).over(Window.partitionBy(*models.PERIOD, "symbol"))}
+        ).withColumn("_m", (F.col("_n") / (k + 1)).cast("int"))
+        train = cut_lineage(train)
+        test = rows.filter(F.col("split") == "test")
+        periods = models.periods(rows)
+
+        def fold_task(period, trial_id, params, fold):
+            def task() -> DataFrame:
+                part = models._in_period(train, period).filter(F.col("_m") > 0)
+                start = F.col("_n") - (k - fold) * F.col("_m")
+                fitted = _forest(params, "weight").fit(vec.transform(stacked(part.filter(F.col("_t") < start))))
+                held = part.filter((F.col("_t") >= start) & (F.col("_t") < start + F.col("_m")))
+                scored = fitted.transform(vec.transform(held)).withColumn("score", models.vector_to_array("probability")[1])
+                return scored.select(*models.PERIOD, F.lit(trial_id).alias("trial_id"), "score", "_w1", "_w0")
+
+            return task
+
+        tasks = [fold_task(p, t, prm, f) for p in periods for t, prm in candidates for f in range(k - last_folds, k)]
+        scored = models.run_parallel(tasks)
+        all_scored = scored[0]
+        for s in scored[1:]:
+            all_scored = all_scored.unionByName(s)
+        cv = metrics.weighted_roc_auc(all_scored, [*models.PERIOD, "trial_id"], "score", "_w1", "_w0").collect()
+        best: dict[tuple, tuple[int, float]] = {}
+        for r in cv:
+            key = tuple(r[c] for c in models.PERIOD)
+            auc = r["auc"] if r["auc"] is not None else -1.0
+            if key not in best or (auc, -r["trial_id"]) > (best[key][1], -best[key][0]):
+                best[key] = (r["trial_id"], auc)
+        params_by_id = dict(candidates)
+
+        def refit_task(period):
+            def task() -> DataFrame:
+                trial_id, auc = best.get(period, (candidates[0][0], None))
+                fitted = _forest(params_by_id[trial_id], "weight").fit(vec.transform(stacked(models._in_period(train, period))))
+                scored = fitted.transform(vec.transform(models._in_period(test, period)))
+                return scored.select(
+                    *models.PERIOD, "symbol", "bar_date", F.lit(side).alias("side"), F.lit(trial_id).alias("trial_id"),
+                    F.lit(auc).cast("double").alias("cv_auc"), models.vector_to_array("probability")[1].alias("prob"),
+                )
+
+            return task
+
+        out += models.run_parallel([refit_task(p) for p in periods])
+    probs = out[0]
+    for p in out[1:]:
+        probs = probs.unionByName(p)
+    tests = scenario_frame(base, scen).filter(F.col("split") == "test").select("scenario_id", *models.PERIOD, "symbol", "bar_date")
+    return tests.join(probs, [*models.PERIOD, "symbol", "bar_date"]).select(
+        "scenario_id", "symbol", "bar_date", "side", "trial_id", "cv_auc", "prob",
+        F.when(F.col("prob") > 0.5, 1).otherwise(0).alias("cls"),
+    )
