@@ -162,3 +162,10 @@ def weighted_roc_auc(df: DataFrame, keys: Sequence[str], score: str, w1: str, w0
     wins = F.col("pos") * (F.col("_below_bucket") + F.col("_below_in") + 0.5 * F.col("neg"))
     out = joined.groupBy(*keys).agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"), F.sum(wins).alias("_u"))
     return out.select(*keys, F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p") * F.col("_n"))).alias("auc"))
+
+
+def best_candidate(scores: DataFrame, keys: Sequence[str], score: str = "auc", candidate: str = "trial_id") -> DataFrame:
+    """The best-scoring candidate per group: highest ``score`` first (a null
+    score ranks last), ties to the smallest ``candidate`` id."""
+    w = Window.partitionBy(*keys).orderBy(F.col(score).desc_nulls_last(), F.col(candidate))
+    return scores.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")

@@ -77,23 +77,32 @@ def forest_params(spark: SparkSession, tables_dir: str, trial_id: int = 0) -> di
     return dict(row["params"]) if row else {}
 
 
+def _forest(params: dict, weight: str | None = None) -> RandomForestClassifier:
+    """A random forest for one point of the 'forest' grid. Node ids are
+    cached between levels and up to 1 GB of split statistics is gathered
+    per pass, so deep trees take fewer, cheaper passes over the rows; the
+    fitted trees are the same."""
+    kw = dict(
+        numTrees=int(params.get("n_trees", 50)),
+        maxDepth=int(params.get("max_depth", 5)),
+        minInstancesPerNode=int(params.get("min_leaf", 1)),
+        bootstrap=bool(params.get("bootstrap", 1.0)),
+        impurity="entropy" if params.get("impurity", 0.0) else "gini",
+        cacheNodeIds=True,
+        maxMemoryInMB=1024,
+        seed=SEED,
+    )
+    if weight:
+        kw["weightCol"] = weight
+    return RandomForestClassifier(**kw)
+
+
 def forest_classifier(spark: SparkSession, tables_dir: str, trial_id: int = 0) -> DataFrame:
     """Random forests per side and training period with the parameters of
     one point of the search space's 'forest' grid."""
     p = forest_params(spark, tables_dir, trial_id)
     frame = _frame(spark, tables_dir)
-
-    def make():
-        return RandomForestClassifier(
-            numTrees=int(p.get("n_trees", 50)),
-            maxDepth=int(p.get("max_depth", 5)),
-            minInstancesPerNode=int(p.get("min_leaf", 1)),
-            bootstrap=bool(p.get("bootstrap", 1.0)),
-            impurity="entropy" if p.get("impurity", 0.0) else "gini",
-            seed=SEED,
-        )
-
-    return models.classify_sides(frame, make).drop("label")
+    return models.classify_sides(frame, lambda: _forest(p)).drop("label")
 
 
 def spread_regressor(spark: SparkSession, tables_dir: str, max_iter: int = 10, max_depth: int = 3) -> DataFrame:
@@ -402,20 +411,6 @@ def feature_attribution(spark: SparkSession, tables_dir: str, max_iter: int = 10
     )
 
 
-def _forest(params: dict, weight: str | None = None) -> RandomForestClassifier:
-    kw = dict(
-        numTrees=int(params.get("n_trees", 50)),
-        maxDepth=int(params.get("max_depth", 5)),
-        minInstancesPerNode=int(params.get("min_leaf", 1)),
-        bootstrap=bool(params.get("bootstrap", 1.0)),
-        impurity="entropy" if params.get("impurity", 0.0) else "gini",
-        seed=SEED,
-    )
-    if weight:
-        kw["weightCol"] = weight
-    return RandomForestClassifier(**kw)
-
-
 def random_search(spark: SparkSession, tables_dir: str, n_iter: int = 3, k: int = 5, last_folds: int = 2, seed: int = SEED) -> DataFrame:
     """Seeded random search over the search space's 'forest' grid, per
     training period and side: ``n_iter`` candidates drawn by a seeded hash
@@ -440,7 +435,7 @@ def random_search(spark: SparkSession, tables_dir: str, n_iter: int = 3, k: int
 
     out = []
     for side, label in models.SIDES.items():
-        rows = _weighted_period_rows(base, scen, label, inputs)
+        rows = cut_lineage(_weighted_period_rows(base, scen, label, inputs))
         train = rows.filter(F.col("split") == "train").withColumns(
             {"_t": F.row_number().over(w) - 1, "_n": F.count(F.lit(1)).over(Window.partitionBy(*models.PERIOD, "symbol"))}
         ).withColumn("_m", (F.col("_n") / (k + 1)).cast("int"))
@@ -455,7 +450,9 @@ def random_search(spark: SparkSession, tables_dir: str, n_iter: int = 3, k: int
                 fitted = _forest(params, "weight").fit(vec.transform(stacked(part.filter(F.col("_t") < start))))
                 held = part.filter((F.col("_t") >= start) & (F.col("_t") < start + F.col("_m")))
                 scored = fitted.transform(vec.transform(held)).withColumn("score", models.vector_to_array("probability")[1])
-                return scored.select(*models.PERIOD, F.lit(trial_id).alias("trial_id"), "score", "_w1", "_w0")
+                return scored.select(
+                    *models.PERIOD, F.lit(trial_id).alias("trial_id"), F.lit(fold).alias("fold"), "score", "_w1", "_w0"
+                )
 
             return task
 
@@ -464,13 +461,13 @@ def random_search(spark: SparkSession, tables_dir: str, n_iter: int = 3, k: int
         all_scored = scored[0]
         for s in scored[1:]:
             all_scored = all_scored.unionByName(s)
-        cv = metrics.weighted_roc_auc(all_scored, [*models.PERIOD, "trial_id"], "score", "_w1", "_w0").collect()
-        best: dict[tuple, tuple[int, float]] = {}
-        for r in cv:
-            key = tuple(r[c] for c in models.PERIOD)
-            auc = r["auc"] if r["auc"] is not None else -1.0
-            if key not in best or (auc, -r["trial_id"]) > (best[key][1], -best[key][0]):
-                best[key] = (r["trial_id"], auc)
+        per_fold = metrics.weighted_roc_auc(all_scored, [*models.PERIOD, "trial_id", "fold"], "score", "_w1", "_w0")
+        cv = per_fold.groupBy(*models.PERIOD, "trial_id").agg(F.avg("auc").alias("auc"))
+        # one row per training period of the scenario grid
+        best = {
+            tuple(r[c] for c in models.PERIOD): (r["trial_id"], r["auc"])
+            for r in metrics.best_candidate(cv, models.PERIOD).collect()
+        }
         params_by_id = dict(candidates)
 
         def refit_task(period):
