@@ -135,7 +135,7 @@ def fold_aucs(base: DataFrame, scen: DataFrame, label: str, k: int = 5) -> DataF
     periods = broadcast_if_small(scen.select(*models.PERIOD).distinct())
     bars = base.select("symbol", "bar_date", *NB_INPUTS).na.fill(0.0, NB_INPUTS)
     years = periods.withColumn("_year", F.explode(F.sequence(F.year("train_start"), F.year("train_end"))))
-    train = bars.withColumn("_year", F.year("bar_date")).join(F.broadcast(years), "_year").filter(
+    train = bars.withColumn("_year", F.year("bar_date")).join(broadcast_if_small(years), "_year").filter(
         F.col("bar_date").between(F.col("train_start"), F.col("train_end"))
     ).drop("_year")
     w = Window.partitionBy(*models.PERIOD, "symbol").orderBy("bar_date")
