@@ -81,10 +81,11 @@ def replay_trades(exits: DataFrame, calls: DataFrame) -> DataFrame:
     return df.withColumn("pnl", F.col("_dir") * (F.col("exit_price") - F.col("entry_price"))).drop("_dir")
 
 
-def trade_stats(trades: DataFrame, keys=("symbol", "scenario_id"), order: str = "entry_ts") -> DataFrame:
+def trade_stats(trades: DataFrame, keys=("symbol", "scenario_id"), order: str = "entry_ts", hold_minutes: bool = True) -> DataFrame:
     """Per group: trade count, wins (pnl > 0), losses (pnl < 0), total,
     mean, best and worst P&L, the longest runs of consecutive wins and of
-    losses (a zero P&L breaks both) and the mean holding time in minutes.
+    losses (a zero P&L breaks both) and, with ``hold_minutes``, the mean
+    holding time in minutes from ``entry_ts`` to ``exit_ts``.
 
     Runs are islands of equal outcome: the difference of two row numbers is
     constant along a run, so one more aggregate measures them."""
@@ -98,8 +99,7 @@ def trade_stats(trades: DataFrame, keys=("symbol", "scenario_id"), order: str =
         F.coalesce(F.max(F.when(F.col("_o") == 1, F.col("_len"))), F.lit(0)).cast("int").alias("longest_win_streak"),
         F.coalesce(F.max(F.when(F.col("_o") == -1, F.col("_len"))), F.lit(0)).cast("int").alias("longest_loss_streak"),
     )
-    hold = F.timestamp_diff("MINUTE", F.col("entry_ts"), F.col("exit_ts")).cast("double")
-    base = trades.groupBy(*keys).agg(
+    aggs = [
         F.count(F.lit(1)).alias("n_trades"),
         F.count_if(F.col("pnl") > 0).alias("wins"),
         F.count_if(F.col("pnl") < 0).alias("losses"),
@@ -107,6 +107,9 @@ def trade_stats(trades: DataFrame, keys=("symbol", "scenario_id"), order: str =
         F.avg("pnl").alias("mean_pnl"),
         F.max("pnl").alias("best_pnl"),
         F.min("pnl").alias("worst_pnl"),
-        F.avg(hold).alias("mean_hold_minutes"),
-    )
+    ]
+    if hold_minutes:
+        hold = F.timestamp_diff("MINUTE", F.col("entry_ts"), F.col("exit_ts")).cast("double")
+        aggs.append(F.avg(hold).alias("mean_hold_minutes"))
+    base = trades.groupBy(*keys).agg(*aggs)
     return base.join(longest, list(keys))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barkit.operators import metrics, outcomes
+from barkit.operators import metrics, outcomes, replay
 from barkit.operators.labels import spread
 from barkit.plans import inputs
 from barkit.plans.sizing import broadcast_if_small
@@ -202,6 +202,62 @@ def prediction_pnl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes.equity_curves(pnl, ["symbol", "scenario_id"], "call_date").select(*PNL_COLUMNS)
 
 
+CALL_TRADE_STATS_SQL = _with_calls_and_bars(PNL_SQL_BODY + """,
+trades AS (
+  SELECT symbol, scenario_id, call_date, 'long' AS side, long_pnl AS pnl FROM pnl
+  WHERE lprofit_prediction = 1 AND sprofit_prediction = 0 AND long_pnl IS NOT NULL
+  UNION ALL
+  SELECT symbol, scenario_id, call_date, 'short' AS side, short_pnl AS pnl FROM pnl
+  WHERE lprofit_prediction = 0 AND sprofit_prediction = 1 AND short_pnl IS NOT NULL
+),
+marks AS (
+  SELECT *,
+    sum(CASE WHEN pnl > 0 THEN 0 ELSE 1 END) OVER w AS win_break,
+    sum(CASE WHEN pnl < 0 THEN 0 ELSE 1 END) OVER w AS loss_break
+  FROM trades
+  WINDOW w AS (PARTITION BY symbol, scenario_id, side ORDER BY call_date ROWS UNBOUNDED PRECEDING)
+),
+win_runs AS (
+  SELECT symbol, scenario_id, side, win_break, count(*) FILTER (WHERE pnl > 0) AS n FROM marks GROUP BY ALL
+),
+loss_runs AS (
+  SELECT symbol, scenario_id, side, loss_break, count(*) FILTER (WHERE pnl < 0) AS n FROM marks GROUP BY ALL
+)
+SELECT t.symbol, t.scenario_id, t.side, count(*) AS n_trades,
+       count(*) FILTER (WHERE pnl > 0) AS wins, count(*) FILTER (WHERE pnl < 0) AS losses,
+       sum(pnl) AS total_pnl, avg(pnl) AS mean_pnl, max(pnl) AS best_pnl, min(pnl) AS worst_pnl,
+       CAST(any_value(w.longest) AS INTEGER) AS longest_win_streak,
+       CAST(any_value(l.longest) AS INTEGER) AS longest_loss_streak
+FROM trades t
+JOIN (SELECT symbol, scenario_id, side, max(n) AS longest FROM win_runs GROUP BY ALL) w USING (symbol, scenario_id, side)
+JOIN (SELECT symbol, scenario_id, side, max(n) AS longest FROM loss_runs GROUP BY ALL) l USING (symbol, scenario_id, side)
+GROUP BY t.symbol, t.scenario_id, t.side
+""")
+
+CALL_TRADE_STATS_COLUMNS = [
+    "symbol", "scenario_id", "side", "n_trades", "wins", "losses", "total_pnl", "mean_pnl", "best_pnl",
+    "worst_pnl", "longest_win_streak", "longest_loss_streak",
+]
+
+
+def call_trade_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wins, losses, totals, extremes and streaks of the stored calls'
+    horizon P&L per contract, scenario and side. A trade is a call of one
+    side alone whose horizon outcome is known; streaks run in call-date
+    order and a zero P&L breaks both."""
+    pnl = outcomes.horizon_pnl(calls_with_outcomes(spark, tables_dir))
+    lp, sp = F.col("lprofit_prediction"), F.col("sprofit_prediction")
+    sides = F.array(
+        F.struct(F.lit("long").alias("side"), ((lp == 1) & (sp == 0)).alias("called"), F.col("long_pnl").alias("pnl")),
+        F.struct(F.lit("short").alias("side"), ((lp == 0) & (sp == 1)).alias("called"), F.col("short_pnl").alias("pnl")),
+    )
+    trades = pnl.select("symbol", "scenario_id", "call_date", F.inline(sides)).filter(
+        F.col("called") & F.col("pnl").isNotNull()
+    )
+    stats = replay.trade_stats(trades, keys=("symbol", "scenario_id", "side"), order="call_date", hold_minutes=False)
+    return stats.select(*CALL_TRADE_STATS_COLUMNS)
+
+
 TWO_BAR_PNL_SQL = _with_calls_and_bars(PNL_SQL_BODY + """
 SELECT symbol, scenario_id, call_date,
   CASE WHEN lprofit_prediction = 1 THEN

@@ -10,6 +10,7 @@ CASES = [
     (jobs.signal_export, jobs.SIGNAL_EXPORT_SQL, ["symbol", "call_date", "scenario_id"]),
     (jobs.prediction_pnl, jobs.PREDICTION_PNL_SQL, ["symbol", "scenario_id", "call_date"]),
     (jobs.two_bar_pnl, jobs.TWO_BAR_PNL_SQL, ["symbol", "scenario_id", "call_date"]),
+    (jobs.call_trade_stats, jobs.CALL_TRADE_STATS_SQL, ["symbol", "scenario_id", "side"]),
     (jobs.equity_drawdown, jobs.EQUITY_DRAWDOWN_SQL, ["symbol", "scenario_id", "side"]),
     (jobs.precision_recall, jobs.PRECISION_RECALL_SQL, ["scenario_id", "side"]),
     (jobs.roc_auc, jobs.ROC_AUC_SQL, ["scenario_id", "side"]),
