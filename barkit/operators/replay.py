@@ -88,28 +88,44 @@ def trade_stats(trades: DataFrame, keys=("symbol", "scenario_id"), order: str =
     holding time in minutes from ``entry_ts`` to ``exit_ts``.
 
     Runs are islands of equal outcome: the difference of two row numbers is
-    constant along a run, so one more aggregate measures them."""
+    constant along a run. Each run is aggregated once (length, P&L sums and
+    extremes), and every statistic of the group is rolled up from its runs,
+    so the trades are read once; the windows and both aggregations are
+    clustered on ``keys`` and share one shuffle."""
     w = Window.partitionBy(*keys).orderBy(order)
     outcome = F.signum("pnl").cast("int")
     df = trades.withColumn("_o", outcome).withColumn(
         "_run", F.row_number().over(w) - F.row_number().over(Window.partitionBy(*keys, "_o").orderBy(order))
     )
-    runs = df.groupBy(*keys, "_o", "_run").agg(F.count(F.lit(1)).alias("_len"))
-    longest = runs.groupBy(*keys).agg(
-        F.coalesce(F.max(F.when(F.col("_o") == 1, F.col("_len"))), F.lit(0)).cast("int").alias("longest_win_streak"),
-        F.coalesce(F.max(F.when(F.col("_o") == -1, F.col("_len"))), F.lit(0)).cast("int").alias("longest_loss_streak"),
-    )
-    aggs = [
-        F.count(F.lit(1)).alias("n_trades"),
-        F.count_if(F.col("pnl") > 0).alias("wins"),
-        F.count_if(F.col("pnl") < 0).alias("losses"),
-        F.sum("pnl").alias("total_pnl"),
-        F.avg("pnl").alias("mean_pnl"),
-        F.max("pnl").alias("best_pnl"),
-        F.min("pnl").alias("worst_pnl"),
+    run_aggs = [
+        F.count(F.lit(1)).alias("_len"),
+        F.count("pnl").alias("_np"),
+        F.sum("pnl").alias("_sum"),
+        F.max("pnl").alias("_max"),
+        F.min("pnl").alias("_min"),
     ]
     if hold_minutes:
         hold = F.timestamp_diff("MINUTE", F.col("entry_ts"), F.col("exit_ts")).cast("double")
-        aggs.append(F.avg(hold).alias("mean_hold_minutes"))
-    base = trades.groupBy(*keys).agg(*aggs)
-    return base.join(longest, list(keys))
+        run_aggs += [F.sum(hold).alias("_hold"), F.count(hold).alias("_nh")]
+    runs = df.groupBy(*keys, "_o", "_run").agg(*run_aggs)
+
+    def outcome_len(o: int):
+        return F.coalesce(F.sum(F.when(F.col("_o") == o, F.col("_len"))), F.lit(0)).cast("long")
+
+    def longest(o: int):
+        return F.coalesce(F.max(F.when(F.col("_o") == o, F.col("_len"))), F.lit(0)).cast("int")
+
+    aggs = [
+        F.sum("_len").alias("n_trades"),
+        outcome_len(1).alias("wins"),
+        outcome_len(-1).alias("losses"),
+        F.sum("_sum").alias("total_pnl"),
+        F.try_divide(F.sum("_sum"), F.sum("_np")).alias("mean_pnl"),
+        F.max("_max").alias("best_pnl"),
+        F.min("_min").alias("worst_pnl"),
+        longest(1).alias("longest_win_streak"),
+        longest(-1).alias("longest_loss_streak"),
+    ]
+    if hold_minutes:
+        aggs.append(F.try_divide(F.sum("_hold"), F.sum("_nh")).alias("mean_hold_minutes"))
+    return runs.groupBy(*keys).agg(*aggs)
