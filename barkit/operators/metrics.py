@@ -169,3 +169,43 @@ def best_candidate(scores: DataFrame, keys: Sequence[str], score: str = "auc", c
     score ranks last), ties to the smallest ``candidate`` id."""
     w = Window.partitionBy(*keys).orderBy(F.col(score).desc_nulls_last(), F.col(candidate))
     return scores.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+
+
+def mid_ranks(df: DataFrame, keys: Sequence[str], score: str = "score", out: str = "rank") -> DataFrame:
+    """``df`` with the 1-based rank of ``score`` within its group, tied
+    scores sharing their mean rank. Rows with a NULL score are dropped.
+
+    Counted like :func:`roc_auc`: rows are reduced to counts per score,
+    bucket totals accumulate over at most ``AUC_BUCKETS`` rows per group,
+    and exact order is only needed within a bucket, so no task sorts a
+    whole group."""
+    per_score = df.filter(F.col(score).isNotNull()).groupBy(*keys, score).agg(F.count(F.lit(1)).alias("_c"))
+    bucket = F.least(F.greatest(F.floor(F.col(score) * AUC_BUCKETS), F.lit(0)), F.lit(AUC_BUCKETS - 1))
+    per_score = per_score.withColumn("_b", bucket.cast("int"))
+    per_bucket = per_score.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("_below_bucket", F.coalesce(F.sum("_bc").over(wb), F.lit(0)))
+    ws = Window.partitionBy(*keys, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    per_score = per_score.withColumn("_below_in", F.coalesce(F.sum("_c").over(ws), F.lit(0)))
+    ranks = per_score.join(per_bucket.select(*keys, "_b", "_below_bucket"), [*keys, "_b"]).select(
+        *keys, score, (F.col("_below_bucket") + F.col("_below_in") + (F.col("_c") + 1) / 2.0).alias(out)
+    )
+    return df.join(ranks, [*keys, score])
+
+
+def rank_sum_auc(df: DataFrame, keys: Sequence[str], label: str = "label", rank: str = "rank") -> DataFrame:
+    """Exact ROC AUC per group from each row's label and the mid-rank of its
+    score among the group's rows (Mann-Whitney U: ties count one half).
+
+    The ranks may come from a coarser grouping whose rows every group
+    shares: scenarios scored on the same bars reuse one ranking, and each
+    scenario's AUC is then a single aggregation over its labels."""
+    y = F.col(label)
+    s = df.groupBy(*keys).agg(
+        F.count_if(y == 1).alias("n_pos"),
+        F.count_if(y == 0).alias("n_neg"),
+        F.sum(F.when(y == 1, F.col(rank))).alias("_r1"),
+    )
+    n1, n0 = F.col("n_pos"), F.col("n_neg")
+    u = F.col("_r1") - n1 * (n1 + 1) / 2.0
+    return s.select(*keys, "n_pos", "n_neg", F.when((n1 > 0) & (n0 > 0), u / (n1 * n0)).alias("auc"))

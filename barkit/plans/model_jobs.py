@@ -158,8 +158,11 @@ def fold_aucs(base: DataFrame, scen: DataFrame, label: str, k: int = 5) -> DataF
     model = naive_bayes.fit_weighted(rows.filter(F.col("role") == "train"), keys, NB_INPUTS, "_w1", "_w0")
     scored = naive_bayes.score(rows.filter(F.col("role") == "test"), model, keys, NB_INPUTS)
     scored = scored.select(*models.PERIOD, "symbol", "bar_date", "fold", "score")
-    per_row = scored.join(labels, [*models.PERIOD, "symbol", "bar_date"])
-    return metrics.roc_auc(per_row, ["scenario_id", "fold"]).select("scenario_id", F.col("fold").cast("int"), "auc")
+    # every scenario of a period is scored on the same test bars of a fold,
+    # so the scores are ranked once per (period, fold), not per scenario
+    ranked = metrics.mid_ranks(scored, [*models.PERIOD, "fold"])
+    per_row = ranked.join(labels, [*models.PERIOD, "symbol", "bar_date"])
+    return metrics.rank_sum_auc(per_row, ["scenario_id", "fold"]).select("scenario_id", F.col("fold").cast("int"), "auc")
 
 
 def _base(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,8 +1,13 @@
-"""Time-ordered validation over a small tables folder: one AUC per
-scenario and expanding fold, and the fold -1 row as their mean."""
+"""Time-ordered validation: AUCs from one shared ranking against a pair
+count, and a run over a small tables folder (one AUC per scenario and
+expanding fold, and the fold -1 row as their mean)."""
 
+import itertools
+
+import numpy as np
 import pytest
 
+from barkit.operators import metrics
 from barkit.plans import model_jobs
 from tests.built_tables import write_model_tables
 
@@ -22,3 +27,28 @@ def test_time_series_cv_one_row_per_fold_and_the_mean(spark, scratch_dir):
         known = [folds[f] for f in range(5) if folds[f] is not None]
         assert known and all(0.0 <= a <= 1.0 for a in known)
         assert folds[-1] == pytest.approx(sum(known) / len(known))
+
+
+def test_shared_mid_ranks_give_each_groups_pair_count_auc(spark):
+    rng = np.random.default_rng(7)
+    bars = {(p, b): float(np.round(rng.random(), 1)) for p in range(2) for b in range(40)}  # rounded: ties
+    bars[(1, 40)] = 0.0  # the lowest possible score
+    bars[(1, 41)] = 1.0  # the highest, beyond the last bucket's lower edge
+    scored = spark.createDataFrame([(p, b, s) for (p, b), s in bars.items()], "period int, bar int, score double")
+    labels = []
+    for sid in range(6):
+        p = sid % 2
+        for (pp, b) in bars:
+            if pp == p:
+                labels.append((sid, p, b, int(rng.random() < 0.3 + 0.1 * sid)))
+    labels.append((6, 0, 0, 1))  # a scenario with one class only
+    lab = spark.createDataFrame(labels, "scenario_id int, period int, bar int, label int")
+    ranked = metrics.mid_ranks(scored, ["period"])
+    got = {r["scenario_id"]: r["auc"] for r in metrics.rank_sum_auc(ranked.join(lab, ["period", "bar"]), ["scenario_id"]).collect()}
+    for sid in range(6):
+        rows = [(bars[(p, b)], y) for s_, p, b, y in labels if s_ == sid]
+        pos = [x for x, y in rows if y == 1]
+        neg = [x for x, y in rows if y == 0]
+        wins = sum(1.0 if a > c else 0.5 if a == c else 0.0 for a, c in itertools.product(pos, neg))
+        assert got[sid] == pytest.approx(wins / (len(pos) * len(neg)), rel=1e-12)
+    assert got[6] is None
