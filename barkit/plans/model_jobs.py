@@ -196,10 +196,13 @@ RESULT_COLUMNS = [
 ]
 
 
-def scenario_results(spark: SparkSession, tables_dir: str, max_iter: int = 10, max_depth: int = 3) -> DataFrame:
+def scenario_results(
+    spark: SparkSession, tables_dir: str, max_iter: int = 10, max_depth: int = 3, model_dir: str | None = None
+) -> DataFrame:
     """Per contract, scenario and side: validation AUC, precision, recall
     and AUC of the test-period calls, final equity and largest drawdown of
-    the calls' P&L (the scorecard's input)."""
+    the calls' P&L (the scorecard's input). With ``model_dir``, the fitted
+    models are stored there per side and period."""
     started = time.time()
     base, scen = _base(spark, tables_dir)
     frame = scenario_frame(base, scen)
@@ -207,7 +210,7 @@ def scenario_results(spark: SparkSession, tables_dir: str, max_iter: int = 10, m
     def make():
         return GBTClassifier(maxIter=max_iter, maxDepth=max_depth, seed=SEED)
 
-    preds = cut_lineage(models.classify_sides(frame, make))
+    preds = cut_lineage(models.classify_sides(frame, make, model_dir))
     cv = _cv_auc(base, scen, "lprofit_ind").withColumn("side", F.lit("long")).unionByName(
         _cv_auc(base, scen, "sprofit_ind").withColumn("side", F.lit("short"))
     )
@@ -251,11 +254,14 @@ def scenario_search(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """For every scenario and side: label, validate in time order, fit on
     the training period, predict the test period, evaluate, and append one
     result record per contract to the results table (tagged with a run id).
-    Returns this run's records."""
-    results = scenario_results(spark, tables_dir).withColumn("run_id", F.lit(uuid.uuid4().hex))
+    The run's models are stored beside it under
+    ``scenario_models/<run id>/<side>/<period dates>`` (load them with
+    ``models.classify_with_saved``). Returns this run's records."""
+    run = uuid.uuid4().hex
+    model_dir = output_path(spark, f"scenario_models/{run}", out_dir)
+    results = scenario_results(spark, tables_dir, model_dir=model_dir).withColumn("run_id", F.lit(run))
     target = output_path(spark, "scenario_results", out_dir)
     results.write.mode("append").partitionBy("run_id").parquet(target)
-    run = results.select("run_id").first()["run_id"]
     return spark.read.parquet(target).filter(F.col("run_id") == run).select(*RESULT_COLUMNS)
 
 
