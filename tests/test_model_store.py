@@ -27,3 +27,25 @@ def test_stored_models_score_like_the_fitted_ones(spark, scratch_dir):
         for r in models.classify_with_saved(frame, store, GBTClassificationModel).collect()
     }
     assert fitted and loaded == fitted
+
+
+def test_scenario_search_appends_records_and_stores_its_models(spark, scratch_dir):
+    tables = os.path.join(scratch_dir, "tables")
+    write_model_tables(spark, tables)
+    out_dir = os.path.join(scratch_dir, "out")
+    out = model_jobs.scenario_search(spark, tables, out_dir=out_dir)
+    assert out.columns == model_jobs.RESULT_COLUMNS
+    rows = out.collect()
+    # one record per contract, scenario and side
+    assert sorted((r["symbol"], r["scenario_id"], r["side"]) for r in rows) == sorted(
+        (s, i, side) for s in ["AAA.C1", "BBB.C1"] for i in [1, 2] for side in ["long", "short"]
+    )
+    for r in rows:
+        assert 0.0 <= r["precision"] <= 1.0 and 0.0 <= r["recall"] <= 1.0
+        assert r["auc"] is None or 0.0 <= r["auc"] <= 1.0
+    (run,) = os.listdir(os.path.join(out_dir, "scenario_models"))
+    for side in ["long", "short"]:
+        assert len(os.listdir(os.path.join(out_dir, "scenario_models", run, side))) == 1  # one period
+    again = model_jobs.scenario_search(spark, tables, out_dir=out_dir)
+    assert again.count() == len(rows)  # a second run appends its own records
+    assert spark.read.parquet(os.path.join(out_dir, "scenario_results")).select("run_id").distinct().count() == 2
