@@ -14,9 +14,10 @@ still remains. Candidates are then verified on the shingles themselves.
 
 Documents with equal sets form a class and are compared once. Within a group
 that shares a block, not all pairs are formed: members are first compared
-with one member, changing from pass to pass, and linked ones need no further
-comparison. Only pairs that still lie in different components are then
-compared one by one, so no link between components is lost.
+with one of them, the most central one and then others, and linked ones need
+no further comparison. Only pairs that still lie in different components and
+agree in enough blocks are then compared one by one, so no link between
+components is lost.
 
 NULL or empty texts have an empty set and are linked with nothing. Repeated
 rows are equal sets. An empty table gives an empty result.
@@ -28,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkit.llm import storage, words
@@ -36,7 +37,7 @@ from barkit.llm.components import components
 
 BAND_RATIO = 1.5
 SLACK = 1.25
-STAR_PASSES = 2
+STAR_PASSES = 1
 SKETCHES = "doc_id long, n_shingles long, set_id long, set_check long, blocks array<long>"
 
 
@@ -167,6 +168,15 @@ def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared)], ["a", "b", "n_common"])
 
 
+def fewest_common(threshold: int) -> Column:
+    """Blocks that two similar sets of sizes n_a and n_b both offer, at least:
+    of the blocks that either offers, no more can differ than shingles do."""
+    tops = F.array(*(F.lit(int(top)) for top in band_tops(threshold)))
+    top = F.element_at(F.filter(tops, lambda t: t >= F.greatest("n_a", "n_b")), 1)
+    most = F.floor(2 * top * (100 - threshold) / (100 + threshold))
+    return most + 1 - F.floor((F.col("n_a") + F.col("n_b")) * (100 - threshold) / (100 + threshold))
+
+
 def similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """The pairs (a, b) of set ids whose sets are similar enough."""
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left_set"))
@@ -198,37 +208,43 @@ def near_copies(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFra
     texts = docs.select("doc_id", "text").join(involved, "doc_id").dropDuplicates(["set_id"])
     sets = storage.stored(sets_of(texts, width), "shingle-sets")
 
-    links = compared = None
-    node = members.select("set_id").distinct().withColumn("component", F.col("set_id"))
+    # how many blocks a set shares tells how central it is among its copies
+    central = members.groupBy("set_id").agg(F.count("*").alias("n_shared"))
+    node = storage.stored(central.withColumn("component", F.col("set_id")), "components")
+    compared = links = None
     for number in range(STAR_PASSES + 1):
         placed = members.join(node, "set_id")
-        side = F.struct(F.xxhash64("set_id", F.lit(number)).alias("order"), "set_id", "n", "component")
+        spread = placed.groupBy("block").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+        placed = placed.join(spread.select("block"), "block", "left_semi")
         if number < STAR_PASSES:  # every member against one member of its block
-            centre = placed.groupBy("block").agg(F.min(side).alias("c"), F.min("component").alias("x"), F.max("component").alias("y"))
-            centre = centre.where("x <> y").select("block", F.col("c.set_id").alias("other"), F.col("c.n").alias("n_other"), F.col("c.component").alias("component_other"))
+            order = -F.col("n_shared") if number == 0 else F.xxhash64("set_id", "block", F.lit(number))
+            other = placed.groupBy("block").agg(F.min(F.struct(order, "set_id", "n", "component")).alias("o")).select("block", "o.*")
         else:  # what still lies in different components, pair by pair
-            spread = placed.groupBy("block").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-            placed = placed.join(spread.select("block"), "block", "left_semi")
-            centre = placed.select("block", F.col("set_id").alias("other"), F.col("n").alias("n_other"), F.col("component").alias("component_other"))
-        met = placed.join(centre, "block").where("component <> component_other" + (" AND set_id < other" if number == STAR_PASSES else ""))
+            other = placed
+        other = other.select("block", F.col("set_id").alias("other"), F.col("n").alias("n_other"), F.col("component").alias("component_other"))
+        met = placed.join(other, "block").where("component <> component_other")
+        if number == STAR_PASSES:
+            met = met.where("set_id < other")
         pairs = met.select(
             F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b"),
             F.when(F.col("set_id") < F.col("other"), F.col("n")).otherwise(F.col("n_other")).alias("n_a"),
             F.when(F.col("set_id") < F.col("other"), F.col("n_other")).otherwise(F.col("n")).alias("n_b"),
-        ).distinct()
+        ).groupBy("a", "b").agg(F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"), F.count("*").alias("n_agree"))
+        if number == STAR_PASSES:
+            pairs = pairs.where(F.col("n_agree") >= fewest_common(threshold))
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = storage.stored(pairs, "candidate-pairs")
-        found = storage.stored(similar(pairs, sets, threshold), "links")
+        pairs = storage.stored(pairs.drop("n_agree"), "candidate-pairs")
         compared = pairs.select("a", "b") if compared is None else compared.unionByName(pairs.select("a", "b"))
+        found = storage.stored(similar(pairs, sets, threshold), "links")
         links = found if links is None else links.unionByName(found)
+        if found.isEmpty():
+            continue
         joined = components(links).withColumnRenamed("node", "set_id")
-        node = storage.stored(
-            members.select("set_id").distinct().join(joined, "set_id", "left").select("set_id", F.coalesce("component", "set_id").alias("component")),
-            "components",
-        )
+        labelled = central.join(joined, "set_id", "left")
+        node = storage.stored(labelled.withColumn("component", F.coalesce("component", "set_id")), "components")
 
-    group = classes.join(node, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    group = classes.join(node.drop("n_shared"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = group.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     owner = group.join(smallest, "component").select("set_id", "set_check", "component_id")
     return made.join(owner, ["set_id", "set_check"], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
