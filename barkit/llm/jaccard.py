@@ -250,6 +250,14 @@ def near_copies(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFra
     return made.join(owner, ["set_id", "set_check"], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The first document, by id, of each group of near copies, and every
+    document without words or id. Rows with equal ids stay or go together."""
+    groups = near_copies(docs.select("doc_id", "text"))
+    copies = groups.where("n_shingles > 0 AND doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti")
+
+
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents that share at least 85% of their 4-word shingles."""
     return near_copies(storage.documents(spark, tables_dir), width=4, threshold=85)

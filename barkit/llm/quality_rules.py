@@ -13,7 +13,7 @@ are ignored, whatever their names.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +26,15 @@ SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 REPEAT_WINDOW = 8
 
-# The rules in the order of their bits: name -> condition of failure.
-RULES: dict[str, str] = {
-    "few_words": "n_words < 20",
-    "repeated_passages": "100 * n_repeat_words > 30 * n_words",
-    "symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "n_lines >= 4 AND 100 * n_dup_lines > 30 * n_lines",
-    "word_length": "n_words >= 20 AND (word_chars < 2 * n_words OR word_chars > 15 * n_words)",
-    "shouting": "n_words >= 20 AND 2 * n_upper > word_chars",
+# The rules in the order of their bits: when a document fails, given its
+# measurements as columns of a table or as arrays.
+RULES: dict[str, Callable] = {
+    "few_words": lambda m: m["n_words"] < 20,
+    "repeated_passages": lambda m: 100 * m["n_repeat_words"] > 30 * m["n_words"],
+    "symbols": lambda m: 10 * m["n_symbols"] > m["n_words"],
+    "repeated_lines": lambda m: (m["n_lines"] >= 4) & (100 * m["n_dup_lines"] > 30 * m["n_lines"]),
+    "word_length": lambda m: (m["n_words"] >= 20) & ((m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 15 * m["n_words"])),
+    "shouting": lambda m: (m["n_words"] >= 20) & (2 * m["n_upper"] > m["word_chars"]),
 }
 BASE_RULES = ("few_words", "repeated_passages")
 
@@ -123,7 +124,7 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     """One row per document: the measurements and ``failed_rules``, the bits
     of the rules that it fails."""
     ledger = docs.select("doc_id", "text").mapInArrow(measure_batches, LEDGER)
-    bits = [F.when(F.expr(condition), F.lit(1 << i)).otherwise(0) for i, condition in enumerate(RULES.values())]
+    bits = [F.when(fails(ledger), F.lit(1 << i)).otherwise(0) for i, fails in enumerate(RULES.values())]
     total = bits[0]
     for bit in bits[1:]:
         total = total.bitwiseOR(bit)
@@ -135,6 +136,19 @@ def passes(policy: str, failed: str = "failed_rules") -> Column:
     return F.col(failed).bitwiseAND(F.lit(mask(policy))) == 0
 
 
+def kept_documents(docs: DataFrame, policy: str) -> DataFrame:
+    """The documents that the policy keeps, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, raw, offsets in words.text_slices(batch):
+                found = measured(raw, offsets)
+                failed = sum(fails(found).astype(np.int64) << i for i, fails in enumerate(RULES.values()))
+                yield rows.filter(pa.array(failed & mask(policy) == 0))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def ablations(ledger: DataFrame, policy: str) -> DataFrame:
     """What each rule of a policy costs: documents that fail it, and documents
     that only it rejects (dropping the rule would keep them). The ledger is

@@ -18,6 +18,8 @@ import pyarrow as pa
 SLICE_BYTES = 4 << 20
 BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
+LETTERS = np.zeros(256, bool)
+LETTERS[65:91] = LETTERS[97:123] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
