@@ -33,7 +33,7 @@ from barkit.llm import storage, words
 from barkit.llm.packing import binary_rows
 
 BLANK = "▁"
-KNOWN_PARTS = 1_500_000
+KNOWN_PARTS = 500_000
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:

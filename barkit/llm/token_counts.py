@@ -35,8 +35,8 @@ from barkit.llm.characters import LETTER, MORE, NUMBER, SIGN, SPACE, byte_kinds
 
 TOKEN_LIMIT = 1024
 CHUNK = 64
-KNOWN_PIECES = 1_500_000
-KNOWN_STATES = 2_000_000
+KNOWN_PIECES = 600_000
+KNOWN_STATES = 200_000
 
 # Symbols besides the kinds of characters: white space and apostrophes with
 # what follows folded in.
@@ -145,7 +145,6 @@ class CountingMachine:
         self.tokens = set(described["model"]["vocab"])
         self.openings = {t[:i] for t in self.tokens for i in range(len(t))}
         self.letters = byte_letters()
-        self.fits: dict[tuple[str, str], bool] = {}
         self.forget()
 
     def forget(self) -> None:
@@ -154,6 +153,7 @@ class CountingMachine:
         self.states = [start]
         self.moves: dict[int, tuple[int, int]] = {}
         self.known: dict[bytes, int] = {}
+        self.fits: dict[tuple[str, str], bool] = {}
 
     def follows(self, before: str, token: str) -> bool:
         """True if the tokens stay as they are when merged side by side."""

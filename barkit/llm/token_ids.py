@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from barkit.llm import words
 
 LETTERS = re.compile("[a-z]+")
-CACHE_WORDS = 1_500_000
+CACHE_WORDS = 700_000
 
 # what a byte is for cutting: 1 white space, 2 ASCII letter, 3 comma or full stop
 _KIND = words.BLANK.astype(np.uint8)
@@ -49,8 +49,6 @@ class WordEncoder:
 
     def learn(self, new: list[bytes]) -> None:
         """Encode words not met before."""
-        if len(self.known) + len(new) > CACHE_WORDS:
-            raise OverflowError
         found: list[list[int]] = []
         rest: list[int] = []
         tokenize = self.tokenizer.model.tokenize
@@ -86,13 +84,11 @@ class WordEncoder:
         parts = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(kept)])
         coded = pc.dictionary_encode(parts)
         distinct = coded.dictionary.to_pylist()
-        try:
-            new = [w for w in distinct if w not in self.known]
-            self.learn(new)
-        except OverflowError:  # start over with the words of this slice
-            self.known, self.ends = {}, np.zeros(1, np.int64)
-            self.learn(distinct[:CACHE_WORDS])
-            assert len(distinct) <= CACHE_WORDS, "a slice of text holds fewer words than the cache"
+        new = [w for w in distinct if w not in self.known]
+        if len(self.known) + len(new) > CACHE_WORDS:  # start over with the words of this slice
+            self.known, self.ids, self.ends = {}, np.zeros(1 << 20, np.uint32), np.zeros(1, np.int64)
+            new = distinct
+        self.learn(new)
         places = np.fromiter((self.known[w] for w in distinct), np.int64, len(distinct))
         places = places[coded.indices.to_numpy()] if len(distinct) else np.zeros(0, np.int64)
         first, length = self.ends[places], self.ends[places + 1] - self.ends[places]
