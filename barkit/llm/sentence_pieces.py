@@ -226,7 +226,10 @@ def gathered(values: np.ndarray, ends: np.ndarray, places: np.ndarray) -> tuple[
     return values[np.arange(bounds[-1]) + np.repeat(first - bounds[:-1], size)], bounds
 
 
-model = lru_cache(maxsize=2)(PieceModel)
+@lru_cache(maxsize=2)
+def model(path: str) -> PieceModel:
+    """One model per Python worker and file."""
+    return PieceModel(path)
 
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:

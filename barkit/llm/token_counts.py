@@ -205,7 +205,10 @@ class CountingMachine:
         return np.diff(sums[np.searchsorted(starts, offsets)])
 
 
-machine = lru_cache(maxsize=2)(CountingMachine)
+@lru_cache(maxsize=2)
+def machine(path: str) -> CountingMachine:
+    """One machine per Python worker and file."""
+    return CountingMachine(path)
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
