@@ -45,14 +45,17 @@ def technical_features(bars: DataFrame, keys=KEYS, order=ORDER) -> DataFrame:
 
 def feature_table(bars: DataFrame, keys=KEYS, order=ORDER, fill_back: bool = True) -> DataFrame:
     """Bars plus the 22 model features, lagged one bar and (by default)
-    back-filled, and the two gap returns the models also use."""
+    back-filled, and the two gap returns the models also use. Without the
+    back-fill no column of a bar depends on later bars."""
     df = technical_features(bars, keys, order).transform(candle_codes, keys=keys, order=order)
     df = df.withColumns({c: lag(c, 1, keys, order) for c in FEATURE_COLUMNS})
     prev_close = lag("close", 1, keys, order)
     gap = 100 * div(F.col("open"), prev_close) - 100
     df = df.withColumn("_gap", gap).withColumns(
         {
-            "prev_open_change_pct": F.when(is_first(keys, order), lead("_gap", 1, keys, order)).otherwise(F.col("_gap")),
+            "prev_open_change_pct": F.when(is_first(keys, order), lead("_gap", 1, keys, order)).otherwise(F.col("_gap"))
+            if fill_back
+            else F.col("_gap"),
             "prev_1day_ret": 100 * div(prev_close, lag("open", 1, keys, order)) - 100,
         }
     ).drop("_gap")
@@ -61,9 +64,9 @@ def feature_table(bars: DataFrame, keys=KEYS, order=ORDER, fill_back: bool = Tru
     return df.drop(ROW_INDEX) if ROW_INDEX in df.columns else df
 
 
-def bar_base(bars: DataFrame, max_horizon: int) -> DataFrame:
+def bar_base(bars: DataFrame, max_horizon: int, fill_back: bool = False) -> DataFrame:
     """One row per bar: features plus forward paths of ``max_horizon`` bars."""
-    return feature_table(bars).transform(with_forward_paths, max_horizon)
+    return feature_table(bars, fill_back=fill_back).transform(with_forward_paths, max_horizon)
 
 
 def scenario_frame(base: DataFrame, scenarios: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from barkit.sources.bars import (
     minutes_checked,
     with_minute_ts,
 )
-from barkit.sources.tables import output_path, read_table, write_table
+from barkit.sources.tables import run_path, read_table, write_table
 
 MINUTE_COLUMNS = ["symbol", "venue", "ts", "open", "high", "low", "close", "volume"]
 OHLCV = ["open", "high", "low", "close", "volume"]
@@ -75,8 +75,8 @@ def minute_bar_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     minute bars partitioned by trade date."""
     raw = read_table(spark, tables_dir, "minute_bars")
     checked = with_minute_ts(minutes_checked(raw))
-    target = output_path(spark, "minute_bars_clean", out_dir)
-    quarantine = output_path(spark, "minute_bars_quarantine", out_dir)
+    target = run_path(spark, "minute_bars_clean", out_dir)
+    quarantine = run_path(spark, "minute_bars_quarantine", out_dir)
     write_table(checked.filter(F.col("reason").isNotNull()), quarantine)
     write_table(
         checked.filter(F.col("reason").isNull()).select(*MINUTE_COLUMNS, "trade_date"),
@@ -97,7 +97,7 @@ FROM minutes GROUP BY symbol, CAST(ts AS DATE)
 def daily_bars_from_minutes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily OHLCV bars from the valid minutes, written partitioned by year."""
     bars = resample.daily(_valid_minutes(spark, tables_dir))
-    target = output_path(spark, "daily_bars_from_minutes", out_dir)
+    target = run_path(spark, "daily_bars_from_minutes", out_dir)
     write_table(bars.withColumn("year", F.year("bar_date")), target, partition_by=["year"])
     return spark.read.parquet(target).select("symbol", "bar_date", *OHLCV)
 
@@ -117,7 +117,7 @@ def hourly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_bars_from_minutes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly OHLCV bars stamped with the start of the hour, written."""
-    target = output_path(spark, "hourly_bars_from_minutes", out_dir)
+    target = run_path(spark, "hourly_bars_from_minutes", out_dir)
     monthly = hourly_bars(spark, tables_dir).withColumn("month", F.date_format("ts", "yyyyMM").cast("int"))
     write_table(monthly, target, partition_by=["month"])
     return spark.read.parquet(target).select("symbol", "ts", *OHLCV)
@@ -163,7 +163,7 @@ def stamped_daily_bars(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Daily bars from the second vendor's stamped minutes, written."""
     minutes = clean_stamped_minutes(read_table(spark, tables_dir, "stamped_minutes"))
     bars = resample.daily(minutes, ts="minute")
-    target = output_path(spark, "stamped_daily_bars", out_dir)
+    target = run_path(spark, "stamped_daily_bars", out_dir)
     write_table(bars.withColumn("year", F.year("bar_date")), target, partition_by=["year"])
     return spark.read.parquet(target).select("symbol", "bar_date", *OHLCV)
 
@@ -180,7 +180,7 @@ def stamped_hourly_bars(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Hourly bars from the second vendor's stamped minutes, written."""
     minutes = clean_stamped_minutes(read_table(spark, tables_dir, "stamped_minutes"))
     bars = resample.hourly(minutes, ts="minute")
-    target = output_path(spark, "stamped_hourly_bars", out_dir)
+    target = run_path(spark, "stamped_hourly_bars", out_dir)
     write_table(bars.withColumn("month", F.date_format("ts", "yyyyMM").cast("int")), target, partition_by=["month"])
     return spark.read.parquet(target).select("symbol", "ts", *OHLCV)
 
@@ -212,9 +212,9 @@ def daily_bar_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Validate and de-duplicate the raw daily bars; invalid rows go to a
     quarantine table with a reason; the clean table is written by year."""
     raw = read_table(spark, tables_dir, "daily_bars")
-    quarantine = output_path(spark, "daily_bars_quarantine", out_dir)
+    quarantine = run_path(spark, "daily_bars_quarantine", out_dir)
     write_table(daily_bars_checked(raw).filter(F.col("reason").isNotNull()), quarantine)
-    target = output_path(spark, "daily_bars_clean", out_dir)
+    target = run_path(spark, "daily_bars_clean", out_dir)
     clean = clean_daily_bars(raw).withColumn("year", F.year("bar_date"))
     write_table(clean, target, partition_by=["year"])
     return spark.read.parquet(target).select(*DAILY_COLUMNS)
@@ -241,6 +241,6 @@ def instrument_master(spark: SparkSession, tables_dir: str, out_dir: str | None
         F.trim(F.regexp_replace("description", r"\s+", " ")).alias("description"),
         (hhmm_minutes("session_close") - hhmm_minutes("session_open") + 1).cast("int").alias("session_minutes"),
     )
-    target = output_path(spark, "instruments_master", out_dir)
+    target = run_path(spark, "instruments_master", out_dir)
     write_table(table, target)
     return spark.read.parquet(target)

@@ -20,7 +20,7 @@ from barkit.operators.labels import spread
 from barkit.plans import inputs
 from barkit.plans.sizing import broadcast_if_small
 from barkit.sources.calls import CALL_COLUMNS, merge_calls, trading_signal
-from barkit.sources.tables import output_path, read_table, write_table
+from barkit.sources.tables import output_path, read_table, run_path, write_table
 
 # The current calls in SQL: valid rows only, latest written_at per key.
 CALLS_SQL = """
@@ -45,8 +45,10 @@ calls AS (
 
 def _source_tag(tables_dir: str) -> str:
     """A stable name for the input folder, so each source keeps its own
-    keyed table."""
-    return hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    keyed table. Only a path without a scheme is relative to where the job
+    is started."""
+    path = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    return hashlib.sha1(path.encode()).hexdigest()[:12]
 
 
 def _latest_version(spark: SparkSession, path: str) -> int | None:
@@ -116,7 +118,7 @@ def signal_export(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     signals = inputs.calls(spark, tables_dir).select(
         "symbol", "call_date", "scenario_id", trading_signal().alias("signal")
     )
-    target = output_path(spark, "signals_csv", out_dir)
+    target = run_path(spark, "signals_csv", out_dir)
     signals.write.mode("overwrite").option("header", True).csv(target)
     return spark.read.schema(SIGNAL_SCHEMA).option("header", True).csv(target)
 

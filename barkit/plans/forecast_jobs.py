@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barkit.functions import div
@@ -24,10 +24,13 @@ def market_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def multi_horizon_forecast(spark: SparkSession, tables_dir: str, split: str = "2019-01-01", steps: int = 5) -> DataFrame:
     """From 30-bar windows of [close, volume], forecast each of the next
     ``steps`` closes with one linear model per step, trained on samples
-    before ``split`` and scoring the later ones."""
-    samples = datasets.sequence_windows(daily_bars(spark, tables_dir), ["close", "volume"], "close", 30, steps)
-    samples = cut_lineage(samples.withColumn("features", array_to_vector(F.flatten("x"))).select("symbol", "bar_date", "features", "y"))
-    train = samples.filter(F.col("bar_date") < F.lit(split).cast("date"))
+    whose last target lies before ``split`` and scoring those from then on."""
+    bars = daily_bars(spark, tables_dir).na.drop(subset=["close", "volume"])
+    last_target = F.lead("bar_date", steps - 1).over(Window.partitionBy("symbol").orderBy("bar_date"))
+    samples = datasets.sequence_windows(bars.withColumn("last_target", last_target), ["close", "volume"], "close", 30, steps)
+    samples = samples.withColumn("features", array_to_vector(F.flatten("x")))
+    samples = cut_lineage(samples.select("symbol", "bar_date", "last_target", "features", "y"))
+    train = samples.filter(F.col("last_target") < F.lit(split).cast("date"))
     test = samples.filter(F.col("bar_date") >= F.lit(split).cast("date"))
 
     def step_task(step: int):

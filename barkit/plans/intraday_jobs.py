@@ -15,7 +15,7 @@ from barkit.operators import replay, transforms
 from barkit.plans.bar_jobs import VALID_MINUTES_SQL, _valid_minutes
 from barkit.plans.call_jobs import CALLS_SQL
 from barkit.plans.inputs import calls
-from barkit.sources.tables import output_path, write_table
+from barkit.sources.tables import run_path, write_table
 
 SESSION_FEATURES_SQL = "WITH " + VALID_MINUTES_SQL + """,
 h AS (
@@ -84,7 +84,7 @@ def intraday_replay(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Replay each signalled day: enter at the first minute from 09:01,
     exit at the first +0.5% / -1% barrier touch or at the 15:14 cutoff;
     the trades are written and returned."""
-    target = output_path(spark, "intraday_trades", out_dir)
+    target = run_path(spark, "intraday_trades", out_dir)
     write_table(replayed_trades(spark, tables_dir).withColumn("year", F.year("call_date")), target, partition_by=["year"])
     return spark.read.parquet(target).select(*TRADE_COLUMNS)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barkit.operators import labels
 from barkit.plans.indicator_jobs import with_clean_bars
 from barkit.plans.inputs import daily_bars
-from barkit.sources.tables import output_path, write_table
+from barkit.sources.tables import run_path, write_table
 
 LABEL_TABLE_COLUMNS = [
     "symbol", "bar_date", "open", "high", "low", "close", "volume",
@@ -68,7 +68,7 @@ def label_frame(spark: SparkSession, tables_dir: str, n: int = 5, long_thr: floa
 def label_table_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add forward extremes, lags, gap returns, spreads and profit labels
     (horizon 5, thresholds 2) to the clean daily bars and write them."""
-    target = output_path(spark, "label_table", out_dir)
+    target = run_path(spark, "label_table", out_dir)
     write_table(label_frame(spark, tables_dir).withColumn("year", F.year("bar_date")), target, partition_by=["year"])
     return spark.read.parquet(target).select(*LABEL_TABLE_COLUMNS)
 

@@ -25,7 +25,7 @@ from barkit.ml.features import FEATURE_COLUMNS, bar_base, feature_table, scenari
 from barkit.operators import datasets, metrics, outcomes
 from barkit.plans.sizing import broadcast_if_small
 from barkit.plans.inputs import daily_bars, scenarios
-from barkit.sources.tables import cut_lineage, output_path, read_table, write_table
+from barkit.sources.tables import cut_lineage, output_path, read_table, run_path, write_table
 
 SEED = 42
 
@@ -36,14 +36,14 @@ def feature_table_build(spark: SparkSession, tables_dir: str, out_dir: str | Non
     feats = feature_table(daily_bars(spark, tables_dir)).select(
         "symbol", "bar_date", *FEATURE_COLUMNS, "prev_open_change_pct", "prev_1day_ret"
     )
-    target = output_path(spark, "feature_table", out_dir)
+    target = run_path(spark, "feature_table", out_dir)
     write_table(feats.withColumn("year", F.year("bar_date")), target, partition_by=["year"])
     return spark.read.parquet(target).drop("year")
 
 
-def _frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _frame(spark: SparkSession, tables_dir: str, fill_back: bool = False) -> DataFrame:
     """The scenario frame over a stored per-bar base."""
-    base, scen = _base(spark, tables_dir)
+    base, scen = _base(spark, tables_dir, fill_back)
     return scenario_frame(base, scen)
 
 
@@ -56,7 +56,7 @@ MODELING_COLUMNS = [
 def modeling_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features, open, gap returns and targets per scenario, contract and
     day, tagged 'train' or 'test' by the scenario's date ranges."""
-    return _frame(spark, tables_dir).select(*MODELING_COLUMNS)
+    return _frame(spark, tables_dir, fill_back=True).select(*MODELING_COLUMNS)
 
 
 def boosted_classifier(spark: SparkSession, tables_dir: str, max_iter: int = 10, max_depth: int = 3) -> DataFrame:
@@ -162,13 +162,18 @@ def fold_aucs(base: DataFrame, scen: DataFrame, label: str, k: int = 5) -> DataF
     # so the scores are ranked once per (period, fold), not per scenario
     ranked = metrics.mid_ranks(scored, [*models.PERIOD, "fold"])
     per_row = ranked.join(labels, [*models.PERIOD, "symbol", "bar_date"])
-    return metrics.rank_sum_auc(per_row, ["scenario_id", "fold"]).select("scenario_id", F.col("fold").cast("int"), "auc")
+    aucs = metrics.rank_sum_auc(per_row, ["scenario_id", "fold"])
+    # a fold whose training or test rows have one class only has a null AUC
+    folds = rows.filter(F.col("role") == "test").select(*keys).distinct().join(scen.select("scenario_id", *models.PERIOD), models.PERIOD)
+    return folds.join(aucs, ["scenario_id", "fold"], "left").select("scenario_id", F.col("fold").cast("int"), "auc")
 
 
-def _base(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _base(spark: SparkSession, tables_dir: str, fill_back: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Features and forward paths per bar, and the scenarios. What models
+    learn from is not back-filled: no feature holds a later bar."""
     scen = scenarios(spark, tables_dir)
     max_h = int(scen.agg(F.max("horizon")).first()[0] or 1)
-    return cut_lineage(bar_base(daily_bars(spark, tables_dir), max_h)), scen
+    return cut_lineage(bar_base(daily_bars(spark, tables_dir), max_h, fill_back)), scen
 
 
 def time_series_cv(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:

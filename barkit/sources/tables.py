@@ -1,15 +1,17 @@
 """Reading raw tables and writing result tables.
 
 Readers take the folder that holds one ``<name>.parquet`` per table and
-always apply the declared schema. Writers overwrite whole partitions, so a
-job that is stopped and run again neither loses nor doubles rows: Spark's
-commit protocol only publishes a partition when its task set commits.
+always apply the declared schema. Each run of a table build writes a folder of
+its own, so a job that is stopped and run again neither loses nor doubles
+rows: a folder counts once Spark's commit protocol has marked it as complete.
 """
 
 from __future__ import annotations
 
 import os
 import tempfile
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +54,15 @@ def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> s
     return os.path.join(out_dir or shared_dir(spark), name)
 
 
+def run_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """A new folder for one run's result, ``<name>/run-<time>-<id>``. A table
+    build returns exactly what it wrote there: nothing of earlier runs shows
+    in it, and results still held from earlier runs stay readable. The newest
+    folder with a ``_SUCCESS`` marker is the current table."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return os.path.join(output_path(spark, name, out_dir), f"run-{stamp}-{uuid.uuid4().hex[:12]}")
+
+
 def write_table(
     df: DataFrame,
     path: str,
