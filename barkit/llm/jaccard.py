@@ -14,9 +14,10 @@ still remains. Candidates are then verified on the shingles themselves.
 
 Documents with equal sets form a class and are compared once. Within a group
 that shares a block, not all pairs are formed: members are first compared
-with one of them, the most central one and then others, and linked ones need
-no further comparison. Only pairs that still lie in different components and
-agree in enough blocks are then compared one by one, so no link between
+with central ones, and linked ones need no further comparison. Pairs that still
+lie in different components are then compared one by one: in small blocks those
+that agree in enough blocks, in large ones those that differ from one central
+set in the same rare shingles, as two similar sets must. So no link between
 components is lost.
 
 NULL or empty texts have an empty set and are linked with nothing. Repeated
@@ -29,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barkit.llm import storage, words
@@ -37,7 +38,7 @@ from barkit.llm.components import components
 
 BAND_RATIO = 1.5
 SLACK = 1.25
-STAR_PASSES = 1
+SMALL_BLOCK = 16  # sets; larger blocks are joined on differences, not pair by pair
 SKETCHES = "doc_id long, n_shingles long, set_id long, set_check long, blocks array<long>"
 
 
@@ -188,6 +189,73 @@ def similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     return counted.where(100 * F.col("n_common") >= threshold * (F.col("n_a") + F.col("n_b") - F.col("n_common"))).select("a", "b")
 
 
+def in_order(met: DataFrame, other: str, n_other: str) -> DataFrame:
+    """The pairs of ``set_id`` and ``other`` as (a, b, n_a, n_b), a < b."""
+    first = F.col("set_id") < F.col(other)
+    return met.select(
+        F.least("set_id", other).alias("a"), F.greatest("set_id", other).alias("b"),
+        F.when(first, F.col("n")).otherwise(F.col(n_other)).alias("n_a"),
+        F.when(first, F.col(n_other)).otherwise(F.col("n")).alias("n_b"),
+    )
+
+
+def pairs_in_small_blocks(placed: DataFrame, threshold: int) -> DataFrame:
+    """Pairs of different components that share a small block and may agree in
+    as many blocks as similar sets do, each large block of both counted in."""
+    n_large = placed.groupBy("set_id").agg(F.count_if("large").alias("n_large"))
+    small = placed.where("NOT large").join(n_large, "set_id").select("block", "set_id", "n", "component", "n_large")
+    other = small.select("block", *(F.col(c).alias(f"{c}_other") for c in ("set_id", "n", "component", "n_large")))
+    met = small.join(other, "block").where("set_id < set_id_other AND component <> component_other")
+    agreeing = met.groupBy("set_id", "set_id_other", "n", "n_other").agg(
+        (F.count("*") + F.first(F.least("n_large", "n_large_other"))).alias("most_agree")
+    )
+    pairs = agreeing.select(F.col("set_id").alias("a"), F.col("set_id_other").alias("b"), F.col("n").alias("n_a"), F.col("n_other").alias("n_b"), "most_agree")
+    return pairs.where(F.col("most_agree") >= fewest_common(threshold)).drop("most_agree")
+
+
+def pairs_by_difference(placed: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Pairs of different components that share a large block, found by what
+    sets them apart from the block's hub.
+
+    Sets a and b that differ from the hub in r_a and r_b shingles differ from each
+    other in r_a + r_b - 2 * o, where o is the number of differences that they
+    share. Similar sets differ in at most d shingles, so o >= (r_a + r_b - d) / 2;
+    this is over 0, as two sets linked with the hub are in one component. With each
+    set's differences in one order, the rarest first, the first shared one then
+    stands among the first r - o + 1 of both, where few sets meet."""
+    spokes = placed.where("set_id <> hub").groupBy("set_id", "hub").agg(F.first("n").alias("n"), F.first("component").alias("component"))
+    middle = sets.select(F.col("set_id").alias("hub"), F.col("shingles").alias("central"))
+    apart = F.concat(F.array_except("shingles", "central"), F.array_except("central", "shingles"))
+    apart = spokes.join(sets, "set_id").join(middle, "hub").withColumn("apart", apart)
+    apart = apart.select("set_id", "hub", "n", "component", F.size("apart").alias("n_apart"), F.explode("apart").alias("shingle"))
+    apart = storage.stored(apart, "differences")
+    common_ones = apart.groupBy("hub", "shingle").agg(F.count("*").alias("n_with")).where("n_with > 1")
+    common_ones = storage.stored(common_ones, "shared-differences")
+
+    def most_different(total: Column) -> Column:
+        return F.floor(total * (100 - threshold) / (100 + threshold))
+
+    rarest = Window.partitionBy("set_id", "hub").orderBy(F.col("n_with").asc_nulls_first(), "shingle")
+    ranked = apart.join(common_ones, ["hub", "shingle"], "left").withColumn("place", F.row_number().over(rarest) - 1)
+    largest_partner = F.floor(F.col("n") * 100 / threshold)
+    ranked = ranked.where(F.col("n_with").isNotNull() & (F.col("place") <= most_different(F.col("n") + largest_partner)))
+    ranked = storage.stored(ranked.drop("n_with"), "rare-differences")
+    other = ranked.select("hub", "shingle", *(F.col(c).alias(f"{c}_other") for c in ("set_id", "n", "component", "n_apart", "place")))
+    most, lead = most_different(F.col("n") + F.col("n_other")), F.col("n_apart") - F.col("n_apart_other")
+    met = ranked.join(other, ["hub", "shingle"]).where(
+        (F.col("set_id") < F.col("set_id_other")) & (F.col("component") != F.col("component_other"))
+        & (2 * F.col("place") <= most + lead) & (2 * F.col("place_other") <= most - lead)
+    )
+    return in_order(met, "set_id_other", "n_other").distinct()
+
+
+def with_components(central: DataFrame, links: DataFrame) -> DataFrame:
+    """(set_id, component) of all sets; one without links is its own."""
+    joined = components(links).withColumnRenamed("node", "set_id")
+    node = central.select("set_id").join(joined, "set_id", "left")
+    return storage.stored(node.withColumn("component", F.coalesce("component", "set_id")), "components")
+
+
 def near_copies(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``: documents
     whose sets are at least ``threshold`` percent similar are linked, and the
@@ -210,41 +278,37 @@ def near_copies(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFra
 
     # how many blocks a set shares tells how central it is among its copies
     central = members.groupBy("set_id").agg(F.count("*").alias("n_shared"))
-    node = storage.stored(central.withColumn("component", F.col("set_id")), "components")
-    compared = links = None
-    for number in range(STAR_PASSES + 1):
-        placed = members.join(node, "set_id")
-        spread = placed.groupBy("block").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        placed = placed.join(spread.select("block"), "block", "left_semi")
-        if number < STAR_PASSES:  # every member against one member of its block
-            order = -F.col("n_shared") if number == 0 else F.xxhash64("set_id", "block", F.lit(number))
-            other = placed.groupBy("block").agg(F.min(F.struct(order, "set_id", "n", "component")).alias("o")).select("block", "o.*")
-        else:  # what still lies in different components, pair by pair
-            other = placed
-        other = other.select("block", F.col("set_id").alias("other"), F.col("n").alias("n_other"), F.col("component").alias("component_other"))
-        met = placed.join(other, "block").where("component <> component_other")
-        if number == STAR_PASSES:
-            met = met.where("set_id < other")
-        pairs = met.select(
-            F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b"),
-            F.when(F.col("set_id") < F.col("other"), F.col("n")).otherwise(F.col("n_other")).alias("n_a"),
-            F.when(F.col("set_id") < F.col("other"), F.col("n_other")).otherwise(F.col("n")).alias("n_b"),
-        ).groupBy("a", "b").agg(F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"), F.count("*").alias("n_agree"))
-        if number == STAR_PASSES:
-            pairs = pairs.where(F.col("n_agree") >= fewest_common(threshold))
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = storage.stored(pairs.drop("n_agree"), "candidate-pairs")
-        compared = pairs.select("a", "b") if compared is None else compared.unionByName(pairs.select("a", "b"))
-        found = storage.stored(similar(pairs, sets, threshold), "links")
-        links = found if links is None else links.unionByName(found)
-        if found.isEmpty():
-            continue
-        joined = components(links).withColumnRenamed("node", "set_id")
-        labelled = central.join(joined, "set_id", "left")
-        node = storage.stored(labelled.withColumn("component", F.coalesce("component", "set_id")), "components")
-
-    group = classes.join(node.drop("n_shared"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    placed = members.join(central, "set_id")
+    centres = placed.groupBy("block").agg(F.min(F.struct(-F.col("n_shared"), "set_id", "n")).alias("centre"))
+    centres = storage.stored(centres, "centres")
+    # the most central set that a block's central one meets in any of its own
+    # blocks: blocks of one group of copies then have the same hub
+    hubs = members.join(centres, "block").groupBy("set_id").agg(F.min("centre").alias("hub"))
+    centres = centres.join(hubs.select(F.col("set_id").alias("of"), "hub"), F.col("centre.set_id") == F.col("of"))
+    centres = storage.stored(
+        centres.select("block", *(F.col(f"{c}.set_id").alias(c) for c in ("centre", "hub")), *(F.col(f"{c}.n").alias(f"n_{c}") for c in ("centre", "hub"))),
+        "hubs",
+    )
+
+    # every set against the central one and the hub of each of its blocks
+    spokes = members.join(centres, "block")
+    pairs = in_order(spokes.where("set_id <> centre"), "centre", "n_centre").unionByName(in_order(spokes.where("set_id <> hub"), "hub", "n_hub"))
+    pairs = storage.stored(pairs.distinct(), "candidate-pairs")
+    links = storage.stored(similar(pairs, sets, threshold), "links")
+    node = with_components(central, links)
+
+    # what still lies in different components
+    placed = members.join(node, "set_id")
+    spread = placed.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n_sets"))
+    spread = spread.where("low <> high").select("block", (F.col("n_sets") > SMALL_BLOCK).alias("large"))
+    placed = storage.stored(placed.join(spread, "block"), "unlinked-members")
+    rest = pairs_in_small_blocks(placed, threshold).unionByName(
+        pairs_by_difference(placed.where("large").join(centres, "block"), sets, threshold)
+    )
+    rest = storage.stored(rest.distinct().join(pairs.select("a", "b"), ["a", "b"], "left_anti"), "candidate-pairs")
+    node = with_components(central, links.unionByName(storage.stored(similar(rest, sets, threshold), "links")))
+
+    group = classes.join(node, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = group.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     owner = group.join(smallest, "component").select("set_id", "set_check", "component_id")
     return made.join(owner, ["set_id", "set_check"], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -36,10 +37,7 @@ def changed(text, places):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("width, threshold", [(4, 85), (5, 80)])
-def test_near_copies_equal_all_pairs(spark, width, threshold):
-    base = [texts.prose(50 + i, 8 + 30 * i) for i in range(7)]
-    made = base + [changed(t, range(k, k + 1 + k // 2)) for t in base for k in range(8)] + [base[3]] * 4 + [None, "", "a b", "A  b", "a b c"]
+def assert_equals_all_pairs(spark, made, width, threshold):
     found = jaccard.near_copies(texts.table(spark, texts.documents(made)), width, threshold).collect()
     sets = []
     for text in made:
@@ -48,6 +46,24 @@ def test_near_copies_equal_all_pairs(spark, width, threshold):
     alike = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a and b and 100 * len(a & b) >= threshold * len(a | b)]
     wanted = smallest_linked(alike, range(len(made)))
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), wanted[i]) for i, s in enumerate(sets)}
+    return len(set(wanted.values()))
+
+
+@pytest.mark.parametrize("width, threshold", [(4, 85), (5, 80)])
+def test_near_copies_equal_all_pairs(spark, width, threshold):
+    base = [texts.prose(50 + i, 8 + 30 * i) for i in range(7)]
+    made = base + [changed(t, range(k, k + 1 + k // 2)) for t in base for k in range(8)] + [base[3]] * 4 + [None, "", "a b", "A  b", "a b c"]
+    assert_equals_all_pairs(spark, made, width, threshold)
+
+
+def test_large_group_of_copies_mostly_under_the_threshold(spark):
+    draw = random.Random(5)
+    original = texts.prose(90, 80)
+    made = []
+    for i in range(300):  # some differ in the same words, most in others
+        text = changed(original, draw.sample(range(80), draw.choice([2, 3, 3, 4])))
+        made += [text, changed(text, [draw.randrange(80)])] if i % 10 == 0 else [text]
+    assert 20 < assert_equals_all_pairs(spark, made, 4, 85) < len(made)
 
 
 def test_one_document_of_each_group_stays(spark):
