@@ -26,11 +26,11 @@ rows are equal sets. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkit.llm import storage, words
@@ -38,6 +38,7 @@ from barkit.llm.components import components
 
 BAND_RATIO = 1.5
 SLACK = 1.25
+SLOTS = 1024  # of the table that tells how rare a shingle is among a hub's sets
 SMALL_BLOCK = 16  # sets; larger blocks are joined on differences, not pair by pair
 SKETCHES = "doc_id long, n_shingles long, set_id long, set_check long, blocks array<long>"
 
@@ -213,6 +214,34 @@ def pairs_in_small_blocks(placed: DataFrame, threshold: int) -> DataFrame:
     return pairs.where(F.col("most_agree") >= fewest_common(threshold)).drop("most_agree")
 
 
+def first_differences(threshold: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The differences of each set that a partner can meet first, with their
+    places in the order that all sets of a hub follow: by how often the slot of a
+    shingle occurs, then by shingle."""
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), 200):
+                batch = whole.slice(at, 200)
+                slots, apart = batch.column("slots"), batch.column("apart")
+                often = np.zeros((len(batch), SLOTS), np.int64)
+                entries = slots.flatten()
+                often[np.repeat(np.arange(len(batch)), slots.value_lengths()), entries.field("slot")] = entries.field("n_with")
+                shingle, n_apart = apart.flatten().to_numpy(), apart.value_lengths().to_numpy()
+                row = np.repeat(np.arange(len(batch)), n_apart)
+                order = np.lexsort((shingle, often[row, shingle % SLOTS], row))
+                place = np.arange(len(order)) - np.repeat(np.cumsum(n_apart) - n_apart, n_apart)
+                n = batch.column("n").to_numpy()
+                # no partner is larger, and none differs in more shingles
+                most = (n + n * 100 // threshold) * (100 - threshold) // (100 + threshold)
+                kept = np.flatnonzero(place <= most[row])
+                rows = batch.select(["set_id", "hub", "n", "component"]).take(pa.array(row[kept]))
+                more = [pa.array(x) for x in (n_apart[row[kept]].astype(np.int64), shingle[order[kept]], place[kept])]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *more], [*rows.schema.names, "n_apart", "shingle", "place"])
+
+    return first
+
+
 def pairs_by_difference(placed: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """Pairs of different components that share a large block, found by what
     sets them apart from the block's hub.
@@ -221,27 +250,24 @@ def pairs_by_difference(placed: DataFrame, sets: DataFrame, threshold: int) -> D
     other in r_a + r_b - 2 * o, where o is the number of differences that they
     share. Similar sets differ in at most d shingles, so o >= (r_a + r_b - d) / 2;
     this is over 0, as two sets linked with the hub are in one component. With each
-    set's differences in one order, the rarest first, the first shared one then
-    stands among the first r - o + 1 of both, where few sets meet."""
+    set's differences in one order, the first shared one then stands among the first
+    r - o + 1 of both. The order puts rare differences first, where few sets meet;
+    how rare they are is counted by hashed slots, a bounded table for each hub."""
     spokes = placed.where("set_id <> hub").groupBy("set_id", "hub").agg(F.first("n").alias("n"), F.first("component").alias("component"))
     middle = sets.select(F.col("set_id").alias("hub"), F.col("shingles").alias("central"))
     apart = F.concat(F.array_except("shingles", "central"), F.array_except("central", "shingles"))
-    apart = spokes.join(sets, "set_id").join(middle, "hub").withColumn("apart", apart)
-    apart = apart.select("set_id", "hub", "n", "component", F.size("apart").alias("n_apart"), F.explode("apart").alias("shingle"))
+    apart = spokes.join(sets, "set_id").join(middle, "hub").select("set_id", "hub", "n", "component", apart.alias("apart"))
     apart = storage.stored(apart, "differences")
-    common_ones = apart.groupBy("hub", "shingle").agg(F.count("*").alias("n_with")).where("n_with > 1")
-    common_ones = storage.stored(common_ones, "shared-differences")
-
-    def most_different(total: Column) -> Column:
-        return F.floor(total * (100 - threshold) / (100 + threshold))
-
-    rarest = Window.partitionBy("set_id", "hub").orderBy(F.col("n_with").asc_nulls_first(), "shingle")
-    ranked = apart.join(common_ones, ["hub", "shingle"], "left").withColumn("place", F.row_number().over(rarest) - 1)
-    largest_partner = F.floor(F.col("n") * 100 / threshold)
-    ranked = ranked.where(F.col("n_with").isNotNull() & (F.col("place") <= most_different(F.col("n") + largest_partner)))
-    ranked = storage.stored(ranked.drop("n_with"), "rare-differences")
+    slot = F.pmod("shingle", F.lit(SLOTS)).cast("int").alias("slot")
+    counts = apart.select("hub", F.explode("apart").alias("shingle")).groupBy("hub", slot).agg(F.count("*").alias("n_with"))
+    counts = counts.groupBy("hub").agg(F.collect_list(F.struct("slot", "n_with")).alias("slots"))
+    ranked = apart.join(counts, "hub").mapInArrow(
+        first_differences(threshold), "set_id long, hub long, n long, component long, n_apart long, shingle long, place long"
+    )
+    ranked = storage.stored(ranked, "rare-differences")
     other = ranked.select("hub", "shingle", *(F.col(c).alias(f"{c}_other") for c in ("set_id", "n", "component", "n_apart", "place")))
-    most, lead = most_different(F.col("n") + F.col("n_other")), F.col("n_apart") - F.col("n_apart_other")
+    most = F.floor((F.col("n") + F.col("n_other")) * (100 - threshold) / (100 + threshold))
+    lead = F.col("n_apart") - F.col("n_apart_other")
     met = ranked.join(other, ["hub", "shingle"]).where(
         (F.col("set_id") < F.col("set_id_other")) & (F.col("component") != F.col("component_other"))
         & (2 * F.col("place") <= most + lead) & (2 * F.col("place_other") <= most - lead)
