@@ -8,8 +8,6 @@ broadcast after a size check; bars and calls shuffle once on the contract.
 
 from __future__ import annotations
 
-import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +18,7 @@ from barkit.operators.labels import spread
 from barkit.plans import inputs
 from barkit.plans.sizing import broadcast_if_small
 from barkit.sources.calls import CALL_COLUMNS, merge_calls, trading_signal
-from barkit.sources.tables import output_path, read_table, run_path, write_table
+from barkit.sources.tables import output_path, read_table, run_path, source_tag, write_table
 
 # The current calls in SQL: valid rows only, latest written_at per key.
 CALLS_SQL = """
@@ -43,14 +41,6 @@ calls AS (
 )"""
 
 
-def _source_tag(tables_dir: str) -> str:
-    """A stable name for the input folder, so each source keeps its own
-    keyed table. Only a path without a scheme is relative to where the job
-    is started."""
-    path = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
-    return hashlib.sha1(path.encode()).hexdigest()[:12]
-
-
 def _latest_version(spark: SparkSession, path: str) -> int | None:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -89,7 +79,7 @@ PREDICTION_UPSERT_SQL = "WITH " + CALLS_SQL + "\nSELECT * FROM calls"
 def prediction_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the stored daily calls into the keyed call table (one table per
     source folder); merging the same input again changes nothing."""
-    table = output_path(spark, f"calls/{_source_tag(tables_dir)}", out_dir)
+    table = output_path(spark, f"calls/{source_tag(tables_dir)}", out_dir)
     raw = read_table(spark, tables_dir, "daily_predictions")
     return upsert_calls(spark, raw, inputs.scenarios(spark, tables_dir), table)
 

@@ -8,6 +8,7 @@ rows: a folder counts once Spark's commit protocol has marked it as complete.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -50,6 +51,14 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def source_tag(tables_dir: str) -> str:
+    """A stable name for the input folder, so each source keeps its own
+    keyed table. Only a path without a scheme is relative to where the job
+    is started."""
+    path = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    return hashlib.sha1(path.encode()).hexdigest()[:12]
+
+
 def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     return os.path.join(out_dir or shared_dir(spark), name)
 

@@ -1,10 +1,9 @@
 """Structured Streaming jobs over the minute feed.
 
-* :func:`hourly_bar_stream` keeps, per symbol, the latest delivery of each
-  minute of the hours still open and emits an hour's bar whenever it
-  changes; a minute leaves the state once the watermark passes two hours
-  after the end of its hour, the point after which every row of that hour
-  is late.
+* :func:`run_hourly_bars` stores the minutes of each micro-batch by month and
+  builds the hours that it touches anew from the stored minutes. It keeps no
+  state, so the order of the files does not matter, and a busy contract is
+  spread over its hours.
 * :func:`sma_signal_stream` keeps, per symbol, the last 20 accepted closes,
   the position and the last accepted timestamp, and emits one row per
   accepted minute.
@@ -17,21 +16,22 @@ version of each key (hourly bars) or every row (signals).
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from barkit.functions import normalise_symbol
+from barkit.functions import normalise_symbol, ts_from_date_hhmm
+from barkit.operators.resample import hourly
 from barkit.operators.series import PRICE_SCALE, price_units
-from barkit.sources.bars import PLACEHOLDER_HHMM, clean_minute_rows
+from barkit.sources.bars import PLACEHOLDER_HHMM, clean_minute_rows, clean_minutes
 from barkit.sources.schemas import MINUTE_BARS
-from barkit.sources.tables import output_path
+from barkit.sources.tables import output_path, source_tag
 
 HOUR_MS = 3_600_000
 LATE_AFTER_MS = 2 * HOUR_MS
@@ -61,81 +61,31 @@ def drop_late(minutes: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFra
     return minutes.withColumn("hour_ms", _hour_start_ms()).filter(received <= hour_end + late_after_ms)
 
 
-MINUTE_FIELDS = ["trade_date", "hhmm", "recv", "open", "high", "low", "close", "volume"]
-HOUR_STATE = (
-    "trade_date array<int>, hhmm array<int>, recv array<long>, open array<double>, high array<double>, "
-    "low array<double>, close array<double>, volume array<double>"
-)
-HOUR_OUT = (
-    "symbol string, ts timestamp_ntz, open double, high double, low double, close double, "
-    "volume double, has_bar boolean"
-)
+def write_hourly_bars(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Store a micro-batch's minutes by month, then build every hour that it
+    touches anew from all minutes stored for it."""
+    spark = batch.sparkSession
+    hour = F.date_trunc("hour", ts_from_date_hhmm("trade_date", "hhmm"))
+    batch = batch.withColumn("symbol", normalise_symbol("symbol")).filter(~F.col("hhmm").isin(*PLACEHOLDER_HHMM))
+    month = (F.col("trade_date") / 100).cast("int").alias("month")
+    minutes = drop_late(batch).select(*MINUTE_BARS.names, month)
+    minutes.write.partitionBy("month").mode("overwrite").parquet(f"{table}/minutes/batch_id={batch_id}")
 
+    folders = [StructField("batch_id", LongType()), StructField("month", IntegerType())]
+    stored = spark.read.schema(StructType([*MINUTE_BARS.fields, *folders])).parquet(f"{table}/minutes")
+    new = stored.filter(F.col("batch_id") == batch_id)
+    months = [row.month for row in new.select("month").distinct().collect()]  # as many as the calendar has
+    touched = new.select("symbol", hour.alias("ts")).distinct()
+    minutes = stored.filter(F.col("month").isin(months)).withColumn("ts", hour).join(touched, ["symbol", "ts"], "left_semi")
+    bars = hourly(clean_minutes(minutes.drop("ts")))
+    versions = touched.join(bars, ["symbol", "ts"], "left").withColumn("has_bar", F.col("open").isNotNull())
+    versions.write.mode("overwrite").parquet(f"{table}/bars/batch_id={batch_id}")
 
-def _hour_ms(trade_date: pd.Series, hhmm: pd.Series) -> np.ndarray:
-    """Start of each row's hour, the wall clock read as UTC, in ms."""
-    days = pd.to_datetime(trade_date.astype(str), format="%Y%m%d").to_numpy().astype("datetime64[D]").astype("int64")
-    return days * 86_400_000 + (hhmm.to_numpy() // 100) * HOUR_MS
 
-
-def _hour_bars(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per symbol and micro-batch, vectorised: merge the new deliveries into
-    the retained minutes (latest delivery per minute wins), emit the bars of
-    every hour the batch touched, and keep only minutes whose hour can still
-    receive rows (hour end + 2 h not yet behind the watermark)."""
-    (symbol,) = key
-    frames = [p for p in pdfs]
-    if not frames:
-        return
-    new = pd.concat(frames, ignore_index=True)
-    new = new.assign(recv=pd.to_datetime(new["received_at"], utc=True).astype("int64") // 1000)[MINUTE_FIELDS]
-    touched = new[["trade_date", "hhmm"]].assign(hour=new["hhmm"] // 100)[["trade_date", "hour"]].drop_duplicates()
-    if state.exists:
-        old = pd.DataFrame({f: list(v) for f, v in zip(MINUTE_FIELDS, state.get)})
-        rows = pd.concat([old, new], ignore_index=True)
-    else:
-        rows = new
-    rows = rows.assign(_ck=rows["close"].astype("float64").fillna(-np.inf))
-    rows = rows.sort_values(["trade_date", "hhmm", "recv", "_ck"], kind="mergesort")
-    latest = rows.drop_duplicates(["trade_date", "hhmm"], keep="last").drop(columns="_ck")
-    keep = _hour_ms(latest["trade_date"], latest["hhmm"]) + HOUR_MS + LATE_AFTER_MS >= state.getCurrentWatermarkMs()
-    retained = latest[keep]
-    state.update(tuple(retained[f].tolist() for f in MINUTE_FIELDS))
-
-    latest = latest.assign(hour=latest["hhmm"] // 100)
-    hits = latest.merge(touched, on=["trade_date", "hour"])
-    prices = hits[["open", "high", "low", "close", "volume"]].astype("float64")
-    ok = prices.notna().all(axis=1) & (prices["high"] >= prices["low"]) & (prices["volume"] >= 0)
-    valid = hits[ok.to_numpy()].sort_values(["trade_date", "hhmm"])
-    bars = valid.groupby(["trade_date", "hour"], sort=True).agg(
-        open=("open", "first"), high=("high", "max"), low=("low", "min"), close=("close", "last"), volume=("volume", "sum")
-    ).reset_index()
-    out = touched.merge(bars, on=["trade_date", "hour"], how="left")
-    ts = pd.to_datetime(out["trade_date"].astype(str), format="%Y%m%d") + pd.to_timedelta(out["hour"], unit="h")
-    yield pd.DataFrame(
-        {
-            "symbol": symbol,
-            "ts": ts.to_numpy(),
-            "open": out["open"].astype("float64"),
-            "high": out["high"].astype("float64"),
-            "low": out["low"].astype("float64"),
-            "close": out["close"].astype("float64"),
-            "volume": out["volume"].astype("float64"),
-            "has_bar": out["open"].notna().to_numpy(),
-        }
-    )
-
-
-def hourly_bar_stream(minutes: DataFrame, watermark: str = "10 minutes") -> DataFrame:
-    """Streaming hourly bars (update mode): late rows dropped first, then
-    the latest delivery per minute, rolled up per (symbol, hour). State is
-    kept per symbol and holds only minutes of hours still open to late
-    deliveries, so it stays bounded however long the stream runs."""
-    df = minutes.withColumn("symbol", normalise_symbol("symbol")).filter(~F.col("hhmm").isin(*PLACEHOLDER_HHMM))
-    df = drop_late(df).withWatermark("received_at", watermark)
-    return df.groupBy("symbol").applyInPandasWithState(
-        _hour_bars, HOUR_OUT, HOUR_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+def run_hourly_bars(minutes: DataFrame, table: str, checkpoint: str) -> None:
+    """Run the stream of raw minutes over all input available now. Files may
+    arrive in any order: an hour is always built from all of its minutes."""
+    run_batches(minutes, lambda batch, batch_id: write_hourly_bars(batch, batch_id, table), checkpoint, "append")
 
 
 SMA_STATE = "closes array<double>, position int, last_ts long"
@@ -234,29 +184,25 @@ def sma_signals_batch(minutes: DataFrame, n: int = 20) -> DataFrame:
     return acc.withColumn("change", change.cast("int")).select("symbol", "ts", "close", "sma", "position", "change")
 
 
-def _batch_sink(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
-
-    return write
+def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str) -> None:
+    """Hand each micro-batch of the input available now to ``write``."""
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write)
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def run_to_table(stream: DataFrame, sink: str, checkpoint: str, output_mode: str) -> None:
     """Run a stream over all input available now, writing each micro-batch
     to its own partition of ``sink`` (idempotent on replay)."""
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(_batch_sink(sink))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    run_batches(stream, write, checkpoint, output_mode)
 
 
-def latest_hourly_bars(spark: SparkSession, sink: str) -> DataFrame:
-    """Final hourly bars: the latest emitted version of every (symbol, ts)."""
-    versions = spark.read.parquet(sink)
+def latest_hourly_bars(spark: SparkSession, table: str) -> DataFrame:
+    """Final hourly bars: the latest version of every (symbol, ts)."""
+    versions = spark.read.parquet(f"{table}/bars")
     latest = versions.groupBy("symbol", "ts").agg(F.max_by(F.struct(*[c for c in versions.columns if c not in ("symbol", "ts")]), "batch_id").alias("b"))
     return latest.filter(F.col("b.has_bar")).select(
         "symbol", "ts", *[F.col(f"b.{c}").alias(c) for c in ("open", "high", "low", "close", "volume")]
@@ -264,8 +210,7 @@ def latest_hourly_bars(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def _stream_dirs(spark: SparkSession, name: str, source_dir: str, out_dir: str | None) -> tuple[str, str]:
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    base = output_path(spark, f"streams/{name}/{tag}", out_dir)
+    base = output_path(spark, f"streams/{name}/{source_tag(source_dir)}", out_dir)
     return os.path.join(base, "table"), os.path.join(base, "checkpoint")
 
 
@@ -273,7 +218,7 @@ def stream_hourly_bars(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Hourly bars built continuously from the minute feed; returns the
     final bars once all available input is processed."""
     sink, checkpoint = _stream_dirs(spark, "hourly_bars", tables_dir, out_dir)
-    run_to_table(hourly_bar_stream(read_minute_stream(spark, tables_dir, pattern)), sink, checkpoint, "update")
+    run_hourly_bars(read_minute_stream(spark, tables_dir, pattern), sink, checkpoint)
     return latest_hourly_bars(spark, sink)
 
 
@@ -344,9 +289,9 @@ FROM p
 
 __all__ = [
     "drop_late",
-    "hourly_bar_stream",
     "latest_hourly_bars",
     "read_minute_stream",
+    "run_hourly_bars",
     "run_to_table",
     "sma_signal_stream",
     "sma_signals_batch",

@@ -4,6 +4,7 @@ restart from the checkpoint."""
 import os
 import tempfile
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,9 +13,11 @@ from barkit.sources.tables import read_table
 from tests.oracle import assert_frames_match, duckdb_frame, spark_frame
 
 
-def _split_feed(source: str, parts: int) -> tuple[str, list[str]]:
-    """Copy the minute feed into ``parts`` files in arrival order."""
+def _split_feed(source: str, parts: int, shuffled: bool = False) -> tuple[str, list[str]]:
+    """Copy the minute feed into ``parts`` files, in arrival or random order."""
     table = pq.read_table(os.path.join(source, "minute_bars.parquet")).sort_by("received_at")
+    if shuffled:
+        table = table.take(np.random.default_rng(3).permutation(table.num_rows))
     folder = tempfile.mkdtemp(prefix="feed-")
     size = -(-table.num_rows // parts)
     names = []
@@ -43,27 +46,33 @@ def test_sma_stream_matches_sql_and_batch(spark, request, scratch_dir, which):
     assert_frames_match(got, batch, ["symbol", "ts"])
 
 
-def test_restart_without_loss_or_doubling(spark, sf001):
-    # the sf0.01 feed split into four files, read one file per micro-batch
-    feed, names = _split_feed(sf001, 4)
-    out = tempfile.mkdtemp(prefix="stream-out-")
-    hidden = os.path.join(feed, "later")
-    os.makedirs(hidden)
-    os.replace(os.path.join(feed, names[-1]), os.path.join(hidden, names[-1]))
-    sink, ck = os.path.join(out, "bars"), os.path.join(out, "ck")
-    stream = ms.hourly_bar_stream(ms.read_minute_stream(spark, feed, "minutes_*.parquet", max_files=1))
-    ms.run_to_table(stream, sink, ck, "update")
-    os.replace(os.path.join(hidden, names[-1]), os.path.join(feed, names[-1]))
-    stream = ms.hourly_bar_stream(ms.read_minute_stream(spark, feed, "minutes_*.parquet", max_files=1))
-    ms.run_to_table(stream, sink, ck, "update")
-    got = spark_frame(ms.latest_hourly_bars(spark, sink))
-    want = duckdb_frame(sf001, ms.STREAM_HOURLY_BARS_SQL)
-    assert_frames_match(got, want, ["symbol", "ts"])
+def _hide_last(feed: str, names: list[str]) -> tuple[str, str]:
+    """Move the last file out of the stream's sight; returns (hidden, seen)."""
+    hidden = os.path.join(tempfile.mkdtemp(prefix="later-"), names[-1])
+    os.replace(os.path.join(feed, names[-1]), hidden)
+    return hidden, os.path.join(feed, names[-1])
+
+
+def test_hourly_bars_do_not_depend_on_file_order(spark, sf001, scratch_dir):
+    # rows of every hour lie in all files; the last file comes after a restart
+    feed, names = _split_feed(sf001, 4, shuffled=True)
+    hidden, seen = _hide_last(feed, names)
+    table, checkpoint = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "checkpoint")
+    ms.run_hourly_bars(ms.read_minute_stream(spark, feed, "minutes_*.parquet", max_files=1), table, checkpoint)
+    os.replace(hidden, seen)
+    ms.run_hourly_bars(ms.read_minute_stream(spark, feed, "minutes_*.parquet", max_files=1), table, checkpoint)
+    got = spark_frame(ms.latest_hourly_bars(spark, table))
+    assert_frames_match(got, duckdb_frame(sf001, ms.STREAM_HOURLY_BARS_SQL), ["symbol", "ts"])
 
-    sig_sink, sig_ck = os.path.join(out, "sig"), os.path.join(out, "sig_ck")
-    for _ in range(2):
+
+def test_signals_restart_without_loss_or_doubling(spark, sf001, scratch_dir):
+    feed, names = _split_feed(sf001, 4)
+    hidden, seen = _hide_last(feed, names)
+    sink, checkpoint = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "checkpoint")
+    for late_file in (False, True):
+        if late_file:
+            os.replace(hidden, seen)
         stream = ms.sma_signal_stream(ms.read_minute_stream(spark, feed, "minutes_*.parquet", max_files=1))
-        ms.run_to_table(stream, sig_sink, sig_ck, "append")
-    got = spark_frame(spark.read.parquet(sig_sink).drop("batch_id"))
-    want = duckdb_frame(sf001, ms.STREAM_SMA_SIGNALS_SQL)
-    assert_frames_match(got, want, ["symbol", "ts"])
+        ms.run_to_table(stream, sink, checkpoint, "append")
+    got = spark_frame(spark.read.parquet(sink).drop("batch_id"))
+    assert_frames_match(got, duckdb_frame(sf001, ms.STREAM_SMA_SIGNALS_SQL), ["symbol", "ts"])
