@@ -2,9 +2,9 @@
 
 Equal vectors form one class. Each class starts with a few neighbours that lie
 beside it when vectors are sorted by random hyperplane signatures. In every
-round the neighbours of a vector are compared with one another, and each
-vector keeps its best ones. Edges of at least the threshold link vectors into
-components. A fixed sample of vectors is compared with all rows, and rounds go
+round the neighbours of a vector are compared with one another. Every edge of
+at least the threshold is kept and links vectors into components; of the
+others each vector keeps its best ones. A fixed sample of vectors is compared with all rows, and rounds go
 on until the graph holds ``RECALL`` of those links (or ``ROUNDS`` are done).
 
 Where a neighbour list is saturated (all of it over the threshold), it is
@@ -109,15 +109,18 @@ def compared(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return both.mapInArrow(cosine, "a long, b long, near double")
 
 
-def best(edges: DataFrame) -> DataFrame:
-    """The edges that are among the best of either end."""
-    ends = edges.select("a", "b", "near", F.explode(F.array("a", "b")).alias("owner"))
+def best(edges: DataFrame, threshold: float) -> DataFrame:
+    """All links, and of the other edges those among the best of either end."""
+    links, others = edges.where(F.col("near") >= threshold), edges.where(F.col("near") < threshold)
+    ends = others.select("a", "b", "near", F.explode(F.array("a", "b")).alias("owner"))
     rank = F.row_number().over(Window.partitionBy("owner").orderBy(F.desc("near"), "a", "b"))
-    return ends.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).select("a", "b", "near").distinct()
+    return links.unionByName(ends.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).select("a", "b", "near").distinct())
 
 
-def refined(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One round: compare each vector's neighbours with one another."""
+def refined(edges: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """One round: compare each vector's neighbours with one another. A vector
+    brings its best links and its best other neighbours, so that a crowd of
+    links does not keep it from meeting vectors of other groups."""
 
     def among(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,12 +136,12 @@ def refined(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             )
 
     ends = edges.select(F.explode(F.array(F.struct("a", "b", "near"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "near"))).alias("e")).select("e.*")
-    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("near"), "b"))
-    # lists are bounded; what they leave out of a crowded group is compared within its component
-    lists = ends.withColumn("rank", rank).where(F.col("rank") <= 2 * NEIGHBOURS)
+    rank = F.row_number().over(Window.partitionBy("a", F.col("near") >= threshold).orderBy(F.desc("near"), "b"))
+    # only these lists are bounded: links they leave out stay edges and join components
+    lists = ends.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS)
     held = lists.join(nodes.select(F.col("node").alias("b"), "v"), "b").groupBy("a", F.size("v")).agg(F.collect_list("b").alias("ids"), F.collect_list("v").alias("vs"))
     pairs = held.select("ids", "vs").mapInArrow(among, "a long, b long, near double")
-    return best(edges.unionByName(pairs).groupBy("a", "b").agg(F.max("near").alias("near")))
+    return best(storage.stored(edges.unionByName(pairs).groupBy("a", "b").agg(F.max("near").alias("near")), "compared-pairs"), threshold)
 
 
 def true_links(nodes: DataFrame, threshold: float) -> DataFrame:
@@ -200,9 +203,9 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors``."""
     nodes = storage.stored(classes_of(vectors), "vector-classes")
     truth = storage.stored(true_links(nodes, threshold), "audited-links")
-    edges = storage.stored(best(compared(first_neighbours(nodes), nodes)), "neighbours")
+    edges = storage.stored(compared(first_neighbours(nodes), nodes), "neighbours")
     for _ in range(ROUNDS):
-        edges = storage.stored(refined(edges, nodes), "neighbours")
+        edges = storage.stored(refined(edges, nodes, threshold), "neighbours")
         groups = storage.stored(components(edges.where(F.col("near") >= threshold)), "vector-components")
         a, b = (groups.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")) for side in "ab")
         audit = truth.join(a, "a", "left").join(b, "b", "left").agg(F.avg((F.coalesce("of_a", "a") == F.coalesce("of_b", "b")).cast("int"))).first()[0]

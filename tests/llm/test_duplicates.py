@@ -90,3 +90,26 @@ def test_vector_links_equal_brute_force(spark):
     right = sum((r.n_links, r.component_id, r.kept) == (n_links[i], wanted[i], wanted[i] == i) for i, r in found.items())
     assert right >= 0.97 * len(found) == 0.97 * (len(rows) + len(odd))
     assert all(found[i].n_links == 0 and found[i].kept for i in range(len(rows), len(found)))
+
+
+def cone(draw, centre, size, spread):
+    rows = centre + draw.normal(size=(size, len(centre))) * spread / np.sqrt(len(centre))
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def assert_vectors_equal_all_pairs(spark, rows, threshold=0.95):
+    near = rows @ rows.T >= threshold
+    np.fill_diagonal(near, False)
+    wanted = smallest_linked(np.argwhere(near).tolist(), range(len(rows)))
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vectors(table).collect()}
+    assert found == {i: (near[i].sum(), wanted[i]) for i in range(len(rows))}
+
+
+def test_tight_groups_with_links_between_them_are_one_component(spark):
+    draw = np.random.default_rng(5)
+    groups = []
+    for _ in range(12):
+        one, other = np.linalg.qr(draw.normal(size=(32, 2)))[0].T
+        groups += [cone(draw, one, 30, 0.03), cone(draw, 0.965 * one + np.sqrt(1 - 0.965**2) * other, 30, 0.03)]
+    assert_vectors_equal_all_pairs(spark, np.concatenate(groups))
