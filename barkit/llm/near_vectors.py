@@ -4,8 +4,10 @@ Equal vectors form one class. Each class starts with a few neighbours that lie
 beside it when vectors are sorted by random hyperplane signatures. In every
 round the neighbours of a vector are compared with one another. Every edge of
 at least the threshold is kept and links vectors into components; of the
-others each vector keeps its best ones. A fixed sample of vectors is compared with all rows, and rounds go
-on until the graph holds ``RECALL`` of those links (or ``ROUNDS`` are done).
+others each vector keeps its best ones. A fixed sample of vectors is compared
+with all rows, and rounds go on, each with new signatures and longer lists,
+until the components hold ``RECALL`` of those links. As the reach along the
+signatures doubles, it covers all pairs in the end.
 
 Where a neighbour list is saturated (all of it over the threshold), it is
 enlarged to the vector's whole component. Members within half the threshold
@@ -20,6 +22,7 @@ vectors of equal length are compared.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,9 +38,10 @@ NEIGHBOURS = 6
 TABLES = 12
 BITS = 24
 BUCKET_ROWS = 256
-ROUNDS = 4
+FIRST_REACH = 2
 AUDITED = 1024
 RECALL = 0.97
+ROUNDING = 1e-9
 BLOCK = 256
 
 
@@ -62,8 +66,9 @@ def classes_of(vectors: DataFrame) -> DataFrame:
     return rows.groupBy(F.xxhash64("v").alias("node")).agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_rows"), F.first("v").alias("v"))
 
 
-def first_neighbours(nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b) that lie side by side under random signatures. Vectors are
+def first_neighbours(nodes: DataFrame, number: int, reach: int) -> DataFrame:
+    """Pairs (a, b) that lie at most ``reach`` places apart under random
+    signatures, which differ for every ``number``. Vectors are
     dealt into buckets by leading bits; a bucket with many equal signatures is
     dealt further, differently in each table."""
 
@@ -71,7 +76,7 @@ def first_neighbours(nodes: DataFrame) -> DataFrame:
         for whole in batches:
             for batch in by_length(whole, "v"):
                 rows = unit_rows(batch.column("v"))
-                planes = np.random.default_rng(rows.shape[1]).normal(size=(rows.shape[1], TABLES * BITS))
+                planes = np.random.default_rng((rows.shape[1], number)).normal(size=(rows.shape[1], TABLES * BITS))
                 bits = (rows @ planes > 0).reshape(len(rows), TABLES, BITS)
                 codes = bits @ (1 << np.arange(BITS, dtype=np.int64))
                 yield pa.RecordBatch.from_arrays(
@@ -88,11 +93,11 @@ def first_neighbours(nodes: DataFrame) -> DataFrame:
     bucket = F.shiftright("code", BITS - min(lead, BITS))
     sizes = signed.groupBy("number", bucket.alias("bucket")).agg(F.ceil(F.count("*") / (4 * BUCKET_ROWS)).alias("parts"))
     dealt = signed.withColumn("bucket", bucket).join(sizes, ["number", "bucket"])
-    part = F.pmod(F.xxhash64("node", "number"), F.col("parts"))
+    part = F.pmod(F.xxhash64("node", "number", F.lit(number)), F.col("parts"))
     w = Window.partitionBy("number", "bucket", part).orderBy("code", "node")
-    beside = dealt.select("node", F.array(*(F.lead("node", i).over(w) for i in (1, 2))).alias("beside"))
+    beside = dealt.select("node", F.collect_list("node").over(w.rowsBetween(1, reach)).alias("beside"))
     beside = beside.select("node", F.explode("beside").alias("b"))
-    return beside.where("b IS NOT NULL").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+    return beside.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
 
 
 def compared(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -109,17 +114,17 @@ def compared(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return both.mapInArrow(cosine, "a long, b long, near double")
 
 
-def best(edges: DataFrame, threshold: float) -> DataFrame:
+def best(edges: DataFrame, threshold: float, length: int) -> DataFrame:
     """All links, and of the other edges those among the best of either end."""
     links, others = edges.where(F.col("near") >= threshold), edges.where(F.col("near") < threshold)
     ends = others.select("a", "b", "near", F.explode(F.array("a", "b")).alias("owner"))
     rank = F.row_number().over(Window.partitionBy("owner").orderBy(F.desc("near"), "a", "b"))
-    return links.unionByName(ends.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).select("a", "b", "near").distinct())
+    return links.unionByName(ends.withColumn("rank", rank).where(F.col("rank") <= length).select("a", "b", "near").distinct())
 
 
-def refined(edges: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+def refined(edges: DataFrame, nodes: DataFrame, threshold: float, length: int) -> DataFrame:
     """One round: compare each vector's neighbours with one another. A vector
-    brings its best links and its best other neighbours, so that a crowd of
+    brings its ``length`` best links and as many other neighbours, so that a crowd of
     links does not keep it from meeting vectors of other groups."""
 
     def among(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,10 +143,10 @@ def refined(edges: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     ends = edges.select(F.explode(F.array(F.struct("a", "b", "near"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "near"))).alias("e")).select("e.*")
     rank = F.row_number().over(Window.partitionBy("a", F.col("near") >= threshold).orderBy(F.desc("near"), "b"))
     # only these lists are bounded: links they leave out stay edges and join components
-    lists = ends.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS)
+    lists = ends.withColumn("rank", rank).where(F.col("rank") <= length)
     held = lists.join(nodes.select(F.col("node").alias("b"), "v"), "b").groupBy("a", F.size("v")).agg(F.collect_list("b").alias("ids"), F.collect_list("v").alias("vs"))
     pairs = held.select("ids", "vs").mapInArrow(among, "a long, b long, near double")
-    return best(storage.stored(edges.unionByName(pairs).groupBy("a", "b").agg(F.max("near").alias("near")), "compared-pairs"), threshold)
+    return best(storage.stored(edges.unionByName(pairs).groupBy("a", "b").agg(F.max("near").alias("near")), "compared-pairs"), threshold, length)
 
 
 def true_links(nodes: DataFrame, threshold: float) -> DataFrame:
@@ -158,13 +163,23 @@ def true_links(nodes: DataFrame, threshold: float) -> DataFrame:
             for batch in by_length(whole, "v"):
                 rows = unit_rows(batch.column("v"))
                 ids, queries = groups.get(rows.shape[1], (np.zeros(0, np.int64), np.zeros((0, rows.shape[1]))))
-                i, j = np.nonzero(rows @ queries.T >= threshold)
+                i, j = np.nonzero(rows @ queries.T >= threshold + ROUNDING)
                 a, b = batch.column("node").to_numpy()[i], ids[j]
                 yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
 
     return nodes.select("node", "v").mapInArrow(search, "a long, b long")
 
 
+def audited_recall(truth: DataFrame, groups: DataFrame) -> float | None:
+    """The share of true links that lie inside components, as the mean over
+    sampled vectors or over their groups, whichever is lower: neither a large
+    group nor many small ones can hide what the others miss. None without links."""
+    a, b = (groups.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")) for side in "ab")
+    together = (F.coalesce("of_a", "a") == F.coalesce("of_b", "b")).cast("int")
+    each = truth.join(a, "a", "left").join(b, "b", "left").groupBy("b").agg(F.avg(together).alias("found"), (1 / (F.count("*") + 1)).alias("share"))
+    return each.agg(F.least(F.avg("found"), F.sum(F.col("found") * F.col("share")) / F.sum("share"))).first()[0]
+
+
 def component_links(members: DataFrame, threshold: float) -> DataFrame:
     """(node, n_others): rows of other classes linked with each member.
     ``members`` has component, node, n_rows and v."""
@@ -203,13 +218,15 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors``."""
     nodes = storage.stored(classes_of(vectors), "vector-classes")
     truth = storage.stored(true_links(nodes, threshold), "audited-links")
-    edges = storage.stored(compared(first_neighbours(nodes), nodes), "neighbours")
-    for _ in range(ROUNDS):
-        edges = storage.stored(refined(edges, nodes, threshold), "neighbours")
+    edges = None
+    for number in itertools.count():
+        fresh = compared(first_neighbours(nodes, number, FIRST_REACH << number), nodes)
+        known = fresh if edges is None else edges.unionByName(fresh)
+        edges = storage.stored(known.groupBy("a", "b").agg(F.max("near").alias("near")), "neighbours")
+        edges = storage.stored(refined(edges, nodes, threshold, NEIGHBOURS * (number + 1)), "neighbours")
         groups = storage.stored(components(edges.where(F.col("near") >= threshold)), "vector-components")
-        a, b = (groups.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")) for side in "ab")
-        audit = truth.join(a, "a", "left").join(b, "b", "left").agg(F.avg((F.coalesce("of_a", "a") == F.coalesce("of_b", "b")).cast("int"))).first()[0]
-        if audit is None or audit >= RECALL:
+        recall = audited_recall(truth, groups)
+        if recall is None or recall >= RECALL:
             break
     members = groups.join(nodes, "node")
     counts = component_links(members.select("component", "node", "n_rows", "v"), threshold)

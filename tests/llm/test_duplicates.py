@@ -113,3 +113,24 @@ def test_tight_groups_with_links_between_them_are_one_component(spark):
         one, other = np.linalg.qr(draw.normal(size=(32, 2)))[0].T
         groups += [cone(draw, one, 30, 0.03), cone(draw, 0.965 * one + np.sqrt(1 - 0.965**2) * other, 30, 0.03)]
     assert_vectors_equal_all_pairs(spark, np.concatenate(groups))
+
+
+def test_a_large_group_does_not_hide_missed_small_ones(spark):
+    large = [(a, b) for a in range(60) for b in range(60) if a != b]
+    pairs = [(100 + i, 100 + (i ^ 1)) for i in range(12)]
+    truth = spark.createDataFrame(large + pairs, "a long, b long")
+    groups = spark.createDataFrame([(n, 0) for n in range(60)] + [(n, 100) for n in (100, 101)], "node long, component long")
+    assert near_vectors.audited_recall(truth, groups) < 0.5
+    assert near_vectors.audited_recall(truth.where("a < 102"), groups) == 1
+
+
+def test_search_goes_on_until_the_audit_is_met(spark, monkeypatch):
+    draw, search, calls = np.random.default_rng(6), near_vectors.first_neighbours, []
+
+    def nothing_at_first(*args):
+        calls.append(args)
+        return search(*args).where(f"{len(calls)} > 1")
+
+    monkeypatch.setattr(near_vectors, "first_neighbours", nothing_at_first)
+    centres = np.linalg.qr(draw.normal(size=(32, 32)))[0]
+    assert_vectors_equal_all_pairs(spark, np.concatenate([cone(draw, c, 5, 0.05) for c in centres]))
