@@ -36,8 +36,8 @@ from barkit.llm.components import components
 THRESHOLD = 0.95
 NEIGHBOURS = 6
 TABLES = 12
-BITS = 24
-BUCKET_ROWS = 256
+BITS = 62
+RUN_ROWS = 1024
 FIRST_REACH = 2
 AUDITED = 1024
 RECALL = 0.97
@@ -66,38 +66,44 @@ def classes_of(vectors: DataFrame) -> DataFrame:
     return rows.groupBy(F.xxhash64("v").alias("node")).agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_rows"), F.first("v").alias("v"))
 
 
-def first_neighbours(nodes: DataFrame, number: int, reach: int) -> DataFrame:
-    """Pairs (a, b) that lie at most ``reach`` places apart under random
-    signatures, which differ for every ``number``. Vectors are
-    dealt into buckets by leading bits; a bucket with many equal signatures is
-    dealt further, differently in each table."""
+def signature_order(nodes: DataFrame, number: int) -> DataFrame:
+    """(node, place): the vectors sorted by each of ``TABLES`` random
+    signatures, one order after the other. Only equal signatures are in random
+    order. Every ``number`` has signatures of its own."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in by_length(whole, "v"):
                 rows = unit_rows(batch.column("v"))
-                planes = np.random.default_rng((rows.shape[1], number)).normal(size=(rows.shape[1], TABLES * BITS))
-                bits = (rows @ planes > 0).reshape(len(rows), TABLES, BITS)
-                codes = bits @ (1 << np.arange(BITS, dtype=np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat(batch.column("node").to_numpy(), TABLES)),
-                        pa.array(np.tile(np.arange(TABLES, dtype=np.int32), len(rows))),
-                        pa.array(codes.reshape(-1)),
-                    ],
-                    ["node", "number", "code"],
-                )
+                planes = np.random.default_rng((rows.shape[1], number)).normal(size=(TABLES, rows.shape[1], BITS))
+                for table in range(TABLES):
+                    codes = (rows @ planes[table] > 0) @ (1 << np.arange(BITS, dtype=np.int64))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("node"), pa.array(np.full(len(rows), number * TABLES + table, np.int32)), pa.array(codes)], ["node", "number", "code"]
+                    )
 
     signed = storage.stored(nodes.select("node", "v").mapInArrow(sign, "node long, number int, code long"), "signatures")
-    lead = max(0, int(np.ceil(np.log2(max(nodes.count(), 1) / BUCKET_ROWS))))
-    bucket = F.shiftright("code", BITS - min(lead, BITS))
-    sizes = signed.groupBy("number", bucket.alias("bucket")).agg(F.ceil(F.count("*") / (4 * BUCKET_ROWS)).alias("parts"))
-    dealt = signed.withColumn("bucket", bucket).join(sizes, ["number", "bucket"])
-    part = F.pmod(F.xxhash64("node", "number", F.lit(number)), F.col("parts"))
-    w = Window.partitionBy("number", "bucket", part).orderBy("code", "node")
-    beside = dealt.select("node", F.collect_list("node").over(w.rowsBetween(1, reach)).alias("beside"))
-    beside = beside.select("node", F.explode("beside").alias("b"))
-    return beside.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+    ordered = signed.orderBy("number", "code", F.xxhash64("node", "number"))
+    # the id holds the sorted partition in its upper bits and the row's place there in the lower 33
+    ordered = storage.stored(ordered.select("node", F.monotonically_increasing_id().alias("id")), "signature-order")
+    part, place = F.shiftright("id", 33), F.col("id").bitwiseAND((1 << 33) - 1)
+    sizes = ordered.groupBy(part.alias("part")).count()
+    before = F.coalesce(F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = F.broadcast(sizes.select("part", before.alias("before")))
+    return ordered.withColumn("part", part).join(starts, "part").select("node", (F.col("before") + place).alias("place"))
+
+
+def first_neighbours(nodes: DataFrame, number: int, reach: int) -> DataFrame:
+    """Pairs (a, b) that lie at most ``reach`` places apart under a random
+    signature. The order is cut into runs of equal length, however the vectors
+    are spread; each run also sees the first ``reach`` rows of the next."""
+    length = max(RUN_ROWS, reach)
+    run = F.floor(F.col("place") / length)
+    runs = F.when(F.col("place") % length < reach, F.array(run, run - 1)).otherwise(F.array(run))
+    seen = signature_order(nodes, number).select("node", "place", run.alias("own"), F.explode(runs).alias("run"))
+    w = Window.partitionBy("run").orderBy("place").rowsBetween(1, reach)
+    beside = seen.withColumn("beside", F.collect_list("node").over(w)).where("run = own").select("node", F.explode("beside").alias("b"))
+    return beside.where("node <> b").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
 
 
 def compared(pairs: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -134,3 +134,12 @@ def test_search_goes_on_until_the_audit_is_met(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "first_neighbours", nothing_at_first)
     centres = np.linalg.qr(draw.normal(size=(32, 32)))[0]
     assert_vectors_equal_all_pairs(spark, np.concatenate([cone(draw, c, 5, 0.05) for c in centres]))
+
+
+def test_near_pairs_in_a_crowded_cone_start_side_by_side(spark):
+    draw = np.random.default_rng(7)
+    crowd = cone(draw, np.eye(32)[0], 3000, 0.5)
+    rows = np.concatenate([crowd, *(cone(draw, v, 1, 0.1) for v in crowd[:300])])
+    nodes = spark.createDataFrame([(i, v) for i, v in enumerate(rows.tolist())], "node long, v array<double>")
+    found = {(r.a, r.b) for r in near_vectors.first_neighbours(nodes, 0, 2).collect()}
+    assert sum((i, 3000 + i) in found for i in range(300)) >= 0.97 * 300
