@@ -10,8 +10,8 @@ t discloses an entity e to the degree
 
 which is 1 when t is seen with e only and 0 when they are independent. Terms
 over ``DISCLOSURE`` that stand next to the entity in at least ``SUPPORT``
-different contexts (copies of a text count once) are marked wherever a
-document with that entity holds them. Sanitised text has the kind of each
+different contexts (copies of a text count once) are marked in every document
+that holds them, also where the entity itself is not named. Sanitised text has the kind of each
 span in its place, and disclosing terms generalised to ``<term>``.
 
 Positions count code points, ends exclusive. A NULL text is empty and has no
@@ -132,11 +132,24 @@ def term_spans(text: Column, terms: Column) -> Column:
     return matches(text, "term", r"(?:\G|(?<!\p{L}))\p{L}++", lambda m: F.array_contains(terms, F.lower(m)))
 
 
-def with_same_text(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
-    """Join facts about documents by id (NULL matches NULL) and text."""
-    facts = facts.withColumnsRenamed({"doc_id": "_doc_id", "text_id": "_text_id"})
-    same = [F.col("doc_id").eqNullSafe(F.col("_doc_id")), F.col("text_id") == F.col("_text_id")]
-    return rows.join(facts, same, how).drop("_doc_id", "_text_id")
+def without_direct(text: Column, direct: Column) -> Column:
+    """The text with spaces in place of its direct spans; positions stay."""
+
+    def step(so_far: Column, s: Column) -> Column:
+        start, stop = F.greatest(so_far["at"], s["start"]), F.greatest(so_far["at"], s["stop"])
+        out = F.concat(so_far["out"], F.substring(text, so_far["at"] + 1, start - so_far["at"]), F.repeat(F.lit(" "), stop - start))
+        return F.struct(stop.alias("at"), out.alias("out"))
+
+    ordered = F.array_sort(F.transform(direct, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"))))
+    blank = F.aggregate(
+        ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, lambda end: F.concat(end["out"], F.substring(text, end["at"] + 1, F.length(text)))
+    )
+    return F.when(F.size(direct) > 0, blank).otherwise(text)
+
+
+def terms_of(text: Column) -> Column:
+    """The distinct words of at least three letters, in lower case."""
+    return F.array_distinct(F.transform(F.filter(F.split(text, r"[^\p{L}]+"), lambda w: F.length(w) >= 3), F.lower))
 
 
 def marked(docs: DataFrame) -> DataFrame:
@@ -145,9 +158,9 @@ def marked(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     searched = docs.select("doc_id", text.alias("text")).withColumn("direct", direct_spans(F.col("text")))
     found = storage.stored(
-        searched.select("doc_id", F.xxhash64("text").alias("text_id"), "direct", F.when(F.size("direct") > 0, F.col("text")).alias("text")), "personal-data"
+        searched.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_id"), "direct", "text"), "personal-data"
     )
-    holders = found.where("text IS NOT NULL")
+    holders = found.where("size(direct) > 0")
     each = holders.select("doc_id", "text_id", "text", F.explode("direct").alias("span"))
     mentions = each.select(
         "doc_id", "text_id", F.lower(F.substring(F.col("text"), F.col("span.start") + 1, F.col("span.stop") - F.col("span.start"))).alias("entity"),
@@ -155,10 +168,12 @@ def marked(docs: DataFrame) -> DataFrame:
     )
     mentions = storage.stored(mentions, "mentions")
     terms = storage.stored(disclosing_terms(docs.select(text.alias("text")), mentions), "disclosing-terms")
-    by_text = mentions.select("doc_id", "text_id", "entity").distinct().join(terms, "entity").groupBy("doc_id", "text_id").agg(F.collect_set("term").alias("terms"))
-    given_away = with_same_text(holders, by_text, "inner").select("doc_id", "text_id", term_spans(F.col("text"), F.col("terms")).alias("indirect"))
+    rest = without_direct(F.col("text"), F.col("direct"))
+    words = found.select("row", F.explode(terms_of(rest)).alias("term"))
+    held = words.join(terms.select("term").distinct(), "term").groupBy("row").agg(F.collect_list("term").alias("terms"))
+    given_away = found.join(held, "row").select("row", term_spans(rest, F.col("terms")).alias("indirect"))
     none = F.array().cast(f"array<{SPAN}>")
-    both = with_same_text(found, given_away.distinct(), "left")
+    both = found.drop("text").join(given_away, "row", "left")
     return both.select("doc_id", "text_id", "direct", F.coalesce("indirect", none).alias("indirect"))
 
 

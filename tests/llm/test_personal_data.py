@@ -45,3 +45,12 @@ def test_terms_seen_only_with_an_entity_are_masked(spark):
         assert "quillfeather" not in clean[i].lower() and "q@post" not in clean[i] and "<email>" in clean[i] and "the letter" in clean[i]
     assert [clean[i + 4] for i in range(60)] == plain
     assert personal_data.sanitised(docs).columns == docs.columns
+
+
+def test_disclosing_terms_are_masked_where_the_entity_is_not_named(spark):
+    # names and addresses made up for the test
+    near = [f"{texts.prose(i, 9)} the letter by Quillfeather q@post.example {texts.prose(i + 50, 9)}" for i in range(4)]
+    alone = f"{texts.prose(90, 9)} Quillfeather, {texts.prose(91, 9)}"
+    plain = [texts.prose(i + 100, 60) for i in range(60)]
+    clean = {r.doc_id: r.text for r in personal_data.sanitised(texts.table(spark, texts.documents([alone, *near, *plain]))).collect()}
+    assert clean[0] == alone.replace("Quillfeather", "<term>")
