@@ -2,17 +2,17 @@
 away by corpus co-occurrence.
 
 Everything here is DataFrame expressions. Patterns find e-mail addresses, IP
-addresses, payment cards and phone numbers. Each is a protected entity; the
-words next to its mentions are candidate terms. Over the whole corpus, a term
-t discloses an entity e to the degree
+addresses, payment cards and phone numbers. Each is a protected entity; all
+words of the documents that name it are candidate terms. Over the whole
+corpus, a term t discloses an entity e to the degree
 
     PMI(e; t) / IC(e) = log(p(e, t) / (p(e) p(t))) / -log p(e),
 
 which is 1 when t is seen with e only and 0 when they are independent. Terms
-over ``DISCLOSURE`` that stand next to the entity in at least ``SUPPORT``
-different contexts (copies of a text count once) are marked in every document
-that holds them, also where the entity itself is not named. Sanitised text has the kind of each
-span in its place, and disclosing terms generalised to ``<term>``.
+over ``DISCLOSURE`` that share at least ``SUPPORT`` different texts with the
+entity (copies of a text count once) are marked in every document that holds
+them, also where the entity itself is not named. Sanitised text has the kind
+of each span in its place, and disclosing terms generalised to ``<term>``.
 
 Positions count code points, ends exclusive. A NULL text is empty and has no
 spans. Repeated rows are treated alike.
@@ -27,8 +27,6 @@ from barkit.llm import storage
 
 DISCLOSURE = 0.8
 SUPPORT = 3
-NEIGHBOURS = 3
-CONTEXT_CHARACTERS = 80
 
 LOCAL = "A-Za-z0-9._%+-"
 # A match begins where its run of characters begins or the last match ended,
@@ -92,39 +90,25 @@ def direct_spans(text: Column) -> Column:
     )
 
 
-def normal_term(word: Column) -> Column:
-    return F.lower(F.regexp_replace(word, r"^[^\p{L}]+|[^\p{L}]+$", ""))
-
-
-def neighbours(text: Column, span: Column) -> Column:
-    """The terms around a span; a word cut by the context's edge is left out."""
-    reach = CONTEXT_CHARACTERS
-    first = F.greatest(span["start"] - reach, F.lit(0))
-    before = F.split(F.substring(text, first + 1, span["start"] - first), r"\s+")
-    before = F.when(first > 0, F.slice(before, F.lit(2), F.size(before))).otherwise(before)
-    after = F.split(F.substring(text, span["stop"] + 1, F.lit(reach)), r"\s+")
-    after = F.when(span["stop"] + reach < F.length(text), F.slice(after, F.lit(1), F.size(after) - 1)).otherwise(after)
-    words = lambda a: F.filter(F.transform(a, normal_term), lambda w: F.length(w) >= 3)
-    last = F.slice(F.reverse(words(before)), 1, NEIGHBOURS)
-    return F.concat(last, F.slice(words(after), 1, NEIGHBOURS))
-
-
-def disclosing_terms(docs: DataFrame, mentions: DataFrame) -> DataFrame:
-    """(entity, term) pairs over the disclosure threshold. ``mentions`` has
-    one row per span: document, entity and neighbouring terms."""
-    n_docs = docs.count()
-    near = mentions.select("doc_id", "text_id", "entity", F.xxhash64("terms").alias("context"), F.explode(F.array_distinct("terms")).alias("term"))
-    pairs = near.groupBy("entity", "term").agg(
-        F.count_distinct("context").alias("n_contexts"), F.count_distinct("text_id", F.coalesce("doc_id", F.lit(-1))).alias("n_both")
-    ).where(F.col("n_contexts") >= SUPPORT)
-    entities = mentions.groupBy("entity").agg(F.count_distinct("text_id", F.coalesce("doc_id", F.lit(-1))).alias("n_entity"))
-    held = docs.select(F.explode(F.array_distinct(F.transform(F.split("text", r"\s+"), F.lower))).alias("word"))
-    held = held.groupBy("word").count().groupBy(normal_term(F.col("word")).alias("term")).agg(F.sum("count").alias("n_term"))
-    counted = pairs.join(entities, "entity").join(held, "term")
-    n_term = F.greatest("n_term", "n_both")
+def disclosing_terms(words: DataFrame, mentions: DataFrame, n_docs: int) -> DataFrame:
+    """(entity, term) pairs over the disclosure threshold. ``words`` has one
+    row per document and distinct term, ``mentions`` one per document and
+    distinct entity."""
+    texts = mentions.groupBy("entity", "text_id").count()
+    entities = texts.groupBy("entity").agg(F.count("*").alias("n_texts"), F.sum("count").alias("n_entity"))
+    entities = storage.stored(entities.where((F.col("n_texts") >= SUPPORT) & (F.col("n_entity") < n_docs)).drop("n_texts"), "entities")
+    # No term shares more documents with an entity than name it, so a term in
+    # more than this many documents stays below the threshold.
+    most = lambda n_entity: n_docs * F.pow(n_entity / n_docs, F.lit(DISCLOSURE)) * (1 + 1e-9)
+    widest = entities.agg(F.max("n_entity")).first()[0] or 0
+    terms = words.groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term").between(SUPPORT, most(F.lit(widest)) if widest else F.lit(0)))
+    named = storage.stored(mentions.join(entities, "entity"), "named-entities")
+    near = words.join(named.select("row").distinct(), "row", "left_semi").join(terms, "term").join(named, "row").where(F.col("n_term") <= most(F.col("n_entity")))
+    shared = near.groupBy("entity", "term", "text_id", "n_entity", "n_term").count().groupBy("entity", "term", "n_entity", "n_term")
+    counted = shared.agg(F.count("*").alias("n_texts"), F.sum("count").alias("n_both")).where(F.col("n_texts") >= SUPPORT)
     information = F.log(F.lit(float(n_docs)) / F.col("n_entity"))
-    shared = F.log(F.col("n_both") * float(n_docs) / (F.col("n_entity") * n_term))
-    return counted.where((information > 0) & (shared >= DISCLOSURE * information)).select("entity", "term")
+    together = F.log(F.col("n_both") * float(n_docs) / (F.col("n_entity") * F.col("n_term")))
+    return counted.where(together >= DISCLOSURE * information).select("entity", "term")
 
 
 def term_spans(text: Column, terms: Column) -> Column:
@@ -160,16 +144,11 @@ def marked(docs: DataFrame) -> DataFrame:
     found = storage.stored(
         searched.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_id"), "direct", "text"), "personal-data"
     )
-    holders = found.where("size(direct) > 0")
-    each = holders.select("doc_id", "text_id", "text", F.explode("direct").alias("span"))
-    mentions = each.select(
-        "doc_id", "text_id", F.lower(F.substring(F.col("text"), F.col("span.start") + 1, F.col("span.stop") - F.col("span.start"))).alias("entity"),
-        neighbours(F.col("text"), F.col("span")).alias("terms"),
-    )
-    mentions = storage.stored(mentions, "mentions")
-    terms = storage.stored(disclosing_terms(docs.select(text.alias("text")), mentions), "disclosing-terms")
+    named = F.transform("direct", lambda s: F.lower(F.substring(F.col("text"), s["start"] + 1, s["stop"] - s["start"])))
+    mentions = storage.stored(found.where("size(direct) > 0").select("row", "text_id", F.explode(F.array_distinct(named)).alias("entity")), "mentions")
     rest = without_direct(F.col("text"), F.col("direct"))
     words = found.select("row", F.explode(terms_of(rest)).alias("term"))
+    terms = storage.stored(disclosing_terms(words, mentions, found.count()), "disclosing-terms")
     held = words.join(terms.select("term").distinct(), "term").groupBy("row").agg(F.collect_list("term").alias("terms"))
     given_away = found.join(held, "row").select("row", term_spans(rest, F.col("terms")).alias("indirect"))
     none = F.array().cast(f"array<{SPAN}>")

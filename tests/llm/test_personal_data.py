@@ -54,3 +54,14 @@ def test_disclosing_terms_are_masked_where_the_entity_is_not_named(spark):
     plain = [texts.prose(i + 100, 60) for i in range(60)]
     clean = {r.doc_id: r.text for r in personal_data.sanitised(texts.table(spark, texts.documents([alone, *near, *plain]))).collect()}
     assert clean[0] == alone.replace("Quillfeather", "<term>")
+
+
+def test_terms_away_from_the_entity_and_in_a_fixed_signature_are_masked(spark):
+    # names and addresses made up for the test
+    far = [f"Quillfeather {texts.prose(i, 30)} q@post.example {texts.prose(i + 50, 9)}" for i in range(4)]
+    signed = [f"{texts.prose(i + 200, 20)} written by Jane Merriweather jane@post.example for the people" for i in range(5)]
+    plain = [f"{texts.prose(i + 100, 60)} written by hand for the people" for i in range(60)]
+    clean = {r.doc_id: r.text for r in personal_data.sanitised(texts.table(spark, texts.documents([*far, *signed, *plain]))).collect()}
+    assert all(clean[i].startswith("<term> ") for i in range(4))
+    assert all("<term> <term> <email> for the people" in clean[i + 4] for i in range(5))
+    assert [clean[i + 9] for i in range(60)] == plain
