@@ -1,96 +1,103 @@
-"""Per-row feature contributions of fitted tree ensembles.
-
-Each tree's prediction is decomposed along the row's decision path: the
-step from a node to its child is credited to the node's split feature, and
-the root value is the tree's bias (path attribution). Summed over the
-ensemble with the tree weights, bias plus contributions equals the model's
-margin exactly.
-
-The tree structure is read from the model's saved Parquet data (a few
-hundred nodes), broadcast with the job, and applied to the rows in
-``mapInPandas`` one tree level at a time with NumPy, so contributions are
-computed where the rows are.
+"""Exact Shapley values of boosted trees, from weighted decision paths.
+
+Knowing some inputs of a row, a tree's expected value is the sum over its
+leaves of the leaf's value times a product over the inputs on its path: 1 or 0
+for a known input (the row meets the path's conditions on it or not), and for
+an unknown one the share of training rows that go the path's way. A leaf
+therefore credits an input by a sum over subsets of the few inputs on its own
+path, which depends on the row only through which of them it meets. These
+credits are worked out once per leaf for all such patterns; a row then looks
+them up. Their sum over all leaves is the Shapley value.
 """
 
 from __future__ import annotations
 
-import json
-import os
+import math
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barkit.ml.boosting import key_schema, margins, matrix, trees_of
+
+
+class Leaf(NamedTuple):
+    """The inputs on a leaf's path, the range [low, high) that the path leaves
+    of each, and the credit of each input for every pattern of inputs met."""
+
+    inputs: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    credits: np.ndarray
+
+
+def credits(value: float, shares: np.ndarray) -> np.ndarray:
+    """Patterns x inputs: bit j of the pattern says that input j is met."""
+    m = len(shares)
+    met = (np.arange(2**m)[:, None] >> np.arange(m)) & 1
+    found = np.zeros((2**m, m))
+    for j in range(m):
+        # by size: the summed products over all subsets of the other inputs
+        subsets = np.zeros((2**m, m))
+        subsets[:, 0] = 1
+        for i in range(m):
+            if i != j:
+                subsets = subsets * shares[i] + np.column_stack([np.zeros(2**m), subsets[:, :-1]]) * met[:, i : i + 1]
+        weights = [math.factorial(s) * math.factorial(m - s - 1) / math.factorial(m) for s in range(m)]
+        found[:, j] = value * (met[:, j] - shares[j]) * (subsets @ weights)
+    return found
+
+
+def leaves(model: np.ndarray) -> tuple[float, list[Leaf]]:
+    """The model's expected margin and its leaves."""
+    bias, found = 0.0, []
+    for tree in trees_of(model):
+        open_paths = [(0, {})]
+        while open_paths:
+            at, path = open_paths.pop()
+            node = tree[at]
+            if node["left"] >= 0:
+                f, left = int(node["feature"]), int(node["left"])
+                low, high, share = path.get(f, (-np.inf, np.inf, 1.0))
+                for child, ends in ((left, (low, min(high, node["threshold"]))), (left + 1, (max(low, node["threshold"]), high))):
+                    open_paths.append((child, {**path, f: (*ends, share * tree[child]["cover"] / node["cover"])}))
+                continue
+            low, high, share = np.array(list(path.values())).reshape(-1, 3).T
+            bias += node["value"] * share.prod()
+            if path:
+                found.append(Leaf(np.array(list(path)), low, high, credits(node["value"], share)))
+    return float(bias), found
+
+
+def shapley_values(x: np.ndarray, found: list[Leaf]) -> np.ndarray:
+    """Rows x inputs. A missing value counts as below all others."""
+    x = np.where(np.isnan(x), -np.inf, x)
+    total = np.zeros(x.shape)
+    for leaf in found:
+        values = x[:, leaf.inputs]
+        pattern = ((values >= leaf.low) & (values < leaf.high)) @ (1 << np.arange(len(leaf.inputs)))
+        total[:, leaf.inputs] += leaf.credits[pattern]
+    return total
+
+
+def contributions(rows: DataFrame, inputs: Sequence[str], model: np.ndarray) -> DataFrame:
+    """The rows with their ``margin``, the model's ``bias`` and a map of each
+    input's contribution; bias and contributions add up to the margin."""
+    bias, found = leaves(model)
+    shared = rows.sparkSession.sparkContext.broadcast((model, found))
+    names = list(inputs)
+
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, found = shared.value
+        for batch in batches:
+            x = matrix(batch)
+            parts = [pa.array(margins(x, model)), pa.array(np.full(len(x), bias)), pa.array(list(shapley_values(x, found)), pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *parts], [*batch.schema.names[:-1], "margin", "bias", "parts"])
 
-def tree_tables(spark: SparkSession, model, path: str) -> list[dict]:
-    """Save ``model`` (a GBT or random forest) under ``path`` and read back
-    its trees: per tree, arrays of split feature, threshold, children and
-    node value, plus the tree weight."""
-    model.write().overwrite().save(path)
-    nodes = spark.read.parquet(os.path.join(path, "data")).select(
-        "treeID",
-        F.col("nodeData.id").alias("id"),
-        F.col("nodeData.prediction").alias("value"),
-        F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"),
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("threshold"),
-    ).toPandas()
-    # tree metadata rows are (tree id, metadata JSON, tree weight)
-    meta = spark.read.parquet(os.path.join(path, "treesMetadata")).toDF("treeID", "metadata", "weight").toPandas()
-    weights = dict(zip(meta["treeID"], meta["weight"]))
-    trees = []
-    for tree_id, part in nodes.groupby("treeID"):
-        part = part.sort_values("id")
-        size = int(part["id"].max()) + 1
-        table = {k: np.full(size, -1 if k in ("left", "right", "feature") else 0.0) for k in ("left", "right", "feature", "threshold", "value")}
-        idx = part["id"].to_numpy()
-        for k in table:
-            table[k][idx] = part[k].fillna(-1 if k in ("left", "right", "feature") else 0.0).to_numpy()
-        table["weight"] = float(weights.get(tree_id, 1.0))
-        trees.append(table)
-    return trees
-
-
-def _contributions(x: np.ndarray, trees: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    n, d = x.shape
-    phi = np.zeros((n, d))
-    bias = np.zeros(n)
-    for t in trees:
-        node = np.zeros(n, dtype=int)
-        bias += t["weight"] * t["value"][0]
-        while True:
-            inner = t["left"][node] >= 0
-            if not inner.any():
-                break
-            rows = np.flatnonzero(inner)
-            cur = node[rows]
-            f = t["feature"][cur].astype(int)
-            go_left = x[rows, f] <= t["threshold"][cur]
-            child = np.where(go_left, t["left"][cur], t["right"][cur]).astype(int)
-            np.add.at(phi, (rows, f), t["weight"] * (t["value"][child] - t["value"][cur]))
-            node[rows] = child
-    return bias, phi
-
-
-def contributions(rows: DataFrame, features: Sequence[str], trees: list[dict], keys: Sequence[str]) -> DataFrame:
-    """Long table (keys..., feature, phi) of per-row contributions, plus a
-    ``bias`` row per input row (feature '_bias')."""
-    payload = json.dumps([{k: (v.tolist() if isinstance(v, np.ndarray) else v) for k, v in t.items()} for t in trees])
-    bc = rows.sparkSession.sparkContext.broadcast(payload)
-    feats = list(features)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ts = [{k: (np.asarray(v) if isinstance(v, list) else v) for k, v in t.items()} for t in json.loads(bc.value)]
-        for pdf in batches:
-            x = pdf[feats].to_numpy(dtype=float)
-            bias, phi = _contributions(x, ts)
-            out = pdf[list(keys)].loc[pdf.index.repeat(len(feats) + 1)].reset_index(drop=True)
-            out["feature"] = np.tile(np.array(feats + ["_bias"], dtype=object), len(pdf))
-            out["phi"] = np.column_stack([phi, bias]).ravel()
-            yield out
-
-    key_fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.select(*keys).schema.fields)
-    return rows.select(*keys, *feats).mapInPandas(run, f"{key_fields}, feature string, phi double")
+    kept = [c for c in rows.columns if c not in names]
+    x = F.array(*(F.col(c).cast("double") for c in names)).alias("x")
+    explained = rows.select(*kept, x).mapInArrow(explain, f"{key_schema(rows, kept)}, margin double, bias double, parts array<double>")
+    return explained.select(*kept, "margin", "bias", F.map_from_arrays(F.array(*map(F.lit, names)), "parts").alias("contributions"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import time
 import uuid
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -20,14 +21,18 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barkit.ml import attribution, ica, models, naive_bayes
+from barkit.ml import attribution, boosting, ica, models, naive_bayes, search
 from barkit.ml.features import FEATURE_COLUMNS, bar_base, feature_table, scenario_frame
 from barkit.operators import datasets, metrics, outcomes
+from barkit.operators.labels import label_table, two_bar_labels
+from barkit.plans.bar_jobs import session_daily_bars
 from barkit.plans.sizing import broadcast_if_small
 from barkit.plans.inputs import daily_bars, scenarios
 from barkit.sources.tables import cut_lineage, output_path, read_table, run_path, write_table
 
 SEED = 42
+# drawn from the grid by a search over all scenarios
+CANDIDATES = 5
 
 
 def feature_table_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -118,6 +123,8 @@ def spread_regressor(spark: SparkSession, tables_dir: str, max_iter: int = 10, m
     return scored.filter(~F.isnan("prediction")).select("scenario_id", "symbol", "bar_date", "prediction")
 
 
+# known at a day's open
+SEARCH_INPUTS = FEATURE_COLUMNS + ["open", "prev_open_change_pct", "prev_1day_ret"]
 NB_INPUTS = FEATURE_COLUMNS + ["open", "prev_open_change_pct"]
 
 
@@ -190,9 +197,55 @@ def time_series_cv(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFram
     return per_fold.unionByName(mean)
 
 
-def _cv_auc(base: DataFrame, scen: DataFrame, label: str, k: int = 5) -> DataFrame:
-    """Mean expanding-fold AUC per scenario for one target."""
-    return fold_aucs(base, scen, label, k).groupBy("scenario_id").agg(F.avg("auc").alias("cv_auc"))
+def _period_rows(frame: DataFrame, base: DataFrame) -> DataFrame:
+    """One row per (period, split, bar, side): how many of the period's
+    scenarios it stands for (``n``), the share of them labelled 1, and the
+    inputs."""
+    sides = F.array(*(F.struct(F.lit(s).alias("side"), F.avg(c).alias("label")) for s, c in models.SIDES.items()))
+    counts = frame.groupBy(*models.PERIOD, "split", "symbol", "bar_date").agg(F.count("*").alias("n"), sides.alias("sides"))
+    stacked = counts.select(*models.PERIOD, "split", "symbol", "bar_date", "n", F.inline("sides"))
+    return stacked.join(base.select("symbol", "bar_date", *SEARCH_INPUTS), ["symbol", "bar_date"])
+
+
+def searched_calls(
+    spark: SparkSession, tables_dir: str, base: DataFrame, scen: DataFrame, n_iter: int, k: int, seed: int,
+    out_dir: str | None = None, resume: bool = False,
+) -> DataFrame:
+    """Every scenario's test bars scored by the best boosted model of its
+    training period and side: (scenario_id, symbol, bar_date, side, label,
+    trial_id, cv_auc, prob, cls).
+
+    ``n_iter`` points of the 'boosted' grid are compared by their mean AUC over
+    ``k`` expanding folds of the period's training bars. A bar stands for all
+    scenarios of the period, so they share a model."""
+    frame = scenario_frame(base, scen)
+    rows = cut_lineage(_period_rows(frame, base))
+    keys = [*models.PERIOD, "side"]
+    candidates = search.drawn_candidates(read_table(spark, tables_dir, "search_space"), "boosted", n_iter, seed)
+    train = rows.where("split = 'train'")
+    best, fitted = search.search(train, keys, SEARCH_INPUTS, "label", "n", candidates, k, seed, "search", out_dir, resume)
+    test = rows.where("split = 'test'").select(*keys, "symbol", "bar_date", *SEARCH_INPUTS)
+    probs = boosting.scored(test, keys, SEARCH_INPUTS, fitted)
+    schema = ", ".join([f"{c} date" for c in models.PERIOD] + ["side string", "trial_id int", "cv_auc double"])
+    chosen = spark.createDataFrame([(*s, *b) for s, b in best.items()], schema)
+    sides = F.array(*(F.struct(F.lit(s).alias("side"), F.col(c).alias("label")) for s, c in models.SIDES.items()))
+    tests = frame.where("split = 'test'").select("scenario_id", *models.PERIOD, "symbol", "bar_date", F.inline(sides))
+    return tests.join(probs, [*keys, "symbol", "bar_date"]).join(chosen, keys, "left").select(
+        "scenario_id", "symbol", "bar_date", "side", "label", "trial_id", "cv_auc", "prob",
+        F.when(F.col("prob") > 0.5, 1).otherwise(0).alias("cls"),
+    )
+
+
+def random_search(
+    spark: SparkSession, tables_dir: str, n_iter: int = CANDIDATES, k: int = 5, seed: int = SEED,
+    out_dir: str | None = None, resume: bool = False,
+) -> DataFrame:
+    """Seeded random search over the 'boosted' grid, per training period and
+    side: ``n_iter`` candidates, each scored on all ``k`` expanding folds; the
+    best is refitted on all training bars and predicts the test period. Fold
+    scores and models are stored; ``resume`` goes on with a stopped search."""
+    base, scen = _base(spark, tables_dir)
+    return searched_calls(spark, tables_dir, base, scen, n_iter, k, seed, out_dir, resume).drop("label")
 
 
 RESULT_COLUMNS = [
@@ -202,23 +255,15 @@ RESULT_COLUMNS = [
 
 
 def scenario_results(
-    spark: SparkSession, tables_dir: str, max_iter: int = 10, max_depth: int = 3, model_dir: str | None = None
+    spark: SparkSession, tables_dir: str, n_iter: int = CANDIDATES, k: int = 5, out_dir: str | None = None
 ) -> DataFrame:
-    """Per contract, scenario and side: validation AUC, precision, recall
-    and AUC of the test-period calls, final equity and largest drawdown of
-    the calls' P&L (the scorecard's input). With ``model_dir``, the fitted
-    models are stored there per side and period."""
+    """Per contract, scenario and side: the chosen model's validation AUC, the
+    precision, recall and AUC of its test-period calls, and the final equity and
+    largest drawdown of the calls' P&L (the scorecard's input)."""
     started = time.time()
     base, scen = _base(spark, tables_dir)
-    frame = scenario_frame(base, scen)
-
-    def make():
-        return GBTClassifier(maxIter=max_iter, maxDepth=max_depth, seed=SEED)
-
-    preds = cut_lineage(models.classify_sides(frame, make, model_dir))
-    cv = _cv_auc(base, scen, "lprofit_ind").withColumn("side", F.lit("long")).unionByName(
-        _cv_auc(base, scen, "sprofit_ind").withColumn("side", F.lit("short"))
-    )
+    preds = cut_lineage(searched_calls(spark, tables_dir, base, scen, n_iter, k, SEED, out_dir))
+    cv = preds.groupBy("scenario_id", "side").agg(F.max("cv_auc").alias("cv_auc"))
     quality = metrics.confusion(preds.withColumnRenamed("cls", "pred"), ["symbol", "scenario_id", "side"]).join(
         metrics.roc_auc(preds.withColumnRenamed("prob", "score"), ["symbol", "scenario_id", "side"]),
         ["symbol", "scenario_id", "side"],
@@ -255,25 +300,22 @@ def scenario_results(
     return out.withColumn("duration_s", F.lit(round(time.time() - started, 3))).select(*RESULT_COLUMNS)
 
 
-def scenario_search(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """For every scenario and side: label, validate in time order, fit on
-    the training period, predict the test period, evaluate, and append one
-    result record per contract to the results table (tagged with a run id).
-    The run's models are stored beside it under
-    ``scenario_models/<run id>/<side>/<period dates>`` (load them with
-    ``models.classify_with_saved``). Returns this run's records."""
+def scenario_search(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n_iter: int = CANDIDATES) -> DataFrame:
+    """For every scenario and side: label, search parameters by time-ordered
+    validation, refit, predict the test period, evaluate, and append one result
+    record per contract to the results table (tagged with a run id). Returns
+    this run's records."""
     run = uuid.uuid4().hex
-    model_dir = output_path(spark, f"scenario_models/{run}", out_dir)
-    results = scenario_results(spark, tables_dir, model_dir=model_dir).withColumn("run_id", F.lit(run))
+    results = scenario_results(spark, tables_dir, n_iter, out_dir=out_dir).withColumn("run_id", F.lit(run))
     target = output_path(spark, "scenario_results", out_dir)
     results.write.mode("append").partitionBy("run_id").parquet(target)
     return spark.read.parquet(target).filter(F.col("run_id") == run).select(*RESULT_COLUMNS)
 
 
-def scenario_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scenario_scorecard(spark: SparkSession, tables_dir: str, n_iter: int = CANDIDATES) -> DataFrame:
     """Scenario results ranked per contract by final equity (highest
     first), then drawdown fraction (smallest first)."""
-    results = scenario_results(spark, tables_dir)
+    results = scenario_results(spark, tables_dir, n_iter)
     w = Window.partitionBy("symbol").orderBy(F.col("final_equity").desc_nulls_last(), F.col("dd_fraction").asc_nulls_last())
     return results.withColumn("rank", F.rank().over(w).cast("int")).select(
         "symbol", "scenario_id", "side", "rank", "final_equity", "dd_fraction", "cv_auc", "precision", "recall", "auc"
@@ -377,131 +419,75 @@ def ica_forest_model(spark: SparkSession, tables_dir: str, keep_pct: float = 37.
     )
 
 
-def _weighted_period_rows(base: DataFrame, scen: DataFrame, label: str, inputs: list[str]) -> DataFrame:
-    """Bar-level rows per (period, split) with the counts of the period's
-    scenarios labelled 1 and 0 at that bar."""
-    frame = scenario_frame(base, scen)
-    counts = frame.groupBy(*models.PERIOD, "split", "symbol", "bar_date").agg(
-        F.sum(label).cast("double").alias("_w1"), F.count(F.lit(1)).cast("double").alias("_all")
-    ).withColumn("_w0", F.col("_all") - F.col("_w1"))
-    feats = base.select("symbol", "bar_date", *inputs).na.fill(0.0, inputs)
-    return counts.join(feats, ["symbol", "bar_date"])
-
-
-def feature_attribution(spark: SparkSession, tables_dir: str, max_iter: int = 10, max_depth: int = 3) -> DataFrame:
-    """Per-row contributions of the lagged features to a boosted model of
-    the long target, one model per training period (each bar weighted by
-    its scenarios' labels), over each period's test bars; returned ranked by
-    mean absolute contribution, with the rows explained."""
-    base, scen = _base(spark, tables_dir)
-    inputs = list(NB_INPUTS)
-    rows = cut_lineage(_weighted_period_rows(base, scen, "lprofit_ind", inputs))
-    vec = VectorAssembler(inputCols=inputs, outputCol="features")
-    folder = output_path(spark, f"attribution_models/{uuid.uuid4().hex}")
-
-    def task_for(i: int, period: tuple):
-        def task() -> DataFrame:
-            part = models._in_period(rows, period)
-            fit_rows = part.filter(F.col("split") == "train")
-            stacked = fit_rows.select(*inputs, F.lit(1.0).alias("label"), F.col("_w1").alias("weight")).unionByName(
-                fit_rows.select(*inputs, F.lit(0.0).alias("label"), F.col("_w0").alias("weight"))
-            ).filter(F.col("weight") > 0)
-            model = GBTClassifier(maxIter=max_iter, maxDepth=max_depth, weightCol="weight", seed=SEED).fit(vec.transform(stacked))
-            trees = attribution.tree_tables(spark, model, f"{folder}/{i}")
-            test = part.filter(F.col("split") == "test").select("symbol", "bar_date", *inputs)
-            return attribution.contributions(test, inputs, trees, ["symbol", "bar_date"])
-
-        return task
-
-    parts = models.run_parallel([task_for(i, p) for i, p in enumerate(models.periods(rows))])
-    phi = parts[0]
-    for p in parts[1:]:
-        phi = phi.unionByName(p)
-    ranked = phi.filter(F.col("feature") != "_bias").groupBy("feature").agg(
-        F.avg(F.abs("phi")).alias("mean_abs_contribution"), F.count(F.lit(1)).alias("rows")
-    )
-    return ranked.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("mean_abs_contribution").desc(), F.col("feature"))).cast("int")
-    )
-
-
-def random_search(spark: SparkSession, tables_dir: str, n_iter: int = 3, k: int = 5, last_folds: int = 2, seed: int = SEED) -> DataFrame:
-    """Seeded random search over the search space's 'forest' grid, per
-    training period and side: ``n_iter`` candidates drawn by a seeded hash
-    of their trial id, each scored by its mean AUC over the last
-    ``last_folds`` expanding folds of the period's training bars, the best
-    refitted on all training bars and the test period predicted.
-
-    Bars stand for their scenarios' labels as instance weights, so a fit
-    covers every scenario of the period without replicating bars."""
-    base, scen = _base(spark, tables_dir)
-    inputs = list(NB_INPUTS)
-    trials = datasets.param_candidates(read_table(spark, tables_dir, "search_space")).filter(F.col("model") == "forest")
-    picked = trials.orderBy(F.xxhash64(F.lit(seed), F.col("trial_id")), "trial_id").limit(n_iter).collect()
-    candidates = [(r["trial_id"], dict(r["params"])) for r in picked]
-    vec = VectorAssembler(inputCols=inputs, outputCol="features")
-    w = Window.partitionBy(*models.PERIOD, "symbol").orderBy("bar_date")
-
-    def stacked(df: DataFrame) -> DataFrame:
-        return df.select(*inputs, F.lit(1.0).alias("label"), F.col("_w1").alias("weight")).unionByName(
-            df.select(*inputs, F.lit(0.0).alias("label"), F.col("_w0").alias("weight"))
-        ).filter(F.col("weight") > 0)
-
-    out = []
-    for side, label in models.SIDES.items():
-        rows = cut_lineage(_weighted_period_rows(base, scen, label, inputs))
-        train = rows.filter(F.col("split") == "train").withColumns(
-            {"_t": F.row_number().over(w) - 1, "_n": F.count(F.lit(1)).over(Window.partitionBy(*models.PERIOD, "symbol"))}
-        ).withColumn("_m", (F.col("_n") / (k + 1)).cast("int"))
-        train = cut_lineage(train)
-        test = rows.filter(F.col("split") == "test")
-        periods = models.periods(rows)
-
-        def fold_task(period, trial_id, params, fold):
-            def task() -> DataFrame:
-                part = models._in_period(train, period).filter(F.col("_m") > 0)
-                start = F.col("_n") - (k - fold) * F.col("_m")
-                fitted = _forest(params, "weight").fit(vec.transform(stacked(part.filter(F.col("_t") < start))))
-                held = part.filter((F.col("_t") >= start) & (F.col("_t") < start + F.col("_m")))
-                scored = fitted.transform(vec.transform(held)).withColumn("score", models.vector_to_array("probability")[1])
-                return scored.select(
-                    *models.PERIOD, F.lit(trial_id).alias("trial_id"), F.lit(fold).alias("fold"), "score", "_w1", "_w0"
-                )
+EXPLAINED = {"n_trees": 100, "max_depth": 4, "learning_rate": 0.06, "min_gain": 0.02, "row_fraction": 1.0, "column_fraction": 1.0}
 
-            return task
 
-        tasks = [fold_task(p, t, prm, f) for p in periods for t, prm in candidates for f in range(k - last_folds, k)]
-        scored = models.run_parallel(tasks)
-        all_scored = scored[0]
-        for s in scored[1:]:
-            all_scored = all_scored.unionByName(s)
-        per_fold = metrics.weighted_roc_auc(all_scored, [*models.PERIOD, "trial_id", "fold"], "score", "_w1", "_w0")
-        cv = per_fold.groupBy(*models.PERIOD, "trial_id").agg(F.avg("auc").alias("auc"))
-        # one row per training period of the scenario grid
-        best = {
-            tuple(r[c] for c in models.PERIOD): (r["trial_id"], r["auc"])
-            for r in metrics.best_candidate(cv, models.PERIOD).collect()
-        }
-        params_by_id = dict(candidates)
-
-        def refit_task(period):
-            def task() -> DataFrame:
-                trial_id, auc = best.get(period, (candidates[0][0], None))
-                fitted = _forest(params_by_id[trial_id], "weight").fit(vec.transform(stacked(models._in_period(train, period))))
-                scored = fitted.transform(vec.transform(models._in_period(test, period)))
-                return scored.select(
-                    *models.PERIOD, "symbol", "bar_date", F.lit(side).alias("side"), F.lit(trial_id).alias("trial_id"),
-                    F.lit(auc).cast("double").alias("cv_auc"), models.vector_to_array("probability")[1].alias("prob"),
-                )
+def row_attributions(
+    spark: SparkSession, tables_dir: str, first: str = "2015-01-01", last: str = "2017-12-31", rate: float = 1.25
+) -> DataFrame:
+    """What each input adds to the score of every training bar, per side: a
+    boosted model of whether this or the next bar moves by ``rate`` percent,
+    fitted on the bars from ``first`` to ``last`` and explained by exact Shapley
+    values. The bias is the mean margin along the trees' paths."""
+    tag = f"{rate:g}".replace(".", "_")
+    bars = daily_bars(spark, tables_dir)
+    labels = two_bar_labels(bars, (rate,)).select("symbol", "bar_date", F.inline(F.array(
+        *(F.struct(F.lit(s).alias("side"), F.col(f"{s}_{tag}").alias("label")) for s in models.SIDES)
+    )))
+    feats = feature_table(bars, fill_back=False).select("symbol", "bar_date", *SEARCH_INPUTS)
+    training = F.col("bar_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    rows = cut_lineage(labels.join(feats, ["symbol", "bar_date"]).where(training))
+    ready = boosting.training_rows(rows, ["side"], SEARCH_INPUTS, "label")
+    fitted = boosting.loaded(boosting.fitted(ready, ["side"], {(s,): EXPLAINED for s in models.SIDES}, SEED), ["side"])
+    parts = [attribution.contributions(rows.where(F.col("side") == s), SEARCH_INPUTS, model) for (s,), model in sorted(fitted.items())]
+    if not parts:
+        return attribution.contributions(rows, SEARCH_INPUTS, boosting.NO_TREES)
+    return reduce(DataFrame.unionByName, parts).select("side", "symbol", "bar_date", "label", "margin", "bias", "contributions")
+
+
+def feature_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contributions of :func:`row_attributions`, one row per side, bar and
+    input, with the input's mean magnitude over all bars and its rank by it."""
+    rows = cut_lineage(row_attributions(spark, tables_dir))
+    each = rows.select("side", "symbol", "bar_date", F.explode("contributions").alias("feature", "contribution"))
+    size = each.groupBy("side", "feature").agg(F.avg(F.abs("contribution")).alias("mean_abs_contribution"))
+    order = Window.partitionBy("side").orderBy(F.desc("mean_abs_contribution"), "feature")
+    return each.join(size.withColumn("rank", F.row_number().over(order)), ["side", "feature"])
+
+
+INTRADAY_COLUMNS = [
+    "symbol", "bar_date", "open", "lprofit_ind", "sprofit_ind", "lprofit_prob", "sprofit_prob", "lprofit_prediction",
+    "sprofit_prediction", "lprofit_returns", "sprofit_returns", "lprofit_equity", "sprofit_equity",
+]
 
-            return task
 
-        out += models.run_parallel([refit_task(p) for p in periods])
-    probs = out[0]
-    for p in out[1:]:
-        probs = probs.unionByName(p)
-    tests = scenario_frame(base, scen).filter(F.col("split") == "test").select("scenario_id", *models.PERIOD, "symbol", "bar_date")
-    return tests.join(probs, [*models.PERIOD, "symbol", "bar_date"]).select(
-        "scenario_id", "symbol", "bar_date", "side", "trial_id", "cv_auc", "prob",
-        F.when(F.col("prob") > 0.5, 1).otherwise(0).alias("cls"),
+def intraday_model_backtest(
+    spark: SparkSession, tables_dir: str, test_from: str = "2020-10-01", n_iter: int = 100, k: int = 3,
+    profit_thr: float = 0.5, loss_thr: float = 1.0, capital: float = 30000.0, seed: int = SEED,
+    out_dir: str | None = None, resume: bool = False,
+) -> DataFrame:
+    """From session minutes to equity: daily bars of the active session, labels
+    for moves of ``profit_thr`` percent within the day, a search over ``n_iter``
+    boosted candidates per side on the bars before ``test_from``, and the calls,
+    returns and equity of the best refitted models on the bars from then on.
+    Inputs are known at the day's open. Fold scores and models are stored;
+    ``resume`` goes on with a stopped search."""
+    bars = cut_lineage(session_daily_bars(spark, tables_dir))
+    labels = label_table(bars, 1, profit_thr, profit_thr).select("symbol", "bar_date", *models.SIDES.values())
+    feats = feature_table(bars, fill_back=False).select("symbol", "bar_date", *SEARCH_INPUTS)
+    sides = F.array(*(F.struct(F.lit(s).alias("side"), F.col(c).alias("label")) for s, c in models.SIDES.items()))
+    rows = cut_lineage(feats.join(labels, ["symbol", "bar_date"]).select("*", F.inline(sides)))
+    is_test = F.col("bar_date") >= F.lit(test_from).cast("date")
+    candidates = search.drawn_candidates(read_table(spark, tables_dir, "search_space"), "boosted", n_iter, seed)
+    _, fitted = search.search(rows.where(~is_test), ["side"], SEARCH_INPUTS, "label", None, candidates, k, seed, "intraday", out_dir, resume)
+    test = rows.where(is_test).select("side", "symbol", "bar_date", *models.SIDES.values(), *SEARCH_INPUTS)
+    probs = boosting.scored(test, ["side"], SEARCH_INPUTS, fitted).groupBy("symbol", "bar_date", *models.SIDES.values()).agg(
+        *(F.max(F.when(F.col("side") == s, F.col("prob"))).alias(c.replace("ind", "prob")) for s, c in models.SIDES.items())
     )
+    called = {c.replace("ind", "prediction"): F.when(F.col(c.replace("ind", "prob")) > 0.5, 1).otherwise(0) for c in models.SIDES.values()}
+    terms = {"profit_thr": profit_thr, "loss_thr": loss_thr, "units": 1, "commission": 0.0, "capital": capital}
+    calls = probs.withColumns(called).join(outcomes.with_forward_paths(bars, 1), ["symbol", "bar_date"])
+    calls = calls.withColumns({c: F.lit(v) for c, v in terms.items()} | outcomes.horizon_extremes(F.lit(1)))
+    curves = outcomes.equity_curves(outcomes.horizon_pnl(calls), ["symbol"], "bar_date")
+    names = {"long_pnl": "lprofit_returns", "short_pnl": "sprofit_returns", "long_equity": "lprofit_equity", "short_equity": "sprofit_equity"}
+    return curves.withColumnsRenamed(names).select(*INTRADAY_COLUMNS)

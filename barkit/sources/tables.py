@@ -66,12 +66,21 @@ def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> s
 def run_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     """A new folder for one run's result, ``<name>/run-<time>-<id>``. A table
     build returns exactly what it wrote there: nothing of earlier runs shows
-    in it, and results still held from earlier runs stay readable. The newest
-    folder with a ``_SUCCESS`` marker is the current table."""
+    in it, and results still held from earlier runs stay readable.
+    :func:`newest_run` finds the current one."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return os.path.join(output_path(spark, name, out_dir), f"run-{stamp}-{uuid.uuid4().hex[:12]}")
 
 
+def newest_run(spark: SparkSession, name: str, out_dir: str | None = None) -> str | None:
+    """The folder of the latest finished run of a table build, or None. Spark
+    marks a folder as finished by a ``_SUCCESS`` file."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    done = hadoop.Path(os.path.join(output_path(spark, name, out_dir), "run-*", "_SUCCESS"))
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return max((f.getPath().getParent().toString() for f in found or []), default=None)
+
+
 def write_table(
     df: DataFrame,
     path: str,

@@ -1,6 +1,6 @@
 """A small tables folder for the model jobs: two contracts of random-walk
 daily bars (made up for the tests), two scenarios sharing one training and
-test period, and a small 'forest' grid."""
+test period, and small 'forest' and 'boosted' grids."""
 
 import datetime as dt
 import os
@@ -39,6 +39,12 @@ def write_model_tables(spark, folder):
         ("forest.max_depth", "forest", "max_depth", "grid", [2.0, 3.0], None, None, None),
         ("forest.min_leaf", "forest", "min_leaf", "grid", [1.0], None, None, None),
         ("forest.n_trees", "forest", "n_trees", "grid", [4.0], None, None, None),
+        ("boosted.n_trees", "boosted", "n_trees", "grid", [5.0, 20.0], None, None, None),
+        ("boosted.max_depth", "boosted", "max_depth", "grid", [2.0, 4.0], None, None, None),
+        ("boosted.learning_rate", "boosted", "learning_rate", "grid", [0.1], None, None, None),
+        ("boosted.min_gain", "boosted", "min_gain", "grid", [0.0], None, None, None),
+        ("boosted.row_fraction", "boosted", "row_fraction", "grid", [0.7], None, None, None),
+        ("boosted.column_fraction", "boosted", "column_fraction", "grid", [0.7], None, None, None),
     ]
     spark.createDataFrame(space, schemas.SEARCH_SPACE).write.parquet(os.path.join(folder, "search_space.parquet"))
     return days, period

@@ -3,6 +3,7 @@
 import pytest
 
 from barkit.plans import bar_jobs as jobs
+from barkit.sources.tables import newest_run
 from tests.oracle import assert_frames_match, duckdb_frame, spark_frame
 
 CASES = [
@@ -45,9 +46,8 @@ def test_hourly_volume_adds_up_to_daily(spark, sf001, scratch_dir):
 
 
 def test_quarantine_has_reasons(spark, odd, scratch_dir):
-    import os
-
+    assert newest_run(spark, "minute_bars_quarantine", scratch_dir) is None
     jobs.minute_bar_ingest(spark, odd, out_dir=scratch_dir)
-    q = spark.read.parquet(os.path.join(scratch_dir, "minute_bars_quarantine"))
+    q = spark.read.parquet(newest_run(spark, "minute_bars_quarantine", scratch_dir))
     assert q.count() > 0
     assert q.filter("reason IS NULL").count() == 0

@@ -29,7 +29,7 @@ def test_stored_models_score_like_the_fitted_ones(spark, scratch_dir):
     assert fitted and loaded == fitted
 
 
-def test_scenario_search_appends_records_and_stores_its_models(spark, scratch_dir):
+def test_scenario_search_appends_records(spark, scratch_dir):
     tables = os.path.join(scratch_dir, "tables")
     write_model_tables(spark, tables)
     out_dir = os.path.join(scratch_dir, "out")
@@ -43,9 +43,8 @@ def test_scenario_search_appends_records_and_stores_its_models(spark, scratch_di
     for r in rows:
         assert 0.0 <= r["precision"] <= 1.0 and 0.0 <= r["recall"] <= 1.0
         assert r["auc"] is None or 0.0 <= r["auc"] <= 1.0
-    (run,) = os.listdir(os.path.join(out_dir, "scenario_models"))
-    for side in ["long", "short"]:
-        assert len(os.listdir(os.path.join(out_dir, "scenario_models", run, side))) == 1  # one period
+    for side in ("long", "short"):
+        assert len({r["cv_auc"] for r in rows if r["side"] == side}) == 1  # one period, one chosen model
     again = model_jobs.scenario_search(spark, tables, out_dir=out_dir)
     assert again.count() == len(rows)  # a second run appends its own records
     assert spark.read.parquet(os.path.join(out_dir, "scenario_results")).select("run_id").distinct().count() == 2

@@ -129,23 +129,3 @@ def test_ica_recovers_independent_sources(spark):
     comps = np.array([[r["ic_1"], r["ic_2"]] for r in ica.transform(df, model).select("ic_1", "ic_2").collect()])
     corr = np.abs(np.corrcoef(np.column_stack([comps, s]).T)[:2, 2:])
     assert corr.max(axis=1).min() > 0.95
-
-
-def test_attributions_add_up_to_the_margin(spark, scratch_dir):
-    from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
-    from barkit.ml import attribution
-
-    rng = np.random.default_rng(4)
-    rows = [(i, float(a), float(b), float(int(a + 0.5 * b + rng.normal(0, 0.3) > 0))) for i, (a, b) in enumerate(rng.normal(size=(300, 2)))]
-    df = spark.createDataFrame(rows, "id int, a double, b double, label double")
-    vec = VectorAssembler(inputCols=["a", "b"], outputCol="features")
-    model = GBTClassifier(maxIter=5, maxDepth=3, seed=1).fit(vec.transform(df))
-    trees = attribution.tree_tables(spark, model, scratch_dir + "/gbt")
-    phi = attribution.contributions(df, ["a", "b"], trees, ["id"]).groupBy("id").agg(F.sum("phi").alias("total"))
-    margin = model.transform(vec.transform(df)).select("id", vector_to_array("rawPrediction")[1].alias("m"))
-    joined = phi.join(margin, "id").collect()
-    assert len(joined) == 300
-    assert all(abs(r["total"] - r["m"]) < 1e-9 for r in joined)

@@ -2,14 +2,18 @@
 expanded rows, the choice of the best candidate, and a whole run over a
 small tables folder of random-walk bars."""
 
+import datetime as dt
 import itertools
+import os
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barkit.ml import boosting, search
 from barkit.operators import metrics
 from barkit.plans import model_jobs
+from barkit.sources.tables import newest_run
 from tests.built_tables import write_model_tables
 
 
@@ -45,18 +49,40 @@ def test_best_candidate_prefers_high_score_then_small_id(spark):
 
 def test_random_search_predicts_every_test_bar_with_a_drawn_candidate(spark, scratch_dir):
     days, period = write_model_tables(spark, scratch_dir)
-    out = model_jobs.random_search(spark, scratch_dir, n_iter=2).cache()
+    results = os.path.join(scratch_dir, "results")
+    out = model_jobs.random_search(spark, scratch_dir, n_iter=3, out_dir=results)
     assert out.columns == ["scenario_id", "symbol", "bar_date", "side", "trial_id", "cv_auc", "prob", "cls"]
-    test_days = [d for d in days if period[2] <= d <= period[3]]
+    found = out.collect()
     # every test bar of both contracts, for both scenarios and both sides, exactly once
-    assert out.count() == len(test_days) * 2 * 2 * 2
-    assert out.select("scenario_id", "symbol", "bar_date", "side").distinct().count() == out.count()
-    picks = out.groupBy("side").agg(F.collect_set("trial_id").alias("t"), F.collect_set("cv_auc").alias("a")).collect()
-    assert {r["side"] for r in picks} == {"long", "short"}
-    for r in picks:
-        assert len(r["t"]) == 1 and 0 <= r["t"][0] < 4  # one period: one refitted candidate per side
-        assert len(r["a"]) <= 1 and all(0.0 <= a <= 1.0 for a in r["a"])
-    bad = out.filter((F.col("prob") < 0) | (F.col("prob") > 1) | (F.col("cls") != (F.col("prob") > 0.5).cast("int")))
-    assert bad.count() == 0
-    again = model_jobs.random_search(spark, scratch_dir, n_iter=2)
-    assert sorted(again.select("side", "trial_id").distinct().collect()) == sorted(out.select("side", "trial_id").distinct().collect())
+    test_days = [d for d in days if period[2] <= d <= period[3]]
+    assert len(found) == len({r[:4] for r in found}) == len(test_days) * 2 * 2 * 2
+    assert all(0 < r.prob < 1 and r.cls == (r.prob > 0.5) for r in found)
+    # all five folds of every candidate are stored, and the best mean won
+    scores = spark.read.parquet(newest_run(spark, "search_scores_0", results)).toPandas()
+    assert len(scores) == 3 * 5 * 2 and sorted(scores["fold"].unique()) == [0, 1, 2, 3, 4]
+    means = scores.groupby(["side", "trial_id"])["auc"].mean()
+    for side in ("long", "short"):
+        (pick,) = {(r.trial_id, r.cv_auc) for r in found if r.side == side}
+        assert pick == (means[side].idxmax(), pytest.approx(means[side].max()))
+
+
+def test_a_stopped_search_goes_on_from_its_stored_scores(spark, scratch_dir, monkeypatch):
+    write_model_tables(spark, scratch_dir)
+    results = os.path.join(scratch_dir, "results")
+    monkeypatch.setattr(search, "BATCH", 2)
+    first = sorted(model_jobs.random_search(spark, scratch_dir, n_iter=4, out_dir=results).collect())
+    stored, done = boosting.fold_scores, []
+    monkeypatch.setattr(boosting, "fold_scores", lambda *args: done.append(1) or stored(*args))
+    assert sorted(model_jobs.random_search(spark, scratch_dir, n_iter=4, out_dir=results, resume=True).collect()) == first
+    assert not done
+    model_jobs.random_search(spark, scratch_dir, n_iter=4, out_dir=results)
+    assert len(done) == 2
+
+
+def test_folds_are_the_expanding_ones_of_each_series(spark):
+    start = dt.date(2020, 1, 1)
+    rows = [(s, start + dt.timedelta(days=i)) for s, n in (("A", 17), ("B", 3), ("C", 6)) for i in range(n)]
+    found = search.with_folds(spark.createDataFrame(rows, "symbol string, bar_date date"), [], 5).orderBy("symbol", "bar_date").collect()
+    folds = {s: [r.fold for r in found if r.symbol == s] for s in "ABC"}
+    # the last five blocks of size n // 6; a series shorter than that only trains
+    assert folds == {"A": [-1] * 7 + [f for f in range(5) for _ in range(2)], "B": [-1] * 3, "C": [-1, 0, 1, 2, 3, 4]}
