@@ -1,15 +1,16 @@
 """SentencePiece encoding and decoding over a suffix array.
 
 A text is cut where no piece can cross: before a run of blanks, around line
-breaks, and before a word's closing comma or full stop. The distinct parts of a slice that are new to the worker are joined
-into one text, and its suffixes are sorted by as many characters as the
-longest piece has. Binary search finds for every piece of the model the range
-of suffixes that begin with it, which gives all places where pieces occur, as
-edges from where they begin to where they end. The edges are sorted by
-position and relaxed once: a piece is taken if its begin is reached and the
-merges would leave it and the piece before side by side. Exactly one piece
-ends at each reached place then, so following them back from the end gives
-the merge rules' own segmentation.
+breaks, and before a word's closing comma or full stop. The distinct parts of
+a slice that are new to the worker are joined into texts of bounded length, and
+the suffixes of each are sorted by as many characters as the longest piece has.
+Binary search finds for every piece of the model the range of suffixes that
+begin with it, which gives all places where pieces occur, as edges from where
+they begin to where they end. The edges are sorted by position and relaxed
+once: a piece is taken if its begin is reached and the merges would leave it
+and the piece before side by side. Exactly one piece ends at each reached place
+then, so following them back from the end gives the merge rules' own
+segmentation.
 
 Models are BPE models with byte fallback and no normalisation. Parts with
 several blanks in a row, whose merges tie, are encoded by the library. A NULL
@@ -34,6 +35,8 @@ from barkit.llm.packing import binary_rows
 
 BLANK = "▁"
 KNOWN_PARTS = 500_000
+KNOWN_NEIGHBOURS = 1_000_000
+TEXT_CHARACTERS = 100_000  # joined into one text, but for a longer part
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -108,7 +111,7 @@ class PieceModel:
                 surface[i] = bytes([int(p.piece[1:-1], 16)])
         self.surface_ends = np.concatenate([[0], np.cumsum([len(s) for s in surface])])
         self.surface = np.frombuffer(b"".join(surface), np.uint8)
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         self.forget()
 
     def forget(self) -> None:
@@ -118,12 +121,9 @@ class PieceModel:
     def follows(self, before: int, piece: int) -> bool:
         """True if the merges leave two pieces side by side as they are
         (``before`` -1: nothing that could merge stands before)."""
-        key = (before, piece)
-        if key not in self.fits:
-            text = (self.names[before] if before >= 0 else "") + self.names[piece]
-            wanted = ([self.piece_ids[before]] if before >= 0 else []) + [self.piece_ids[piece]]
-            self.fits[key] = self.library.encode(text) == wanted
-        return self.fits[key]
+        text = (self.names[before] if before >= 0 else "") + self.names[piece]
+        wanted = ([self.piece_ids[before]] if before >= 0 else []) + [self.piece_ids[piece]]
+        return self.library.encode(text) == wanted
 
     def segment(self, parts: list[str]) -> list[list[int]]:
         """The ids of parts that have at most one blank, at their start."""
@@ -140,7 +140,7 @@ class PieceModel:
         # what ends at each place: a piece, or -1 for the start of a part and
         # after a character without a piece
         last: list[int | None] = [None] * (len(joined) + 1)
-        follows, fits = self.follows, self.fits
+        follows, fits, width = self.follows, self.fits, len(self.names)
         breaks = iter([i for i, c in enumerate(joined) if c == "\0" or c not in self.single] + [len(joined)])
         last[0] = -1
         gap = next(breaks)
@@ -149,8 +149,13 @@ class PieceModel:
                 last[gap + 1] = -1
                 gap = next(breaks)
             before = last[start]
-            if before is not None and (fits[before, number] if (before, number) in fits else follows(before, number)):
-                last[stop] = number
+            if before is not None:
+                pair = before * width + number
+                fit = fits.get(pair)
+                if fit is None:
+                    fit = fits[pair] = follows(before, number)
+                if fit:
+                    last[stop] = number
         found, place = [], 0
         for part in parts:
             ids, at = [], place + len(part)
@@ -170,8 +175,12 @@ class PieceModel:
         texts = [part.decode().replace(" ", BLANK) for part in new]
         plain = [i for i, t in enumerate(texts) if BLANK not in t[1:] and "\0" not in t]
         found: list[list[int]] = [[]] * len(texts)
-        for i, ids in zip(plain, self.segment([texts[i] for i in plain]) if plain else []):
-            found[i] = ids
+        if len(self.fits) > KNOWN_NEIGHBOURS:
+            self.fits.clear()
+        groups = np.cumsum([len(texts[i]) + 1 for i in plain]) // TEXT_CHARACTERS
+        for group in np.split(np.array(plain, int), np.flatnonzero(np.diff(groups)) + 1) if plain else []:
+            for i, ids in zip(group, self.segment([texts[i] for i in group])):
+                found[i] = ids
         rest = sorted(set(range(len(texts))) - set(plain))
         for i, ids in zip(rest, self.library.encode([texts[i] for i in rest], num_threads=1) if rest else []):
             found[i] = ids
