@@ -30,7 +30,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barkit.llm import storage, words
@@ -40,7 +40,7 @@ BAND_RATIO = 1.5
 SLACK = 1.25
 SLOTS = 1024  # of the table that tells how rare a shingle is among a hub's sets
 SMALL_BLOCK = 16  # sets; larger blocks are joined on differences, not pair by pair
-SKETCHES = "doc_id long, n_shingles long, set_id long, set_check long, blocks array<long>"
+SETS = "doc_id long, text_id long, n_shingles long, set_id long, set_check long"
 
 
 def band_tops(threshold: int) -> np.ndarray:
@@ -122,22 +122,38 @@ def sketch_blocks(shingles: np.ndarray, bounds: np.ndarray, threshold: int, tops
     return flat[order], np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(size)))])
 
 
-def sketches(docs: DataFrame, width: int, threshold: int) -> DataFrame:
-    """Size, identity and offered block codes of each document's set."""
+def set_ids(shingles: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    """Two hashes of each set, equal for equal sets."""
+    sums = [np.concatenate([[np.uint64(0)], np.cumsum(code, dtype=np.uint64)]) for code in (shingles, words.mixed(shingles))]
+    return [pa.array(words.mixed(s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums]
+
+
+def identified(docs: DataFrame, width: int) -> DataFrame:
+    """Size and identity of each document's set."""
+
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, raw, offsets in words.text_slices(batch):
+                shingles, bounds = shingle_sets(raw, offsets, width)
+                columns = [rows.column("doc_id").cast(pa.int64()), rows.column("text_id"), pa.array(np.diff(bounds)), *set_ids(shingles, bounds)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_id", "n_shingles", "set_id", "set_check"])
+
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_id")).mapInArrow(identify, SETS)
+
+
+def offered_blocks(docs: DataFrame, width: int, threshold: int) -> DataFrame:
+    """(set_id, block): the block codes that each document's set offers."""
     tops = band_tops(threshold)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, raw, offsets in words.text_slices(batch):
+            for _, raw, offsets in words.text_slices(batch):
                 shingles, bounds = shingle_sets(raw, offsets, width)
-                columns = [rows.column("doc_id").cast(pa.int64()), pa.array(np.diff(bounds))]
-                for code in (shingles, words.mixed(shingles)):
-                    sums = np.concatenate([[np.uint64(0)], np.cumsum(code, dtype=np.uint64)])
-                    columns.append(pa.array(words.mixed(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)))
-                columns.append(long_lists(*sketch_blocks(shingles, bounds, threshold, tops)))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "set_check", "blocks"])
+                blocks = long_lists(*sketch_blocks(shingles, bounds, threshold, tops))
+                yield pa.RecordBatch.from_arrays([set_ids(shingles, bounds)[0], blocks], ["set_id", "blocks"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, SKETCHES)
+    made = docs.select("text").mapInArrow(sketch, "set_id long, blocks array<long>")
+    return made.select("set_id", F.explode("blocks").alias("block"))
 
 
 def sets_of(docs: DataFrame, width: int) -> DataFrame:
@@ -286,20 +302,27 @@ def near_copies(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFra
     """(doc_id, n_shingles, component_id) for every row of ``docs``: documents
     whose sets are at least ``threshold`` percent similar are linked, and the
     component is the smallest ``doc_id`` that links reach."""
-    made = storage.stored(sketches(docs, width, threshold), "sketches")
+    made = storage.stored(identified(docs, width), "sets")
     classes = storage.stored(
-        made.where("n_shingles > 0").groupBy("set_id", "set_check").agg(F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n")),
+        made.where("n_shingles > 0").groupBy("set_id", "set_check").agg(
+            F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n"), F.min(F.struct("text_id", "doc_id")).alias("sample")
+        ),
         "set-classes",
     )
 
-    offered = made.select("set_id", "n_shingles", F.explode("blocks").alias("block"))
-    shared = offered.groupBy("block").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
-    members = offered.join(shared.select("block"), "block", "left_semi").groupBy("block", "set_id").agg(F.first("n_shingles").alias("n"))
+    # Rows are dealt by block once, to find the shared ones and keep their sets.
+    # A document offers many blocks, so even a large group's are a small part.
+    of_block = Window.partitionBy("block")
+    offered = offered_blocks(docs, width, threshold).withColumns({"low": F.min("set_id").over(of_block), "high": F.max("set_id").over(of_block)})
+    sizes = classes.groupBy("set_id").agg(F.first("n").alias("n"), F.min("sample").alias("sample"))
+    members = offered.where("low <> high").select("block", "set_id").distinct().join(sizes.select("set_id", "n"), "set_id")
     members = storage.stored(members, "block-members")
 
-    # the texts of one document of each class that has candidates
-    involved = members.select("set_id").distinct().join(classes.groupBy("set_id").agg(F.min("first_doc").alias("doc_id")), "set_id")
-    texts = docs.select("doc_id", "text").join(involved, "doc_id").dropDuplicates(["set_id"])
+    # the text of one document of each class that has candidates
+    involved = members.select("set_id").distinct().join(sizes, "set_id").select("set_id", "sample.*")
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
+    same = (keyed.text_id == involved.text_id) & keyed.doc_id.eqNullSafe(involved.doc_id)
+    texts = keyed.join(involved, same).select("set_id", "text").dropDuplicates(["set_id"])
     sets = storage.stored(sets_of(texts, width), "shingle-sets")
 
     # how many blocks a set shares tells how central it is among its copies

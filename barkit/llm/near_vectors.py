@@ -27,11 +27,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barkit.llm import storage
 from barkit.llm.components import components
+from barkit.llm.vectors import all_finite
 
 THRESHOLD = 0.95
 NEIGHBOURS = 6
@@ -58,11 +59,15 @@ def by_length(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(sizes == size))
 
 
+def usable(v: Column) -> Column:
+    """Whether a vector can be linked: all numbers, not all of them 0."""
+    return all_finite(v) & F.exists(v, lambda x: x != 0)
+
+
 def classes_of(vectors: DataFrame) -> DataFrame:
     """(node, vec_id, n_rows, v): one row per distinct usable vector."""
     v = F.col("embedding").cast("array<double>")
-    usable = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
-    rows = vectors.select("vec_id", v.alias("v")).where(usable)
+    rows = vectors.select("vec_id", v.alias("v")).where(usable(v))
     return rows.groupBy(F.xxhash64("v").alias("node")).agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_rows"), F.first("v").alias("v"))
 
 
@@ -240,7 +245,7 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     linked = groups.join(smallest, "component").join(counts, "node", "left").select("node", "component_id", "n_others")
     known = nodes.select("node", "n_rows", F.col("vec_id").alias("first_id")).join(linked, "node", "left")
     v = F.col("embedding").cast("array<double>")
-    rows = vectors.select("vec_id", F.xxhash64(v).alias("node")).join(known, "node", "left")
+    rows = vectors.select("vec_id", F.when(usable(v), F.xxhash64(v)).alias("node")).join(known, "node", "left")
     component = F.coalesce("component_id", "first_id", "vec_id")
     n_links = F.coalesce(F.col("n_rows") - 1, F.lit(0)) + F.coalesce("n_others", F.lit(0))
     return rows.select("vec_id", n_links.cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))

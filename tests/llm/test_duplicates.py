@@ -66,6 +66,14 @@ def test_large_group_of_copies_mostly_under_the_threshold(spark):
     assert 20 < assert_equals_all_pairs(spark, made, 4, 85) < len(made)
 
 
+def test_links_hold_under_repeated_and_missing_ids(spark):
+    one, other, third = (texts.prose(i, 100) for i in (95, 96, 97))
+    rows = [(5, one), (5, other), (7, changed(other, [50])), (8, changed(one, [50])), (None, third), (9, changed(third, [50]))]
+    docs = texts.table(spark, [(i, t, *(None,) * 6) for i, t in rows])
+    found = {(r.doc_id, r.component_id) for r in jaccard.near_copies(docs).collect()}
+    assert found == {(5, 5), (7, 5), (8, 5), (None, 9), (9, 9)}
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = texts.table(spark)
     kept = jaccard.one_of_each_group(docs)
@@ -82,7 +90,7 @@ def test_vector_links_equal_brute_force(spark):
     rows[200:203] = rows[200]
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
     links = [(i, j) for i, j in np.argwhere(unit @ unit.T >= 0.95).tolist() if i != j]
-    odd = [None, [], [0.0] * 16, [float("nan")] * 16, [float("inf")] + [1.0] * 15, [None] * 16, [1.0, 2.0]]
+    odd = [None, [], [0.0] * 16, [float("nan")] * 16, [float("inf")] + [1.0] * 15, [None] * 16, [1.0, 2.0], [1.0, None, 2.0], [None, 1.0, 2.0]]
     table = spark.createDataFrame([(i, v) for i, v in enumerate([*rows.tolist(), *odd])], "vec_id long, embedding array<double>")
     found = {r.vec_id: r for r in near_vectors.near_vectors(table).collect()}
     wanted = smallest_linked(links, range(len(rows) + len(odd)))
