@@ -36,6 +36,10 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.id_type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        # Special strings are found before letters change case, so a word that
+        # may hold one goes to the library as it stands.
+        self.special = np.zeros(256, bool)
+        self.special[[t.content.encode()[0] for t in self.tokenizer.get_added_tokens_decoder().values()]] = True
         self.known: dict[bytes, int] = {}
         self.ids = np.zeros(1 << 20, np.uint32)
         self.ends = np.zeros(1, np.int64)
@@ -79,8 +83,10 @@ class WordEncoder:
         keep = kind != 1
         start &= keep
         per_text = words.marked_per_text(start, offsets)
-        kept = words.LOWER[raw][keep]
-        cuts = np.append(np.flatnonzero(start[keep]), len(kept)).astype(np.int32)
+        kept, starts = raw[keep], np.flatnonzero(start[keep])
+        cuts = np.append(starts, len(kept)).astype(np.int32)
+        as_it_stands = np.repeat(np.logical_or.reduceat(self.special[kept], starts), np.diff(cuts)) if len(starts) else False
+        kept = np.where(as_it_stands, kept, words.LOWER[kept])
         parts = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(kept)])
         coded = pc.dictionary_encode(parts)
         distinct = coded.dictionary.to_pylist()

@@ -21,6 +21,7 @@ def rows():
         None, "", " ", "\n\n", "word", "Two words", "three little words", "<|endoftext|> inside, twice <|endoftext|>.",
         "don't we'll 's 'S x's  double  blank\t tab\r\n", "é́ ÉCOLE 中文，字。 \U0001F600 \x00\x1c\x85", "▁sign ▁ ▁x", "a" * 5000, "1 " * 3000,
         prose(1, 30), prose(1, 30), prose(1, 30).upper(), prose(2, 9000), prose(3, 60, "fr"), "same line here\nsame line here\nother\nsame line here",
+        "<|ENDOFTEXT|> In Capitals, <|EndOfText|>x<|endoftext|>Y a<B",
     ]
     return [(i, t, "fr" if i == 17 else "en", f"s{i % 3}", len(t or ""), 7, "x", "y") for i, t in enumerate(texts)] + [
         (13, prose(1, 30), None, None, None, None, None, None), (None, "no id at all", None, None, None, None, None, None),
