@@ -14,11 +14,12 @@ one contract, however large that contract's share of the feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barkit.functions import hhmm_minutes, normalise_symbol
+from barkit.functions import date_from_yyyymmdd, hhmm_minutes, normalise_symbol
 from barkit.operators import resample
+from barkit.sources import csv_bars
 from barkit.sources.bars import (
     clean_daily_bars,
     clean_stamped_minutes,
@@ -26,10 +27,11 @@ from barkit.sources.bars import (
     minutes_checked,
     with_minute_ts,
 )
-from barkit.sources.tables import run_path, read_table, write_table
+from barkit.sources.tables import cut_lineage, run_path, read_table, write_table
 
 MINUTE_COLUMNS = ["symbol", "venue", "ts", "open", "high", "low", "close", "volume"]
 OHLCV = ["open", "high", "low", "close", "volume"]
+VERSION_COLUMNS = ["symbol", "bar_date", "known_on", "version", *OHLCV]
 
 # Valid minutes in SQL: placeholders dropped, latest delivery per minute,
 # then rows with bad values dropped.
@@ -244,3 +246,43 @@ def instrument_master(spark: SparkSession, tables_dir: str, out_dir: str | None
     target = run_path(spark, "instruments_master", out_dir)
     write_table(table, target)
     return spark.read.parquet(target)
+
+
+def daily_bar_versions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every daily bar as it was known at the end of each UTC date on which
+    minutes of it arrived, so that a backtest can leave out what came later.
+
+    A delivery of a minute holds from its date until the next date with one; of
+    one date's deliveries the latest counts. Each version is rolled up from what
+    holds on its date. A bar without a valid minute by then has null prices."""
+    raw = read_table(spark, tables_dir, "minute_bars")
+    arrived = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    latest = minutes_checked(raw.withColumn("known_on", arrived), ["known_on"])
+    # how long each delivery holds; an invalid one, too, replaces those before
+    later = F.lead("known_on").over(Window.partitionBy("symbol", "trade_date", "hhmm").orderBy("known_on"))
+    held = cut_lineage(latest.withColumn("until", later))
+    day = ["symbol", "trade_date"]
+    dates = held.groupBy(*day).agg(F.array_sort(F.collect_set("known_on")).alias("dates"))
+    versions = dates.select(*day, F.posexplode("dates").alias("at", "known_on")).withColumn("version", F.col("at") + 1)
+    valid = with_minute_ts(held.where("reason IS NULL")).withColumnRenamed("known_on", "since").join(dates, day)
+    known = F.filter("dates", lambda d: (d >= F.col("since")) & (F.col("until").isNull() | (d < F.col("until"))))
+    bars = resample.ohlcv(valid.withColumn("known_on", F.explode(known)), [*day, "known_on"], {})
+    target = run_path(spark, "daily_bar_versions", out_dir)
+    found = versions.join(bars, [*day, "known_on"], "left").withColumn("bar_date", date_from_yyyymmdd("trade_date"))
+    write_table(found.select(*VERSION_COLUMNS, F.year("bar_date").alias("year")), target, partition_by=["year"])
+    return spark.read.parquet(target).select(*VERSION_COLUMNS)
+
+
+def import_csv_bars(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load daily bars from headed CSV files into the clean bar table.
+
+    Columns are taken by header name, so their order may differ by file and
+    unknown ones are ignored. Lines with too few or too many fields, or with text
+    where a date or number belongs, go to the table ``csv_bars_quarantine`` with
+    a reason. The rest follows the rules of :func:`daily_bar_ingest`."""
+    lines = csv_bars.read_lines(spark, csv_dir)
+    quarantine, target = run_path(spark, "csv_bars_quarantine", out_dir), run_path(spark, "csv_bars", out_dir)
+    write_table(lines.where("reason IS NOT NULL"), quarantine)
+    bars = clean_daily_bars(csv_bars.parsed(lines.where("reason IS NULL")))
+    write_table(bars.select("symbol", "bar_date", *OHLCV, F.year("bar_date").alias("year")), target, partition_by=["year"])
+    return spark.read.parquet(target).select("symbol", "bar_date", *OHLCV)

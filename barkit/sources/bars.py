@@ -10,6 +10,8 @@ aggregation removes repeats before the shuffle, even for a hot contract.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,8 +83,9 @@ def clean_daily_bars(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------- minute bars
 
 
-def _latest_minutes(raw: DataFrame) -> DataFrame:
-    """Drop placeholders, then keep the latest delivery of every minute.
+def _latest_minutes(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Drop placeholders, then keep the latest delivery of every minute (of
+    every minute and ``per`` value, such as a delivery date).
 
     Exact repeats collapse; between two deliveries with the same arrival
     time the greater close wins."""
@@ -100,8 +103,9 @@ def _latest_minutes(raw: DataFrame) -> DataFrame:
             F.col("venue"),
         )
     ).alias("m")
-    return df.groupBy("symbol", "trade_date", "hhmm").agg(latest).select(
+    return df.groupBy("symbol", "trade_date", "hhmm", *per).agg(latest).select(
         "symbol",
+        *per,
         F.col("m.venue").alias("venue"),
         "trade_date",
         "hhmm",
@@ -109,13 +113,13 @@ def _latest_minutes(raw: DataFrame) -> DataFrame:
     )
 
 
-def minutes_checked(raw: DataFrame) -> DataFrame:
+def minutes_checked(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Latest deliveries with a rejection ``reason`` (NULL when valid)."""
     reason = _price_reason()
     reason = reason.when(F.col("volume").isNull(), F.lit("null volume")).when(
         F.col("volume") < 0, F.lit("negative volume")
     ).when(F.isnan("volume"), F.lit("NaN volume"))
-    return _latest_minutes(raw).withColumn("reason", reason)
+    return _latest_minutes(raw, per).withColumn("reason", reason)
 
 
 def with_minute_ts(df: DataFrame) -> DataFrame:
