@@ -241,19 +241,23 @@ def model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def encode(docs: DataFrame, model_path: str) -> DataFrame:
-    """(doc_id, text, ids) with the ids as little-endian unsigned 32-bit."""
+def encode(docs: DataFrame, model_path: str, decoded: bool = False) -> DataFrame:
+    """(doc_id, text, ids) with the ids as little-endian unsigned 32-bit. With
+    ``decoded``, the same worker also decodes them again, as ``decode`` does."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = model(model_path)
         for batch in batches:
             for rows, raw, offsets in words.text_slices(batch):
                 ids, bounds = pieces.encode(raw, offsets)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").cast(pa.int64()), rows.column("text"), binary_rows(ids.astype("<u4"), bounds)], ["doc_id", "text", "ids"]
-                )
+                columns = [rows.column("doc_id").cast(pa.int64()), rows.column("text"), binary_rows(ids.astype("<u4"), bounds)]
+                if decoded:
+                    columns.append(binary_rows(*pieces.decode(ids, bounds)))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, text string, ids binary")
+    names = ["doc_id", "text", "ids", *(["decoded"] if decoded else [])]
+    encoded = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, text string, ids binary" + ", decoded binary" * decoded)
+    return encoded.withColumn("decoded", F.col("decoded").cast("string")) if decoded else encoded
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -278,7 +282,7 @@ def encoded_documents(spark: SparkSession, tables_dir: str, model_path: str | No
     """Pieces of every document, with a checksum of the ids and whether they
     decode to the same text."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    both = decode(encode(storage.documents(spark, tables_dir), path), path)
+    both = encode(storage.documents(spark, tables_dir), path, decoded=True)
     return both.select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),

@@ -104,3 +104,9 @@ def test_a_tokenizer_that_keeps_blanks_is_refused():
 
     with pytest.raises(ValueError):
         token_ids.WordEncoder(BYTES)
+
+
+def test_decoding_beside_encoding_gives_the_same(spark):
+    docs = texts.table(spark)
+    apart = sentence_pieces.decode(sentence_pieces.encode(docs, PIECES), PIECES)
+    assert sorted(map(repr, sentence_pieces.encode(docs, PIECES, decoded=True).collect())) == sorted(map(repr, apart.collect()))
