@@ -105,3 +105,11 @@ def test_intraday_backtest_adds_up_and_never_looks_ahead(spark, sf001, scratch_d
     both = early.merge(whole, on=["symbol", "bar_date"])
     assert len(both) == len(early) > 0
     assert (both["lprofit_prob_x"] == both["lprofit_prob_y"]).all() and (both["sprofit_prob_x"] == both["sprofit_prob_y"]).all()
+
+
+def test_inputs_are_ranked_by_mean_magnitude(spark, sf001):
+    rows = model_jobs.feature_attribution(spark, sf001).toPandas()
+    for side, part in rows.groupby("side"):
+        mean = part["contribution"].abs().groupby(part["feature"]).mean().sort_values(ascending=False)
+        shown = part.drop_duplicates("feature").set_index("feature").loc[mean.index]
+        assert np.allclose(shown["mean_abs_contribution"], mean) and np.allclose(mean.iloc[shown["rank"] - 1], mean)

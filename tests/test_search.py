@@ -8,7 +8,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from barkit.ml import boosting, search
 from barkit.operators import metrics
