@@ -7,17 +7,21 @@ it is sure about, and these go to the other one as further training rows. At
 the end each view is calibrated on labelled rows that training left out, and
 the calibrated views are combined into one score for every document.
 
-Fitting uses samples of at most ``MOST_LABELLED`` labelled and
-``MOST_UNLABELLED`` other documents, drawn by a hash of their id; scoring
-covers all documents. A document labelled more than once counts with its
-lowest label; NULL labels are ignored. Without labels of both classes there
-is nothing to learn: every score is 1 and every document is kept. NULL texts
-count as empty, NULL metadata as a value of its own.
+All unlabelled documents take part in every round: their measures are stored
+once, and each step of a fit adds them up in Spark. Together they weigh at most
+as much as the labelled rows, however many they are. Of the labelled documents
+at most ``MOST_LABELLED`` are used, drawn by a hash of their id.
+
+A document labelled more than once counts with its lowest label, an id with
+several texts with one of them; NULL labels are ignored. Without labels of both
+classes there is nothing to learn: every score is 1 and every document is kept.
+NULL texts count as empty, NULL metadata as a value of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import copy
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +32,13 @@ from barkit.llm import storage, words
 from barkit.llm.characters import LETTER, NUMBER, SIGN, byte_kinds
 
 MOST_LABELLED = 20_000
-MOST_UNLABELLED = 20_000
 ROUNDS = 4
+STEPS = 2
 SURE = 0.98
 KEEP = 0.5
 CATEGORIES = 32
 METADATA = ("source", "lang", "n_chars")
+VIEWS = ("content", "metadata")
 
 
 def content_view(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -83,26 +88,40 @@ def metadata_view(rows: pa.RecordBatch) -> np.ndarray:
 
 
 class Logistic:
-    """Ridge logistic regression on standardised columns, by Newton steps."""
+    """Ridge logistic regression on standardised columns.
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, ridge: float = 1.0):
-        self.mean, self.scale = x.mean(axis=0), x.std(axis=0) + 1e-9
-        z = self._columns(x)
-        self.weights = np.zeros(z.shape[1])
-        penalty = np.full(z.shape[1], ridge)
-        penalty[0] = 1e-6
-        for _ in range(25):
-            p = 1 / (1 + np.exp(-np.clip(z @ self.weights, -30, 30)))
-            slope = z.T @ (p - y) + penalty * self.weights
-            curve = (z * (p * (1 - p) + 1e-9)[:, None]).T @ z + np.diag(penalty)
-            step = np.linalg.solve(curve, slope)
-            self.weights -= step
-            if np.abs(step).max() < 1e-6:
-                break
+    A step solves for the weights with the curvature of a quadratic bound on the
+    loss, so that no step makes the fit worse. Slopes and curvatures of separate
+    rows add up."""
+
+    def __init__(self, mean: np.ndarray, scale: np.ndarray):
+        self.mean, self.scale = mean, scale + 1e-9
+        self.weights = np.zeros(len(mean) + 1)
 
     def _columns(self, x: np.ndarray) -> np.ndarray:
         return np.column_stack([np.ones(len(x)), np.clip((x - self.mean) / self.scale, -8, 8)])
 
+    def sums(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """The rows' curvature and, as its last column, their slope."""
+        z = self._columns(x)
+        odds = np.abs(z @ self.weights) + 1e-9
+        bend = np.tanh(odds / 2) / (2 * odds)
+        return np.column_stack([(z * bend[:, None]).T @ z, z.T @ (self.chance(x) - y)])
+
+    def step(self, sums: np.ndarray, ridge: float = 1.0) -> float:
+        """Move the weights; the largest change."""
+        penalty = np.full(len(self.weights), ridge)
+        penalty[0] = 1e-6
+        change = np.linalg.solve(sums[:, :-1] + np.diag(penalty), sums[:, -1] + penalty * self.weights)
+        self.weights = self.weights - change
+        return np.abs(change).max()
+
+    def fit(self, x: np.ndarray, y: np.ndarray) -> Logistic:
+        for _ in range(200):
+            if self.step(self.sums(x, y)) < 1e-4:
+                break
+        return self
+
     def odds(self, x: np.ndarray) -> np.ndarray:
         """Log-odds of class 1."""
         return self._columns(x) @ self.weights
@@ -111,34 +130,73 @@ class Logistic:
         return 1 / (1 + np.exp(-np.clip(self.odds(x), -30, 30)))
 
 
+def matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), -1)
+
+
+def summed(measures: DataFrame, measure: Callable[[list[np.ndarray]], np.ndarray]) -> np.ndarray:
+    """The sum of ``measure``, an array of fixed size, over all rows; empty
+    without rows."""
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0)
+        for batch in batches:
+            if len(batch):
+                found = measure([matrix(batch.column(v)) for v in VIEWS])
+                total = total + found if len(total) else found
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "value"])
+
+    rows = measures.select(*VIEWS).mapInArrow(parts, "place long, value double")
+    return np.array([r.value for r in rows.groupBy("place").agg(F.sum("value").alias("value")).orderBy("place").collect()])
+
+
 class CoTrained:
     """The two views' classifiers and their calibrated combination."""
 
-    def __init__(self, views: list[np.ndarray], label: np.ndarray):
-        """``label`` is 1, 0, or -1 for documents without a label."""
-        labelled = np.flatnonzero(label >= 0)
-        kept_back = labelled[::4]  # rows come in hash order
-        train = np.setdiff1d(labelled, kept_back)
-        rows, targets = [train, train], [label[train], label[train]]
-        open_rows = np.flatnonzero(label < 0)
+    def __init__(self, views: list[np.ndarray], label: np.ndarray, measures: DataFrame, unlabelled: DataFrame):
+        """Train on labelled rows, then on those of ``unlabelled`` that the
+        other view is sure about. ``measures`` holds all rows, for the scales."""
+        kept_back = np.concatenate([np.flatnonzero(label == c)[::4] for c in (0, 1)])
+        train = np.setdiff1d(np.arange(len(label)), kept_back)
+        if len(set(label[train])) < 2:  # too few to keep any back
+            train = np.arange(len(label))
+        widths = [view.shape[1] for view in views]
+        moments = summed(measures, lambda both: np.concatenate([[len(both[0])], *(m for v in both for m in (v.sum(axis=0), (v**2).sum(axis=0)))]))
+        self.models = []
+        for view, sums in zip(views, np.split(moments[1:] / moments[0], [2 * widths[0]])):
+            mean, squares = np.split(sums, 2)
+            model = Logistic(mean, np.sqrt(np.maximum(squares - mean**2, 0)))
+            self.models.append(model.fit(view[train], label[train]))
         for _ in range(ROUNDS):
-            self.models = [Logistic(view[r], t) for view, r, t in zip(views, rows, targets)]
-            moved = False
-            for giver, taker in ((0, 1), (1, 0)):
-                free = np.setdiff1d(open_rows, rows[taker])
-                if not len(free):
-                    continue
-                chance = self.models[giver].chance(views[giver][free])
-                sure = (chance >= SURE) | (chance <= 1 - SURE)
-                rows[taker] = np.append(rows[taker], free[sure])
-                targets[taker] = np.append(targets[taker], chance[sure] > 0.5)
-                moved |= bool(sure.any())
-            if not moved:
-                break
+            givers = copy.deepcopy(self.models)
+            for _ in range(STEPS):
+                self._learn_from(givers, unlabelled, [v[train] for v in views], label[train])
         odds = [m.odds(v[kept_back])[:, None] for m, v in zip(self.models, views)]
         truth = label[kept_back]
-        self.scales = [Logistic(o, truth) for o in odds]
-        self.final = Logistic(np.hstack([s.odds(o)[:, None] for s, o in zip(self.scales, odds)]), truth)
+        self.scales = [standardised(o).fit(o, truth) for o in odds]
+        calibrated = np.hstack([s.odds(o)[:, None] for s, o in zip(self.scales, odds)])
+        self.final = standardised(calibrated).fit(calibrated, truth)
+
+    def _learn_from(self, givers: list[Logistic], unlabelled: DataFrame, views: list[np.ndarray], label: np.ndarray) -> None:
+        """One step of both views on the labelled rows and on the unlabelled
+        ones that the other view's giver is sure about."""
+        takers = self.models
+
+        def exchanged(both: list[np.ndarray]) -> np.ndarray:
+            found = []
+            for i, taker in enumerate(takers):
+                chance = givers[1 - i].chance(both[1 - i])
+                sure = (chance >= SURE) | (chance <= 1 - SURE)
+                found += [[sure.sum()], taker.sums(both[i][sure], chance[sure] > 0.5).ravel()]
+            return np.concatenate(found)
+
+        size = len(takers[0].weights)
+        sums = summed(unlabelled, exchanged)
+        for taker, view, given in zip(takers, views, np.split(sums, [1 + size * (size + 1)])):
+            own = taker.sums(view, label)
+            if len(given) and given[0]:
+                own += given[1:].reshape(own.shape) * min(1, len(label) / given[0])
+            taker.step(own)
 
     def scores(self, views: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Combined, text and metadata chance of good quality."""
@@ -148,30 +206,31 @@ class CoTrained:
         return self.final.chance(calibrated), *each
 
 
+def standardised(x: np.ndarray) -> Logistic:
+    return Logistic(x.mean(axis=0), x.std(axis=0))
+
+
 def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, raw, offsets in words.text_slices(batch):
-            both = [pa.array(list(v), pa.list_(pa.float64())) for v in (content_view(raw, offsets), metadata_view(rows))]
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("label"), *both], ["doc_id", "label", "content", "metadata"])
+            both = [
+                pa.ListArray.from_arrays(np.arange(len(v) + 1, dtype=np.int32) * v.shape[1], np.ascontiguousarray(v).ravel())
+                for v in (content_view(raw, offsets), metadata_view(rows))
+            ]
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), *both], ["doc_id", *VIEWS])
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> CoTrained | None:
-    """Train on bounded samples of the labelled and the other documents."""
-    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("label"))
-    ids = docs.select("doc_id").where("doc_id IS NOT NULL").distinct().join(known, "doc_id", "left")
-    order = F.xxhash64("doc_id")
-    some = ids.where("label IS NOT NULL").orderBy(order).limit(MOST_LABELLED)
-    others = ids.where("label IS NULL").orderBy(order).limit(MOST_UNLABELLED).withColumn("label", F.lit(-1))
-    sample = some.unionByName(others).select("doc_id", F.col("label").cast("int"))
-    # the sample's size is bounded by the two limits
-    rows = docs.select("doc_id", "text", *METADATA).join(F.broadcast(sample), "doc_id")
-    table = rows.mapInArrow(views, "doc_id long, label int, content array<double>, metadata array<double>").toPandas()
-    table = table.drop_duplicates("doc_id").sort_values("doc_id")
-    table = table.iloc[np.random.default_rng(1).permutation(len(table))]
-    label = table["label"].to_numpy()
-    if min((label == 0).sum(), (label == 1).sum()) < 8:
+    """Train on a bounded sample of the labelled and on all other documents."""
+    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
+    measured = docs.select("doc_id", "text", *METADATA).mapInArrow(views, "doc_id long, content array<double>, metadata array<double>")
+    measures = storage.stored(measured.join(known, "doc_id", "left"), "quality-measures")
+    one_each = measures.where("label IS NOT NULL").groupBy("doc_id", "label").agg(F.min(F.struct(*VIEWS)).alias("views"))
+    sample = one_each.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED).select("label", "views.*").toPandas()
+    label = sample["label"].to_numpy()
+    if not {0, 1} <= set(label):
         return None
-    return CoTrained([np.stack(table["content"]), np.stack(table["metadata"])], label)
+    return CoTrained([np.stack(sample[v]) for v in VIEWS], label, measures, measures.where("label IS NULL"))
 
 
 def rated(model: CoTrained | None, rows: pa.RecordBatch, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:

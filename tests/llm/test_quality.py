@@ -69,3 +69,27 @@ def test_co_training_separates_unlabelled_junk(spark):
     assert good.columns == docs.columns and good.where("doc_id % 3 = 0 AND text IS NOT NULL").count() == 0
     assert quality_model.fit(docs, labels.where("quality = 1")) is None
     assert quality_model.score(docs, None).where(F.col("quality_score") < 1).count() == 0
+
+
+def test_unlabelled_documents_teach_the_view_that_cannot_tell(spark):
+    """The labelled rows all have one source, so only the exchange shows the
+    metadata view what the other sources are worth."""
+    data = [
+        (i, junk(i) if i % 2 else texts.prose(i, 50), "en", "s" if i < 60 else ("good", "bad")[i % 2], 300, None, None, None) for i in range(400)
+    ]
+    docs = texts.table(spark, data)
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(60)], "doc_id long, quality int")
+    model = quality_model.fit(docs, labels)
+    rest = docs.where("doc_id >= 60")
+    measures = quality_model.metadata_view(rest.toArrow().combine_chunks().to_batches()[0])
+    chance = dict(zip([r.doc_id for r in rest.select("doc_id").collect()], model.models[1].chance(measures)))
+    assert len(chance) == 340 and all((c > 0.5) == (i % 2 == 0) for i, c in chance.items())
+    found = quality_model.score(rest, model).collect()
+    assert all((r.quality_score >= quality_model.KEEP) == (r.doc_id % 2 == 0) for r in found)
+
+
+def test_few_labels_are_enough_to_learn(spark):
+    docs = texts.table(spark, texts.documents([junk(i) if i % 2 else texts.prose(i, 50) for i in range(60)]))
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(8)], "doc_id long, quality int")
+    found = quality_model.score(docs, quality_model.fit(docs, labels)).collect()
+    assert all((r.quality_score >= quality_model.KEEP) == (r.doc_id % 2 == 0) for r in found)
