@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barkit.functions import date_from_yyyymmdd, hhmm_minutes, normalise_symbol
-from barkit.operators import resample
+from barkit.operators import adjustment, resample
 from barkit.sources import csv_bars
 from barkit.sources.bars import (
     clean_daily_bars,
@@ -222,6 +222,32 @@ def daily_bar_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(target).select(*DAILY_COLUMNS)
 
 
+
+ADJUSTED_COLUMNS = ["symbol", "bar_date", "adj_open", "adj_high", "adj_low", "adj_close", "volume", "factor", "roll"]
+
+ADJUSTED_DAILY_BARS_SQL = "WITH bars AS (" + DAILY_BAR_INGEST_SQL + """),
+f AS (SELECT *, CASE WHEN close > 0 AND adj_close > 0 THEN adj_close / close END AS factor FROM bars),
+g AS (
+  SELECT *, last_value(factor IGNORE NULLS) OVER (
+    PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM f
+)
+SELECT symbol, bar_date, open * factor AS adj_open, high * factor AS adj_high, low * factor AS adj_low,
+       CASE WHEN factor IS NOT NULL THEN adj_close END AS adj_close, volume, factor,
+       coalesce(abs(factor / before - 1) > 0.001, false) AS roll
+FROM g
+"""
+
+
+def adjusted_daily_bars(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily bars on the back-adjusted price scale, with the factor between the
+    two scales and the dates on which the contract rolled, written by year."""
+    bars = adjustment.back_adjusted(clean_daily_bars(read_table(spark, tables_dir, "daily_bars")))
+    target = run_path(spark, "daily_bars_adjusted", out_dir)
+    write_table(bars.select(*ADJUSTED_COLUMNS, F.year("bar_date").alias("year")), target, partition_by=["year"])
+    return spark.read.parquet(target).select(*ADJUSTED_COLUMNS)
+
+
 INSTRUMENT_MASTER_SQL = """
 SELECT upper(trim(symbol)) AS symbol, root, venue, currency, tick_size, multiplier,
        session_open, session_close, feed, listed_on,

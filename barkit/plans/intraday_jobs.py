@@ -8,14 +8,15 @@ scan then run inside those clusters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barkit.functions import div, hhmm_minutes, normalise_symbol
 from barkit.operators import replay, transforms
 from barkit.plans.bar_jobs import VALID_MINUTES_SQL, _valid_minutes
 from barkit.plans.call_jobs import CALLS_SQL
 from barkit.plans.inputs import calls
-from barkit.sources.tables import run_path, write_table
+from barkit.sources.tables import read_table, run_path, write_table
 
 SESSION_FEATURES_SQL = "WITH " + VALID_MINUTES_SQL + """,
 h AS (
@@ -174,3 +175,45 @@ def replay_trade_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wins, losses, totals, extremes, streaks and holding time of the
     replayed trades per (symbol, scenario)."""
     return replay.trade_stats(replayed_trades(spark, tables_dir)).select(*TRADE_STATS_COLUMNS)
+
+
+OPENING_VOLATILITY_SQL = "WITH " + VALID_MINUTES_SQL + """,
+p AS (
+  SELECT m.*, (hhmm // 100 - session_open // 100) * 60 + hhmm % 100 - session_open % 100 AS k
+  FROM minutes m JOIN instruments i ON m.symbol = upper(trim(i.symbol)) WHERE open > 0
+),
+s AS (
+  SELECT symbol, CASE WHEN k < 5 THEN 'first_5' WHEN k < 10 THEN 'next_5' ELSE 'rest' END AS phase,
+         count(*) AS n, count(DISTINCT trade_date) AS days,
+         avg(100 * (high - low) / open) AS mean_range_pct, avg(100 * abs(close - open) / open) AS mean_move_pct
+  FROM p WHERE k >= 0 GROUP BY ALL
+)
+SELECT s.*, s.mean_range_pct / nullif(r.mean_range_pct, 0) AS ratio_to_rest
+FROM s LEFT JOIN s r ON r.symbol = s.symbol AND r.phase = 'rest'
+"""
+
+
+def opening_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a contract moves more just after its session opens: the mean range
+    and move of a minute in the first five minutes, the next five and the rest.
+
+    Minutes are placed on the clock of their own contract's session. They are
+    summed within each day first, so a contract with very many minutes sends
+    three rows a day to the final sums."""
+    opens = read_table(spark, tables_dir, "instruments").select(normalise_symbol("symbol").alias("symbol"), "session_open")
+    since = hhmm_minutes("hhmm") - hhmm_minutes("session_open")
+    minutes = _valid_minutes(spark, tables_dir).where("open > 0").join(opens, "symbol").withColumn("since", since).where("since >= 0")
+    phase = F.when(F.col("since") < 5, "first_5").when(F.col("since") < 10, "next_5").otherwise("rest")
+    daily = minutes.groupBy("symbol", "trade_date", phase.alias("phase")).agg(
+        F.count("*").alias("n"),
+        F.sum(100 * (F.col("high") - F.col("low")) / F.col("open")).alias("range"),
+        F.sum(100 * F.abs(F.col("close") - F.col("open")) / F.col("open")).alias("move"),
+    )
+    found = daily.groupBy("symbol", "phase").agg(
+        F.sum("n").alias("n"),
+        F.count("*").alias("days"),
+        (F.sum("range") / F.sum("n")).alias("mean_range_pct"),
+        (F.sum("move") / F.sum("n")).alias("mean_move_pct"),
+    )
+    rest = F.max(F.when(F.col("phase") == "rest", F.col("mean_range_pct"))).over(Window.partitionBy("symbol"))
+    return found.withColumn("ratio_to_rest", div("mean_range_pct", rest))

@@ -14,6 +14,7 @@ CASES = [
     (jobs.stamped_daily_bars, jobs.STAMPED_DAILY_BARS_SQL, ["symbol", "bar_date"]),
     (jobs.stamped_hourly_bars, jobs.STAMPED_HOURLY_BARS_SQL, ["symbol", "ts"]),
     (jobs.daily_bar_ingest, jobs.DAILY_BAR_INGEST_SQL, ["symbol", "bar_date"]),
+    (jobs.adjusted_daily_bars, jobs.ADJUSTED_DAILY_BARS_SQL, ["symbol", "bar_date"]),
     (jobs.instrument_master, jobs.INSTRUMENT_MASTER_SQL, ["symbol"]),
 ]
 

@@ -12,6 +12,7 @@ CASES = [
     (jobs.session_features, jobs.SESSION_FEATURES_SQL, ["symbol", "bar_date"]),
     (jobs.intraday_replay, jobs.INTRADAY_REPLAY_SQL, ["symbol", "scenario_id", "call_date"]),
     (jobs.replay_trade_stats, jobs.REPLAY_TRADE_STATS_SQL, ["symbol", "scenario_id"]),
+    (jobs.opening_volatility, jobs.OPENING_VOLATILITY_SQL, ["symbol", "phase"]),
 ]
 
 
