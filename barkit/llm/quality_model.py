@@ -10,7 +10,7 @@ the calibrated views are combined into one score for every document.
 All unlabelled documents take part in every round: their measures are stored
 once, and each step of a fit adds them up in Spark. Together they weigh at most
 as much as the labelled rows, however many they are. Of the labelled documents
-at most ``MOST_LABELLED`` are used, drawn by a hash of their id.
+about ``MOST_LABELLED`` are used, drawn by a hash of their id, or all if fewer.
 
 A document labelled more than once counts with its lowest label, an id with
 several texts with one of them; NULL labels are ignored. Without labels of both
@@ -225,8 +225,12 @@ def fit(docs: DataFrame, labels: DataFrame) -> CoTrained | None:
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
     measured = docs.select("doc_id", "text", *METADATA).mapInArrow(views, "doc_id long, content array<double>, metadata array<double>")
     measures = storage.stored(measured.join(known, "doc_id", "left"), "quality-measures")
-    one_each = measures.where("label IS NOT NULL").groupBy("doc_id", "label").agg(F.min(F.struct(*VIEWS)).alias("views"))
-    sample = one_each.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED).select("label", "views.*").toPandas()
+    labelled = measures.where("label IS NOT NULL")
+    share = MOST_LABELLED / max(labelled.agg(F.count_distinct("doc_id")).first()[0], 1)
+    order = F.xxhash64("doc_id")
+    drawn = labelled.where(F.pmod(order, F.lit(1_000_000_007)) < share * 1_000_000_007)
+    one_each = drawn.groupBy("doc_id", "label").agg(F.min(F.struct(*VIEWS)).alias("views"))
+    sample = one_each.orderBy(order, "doc_id").select("label", "views.*").toPandas()
     label = sample["label"].to_numpy()
     if not {0, 1} <= set(label):
         return None
