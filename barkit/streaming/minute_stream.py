@@ -38,12 +38,14 @@ LATE_AFTER_MS = 2 * HOUR_MS
 
 
 def read_minute_stream(spark: SparkSession, source_dir: str, pattern: str = "minute_bars.parquet", max_files: int | None = None) -> DataFrame:
-    """The minute feed as a stream: Parquet files in ``source_dir`` whose
-    name matches ``pattern``, read with the declared schema."""
-    reader = spark.readStream.schema(MINUTE_BARS).option("pathGlobFilter", pattern)
+    """The minute feed as a stream, read with the declared schema: Parquet
+    files in ``source_dir`` whose name matches ``pattern``, or the files of
+    matching folders, as Spark writes a table."""
+    reader = spark.readStream.schema(MINUTE_BARS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    # a stream takes a single file only where its path is a pattern
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{pattern}}}")
 
 
 def _hour_start_ms() -> F.Column:

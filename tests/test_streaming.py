@@ -46,6 +46,14 @@ def test_sma_stream_matches_sql_and_batch(spark, request, scratch_dir, which):
     assert_frames_match(got, batch, ["symbol", "ts"])
 
 
+@pytest.mark.parametrize("query, sql", [(ms.stream_hourly_bars, ms.STREAM_HOURLY_BARS_SQL)])
+def test_feed_written_as_a_folder(spark, sf001, scratch_dir, query, sql):
+    tables = tempfile.mkdtemp(prefix="feed-")
+    read_table(spark, sf001, "minute_bars").repartition(3).write.parquet(os.path.join(tables, "minute_bars.parquet"))
+    got = spark_frame(query(spark, tables, out_dir=scratch_dir))
+    assert_frames_match(got, duckdb_frame(sf001, sql), ["symbol", "ts"])
+
+
 def _hide_last(feed: str, names: list[str]) -> tuple[str, str]:
     """Move the last file out of the stream's sight; returns (hidden, seen)."""
     hidden = os.path.join(tempfile.mkdtemp(prefix="later-"), names[-1])
