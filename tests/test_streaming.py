@@ -46,7 +46,9 @@ def test_sma_stream_matches_sql_and_batch(spark, request, scratch_dir, which):
     assert_frames_match(got, batch, ["symbol", "ts"])
 
 
-@pytest.mark.parametrize("query, sql", [(ms.stream_hourly_bars, ms.STREAM_HOURLY_BARS_SQL)])
+@pytest.mark.parametrize("query, sql", [
+    (ms.stream_hourly_bars, ms.STREAM_HOURLY_BARS_SQL), (ms.stream_sma_signals, ms.STREAM_SMA_SIGNALS_SQL),
+])
 def test_feed_written_as_a_folder(spark, sf001, scratch_dir, query, sql):
     tables = tempfile.mkdtemp(prefix="feed-")
     read_table(spark, sf001, "minute_bars").repartition(3).write.parquet(os.path.join(tables, "minute_bars.parquet"))
