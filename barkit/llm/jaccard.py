@@ -169,6 +169,15 @@ def sets_of(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("set_id", "text").mapInArrow(hashes, "set_id long, shingles array<long>")
 
 
+def halved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lower 32 bits of each set's shingles."""
+    for batch in batches:
+        lists = batch.column("shingles")
+        bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(np.int32)
+        halves = lists.flatten().to_numpy().astype(np.int32)
+        yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.ListArray.from_arrays(pa.array(bounds), pa.array(halves))], ["set_id", "shingles"])
+
+
 def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many shingles the two sets of each row share."""
     for whole in batches:
@@ -177,33 +186,68 @@ def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sides = []
             for column in ("left_set", "right_set"):
                 lists = batch.column(column)
-                marks = words.mixed(np.arange(1, len(batch) + 1, dtype=np.uint64))
-                sides.append(lists.flatten().to_numpy().view(np.uint64) ^ np.repeat(marks, lists.value_lengths().to_numpy()))
+                row = np.repeat(np.arange(1, len(batch) + 1, dtype=np.uint64), lists.value_lengths().to_numpy())
+                shingle = lists.flatten().to_numpy()
+                if shingle.dtype == np.int32:
+                    sides.append(shingle.view(np.uint32) | row << np.uint64(32))
+                else:
+                    sides.append(shingle.view(np.uint64) ^ words.mixed(row))
             both = np.sort(np.concatenate(sides))
             twice = both[1:][both[1:] == both[:-1]]
             row = np.repeat(np.arange(len(batch)), batch.column("left_set").value_lengths().to_numpy())
             shared = np.bincount(row[np.isin(sides[0], twice)], minlength=len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared)], ["a", "b", "n_common"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("a", "b", "n_a", "n_b")), pa.array(shared)], ["a", "b", "n_a", "n_b", "n_common"])
+
 
+def band_top(size: Column, threshold: int) -> Column:
+    """Largest set size of the band that ``size`` lies in."""
+    return F.element_at(F.filter(F.array(*(F.lit(int(top)) for top in band_tops(threshold))), lambda top: top >= size), 1)
 
-def fewest_common(threshold: int) -> Column:
+
+def fewest_common(n_a: Column, n_b: Column, threshold: int) -> Column:
     """Blocks that two similar sets of sizes n_a and n_b both offer, at least:
     of the blocks that either offers, no more can differ than shingles do."""
-    tops = F.array(*(F.lit(int(top)) for top in band_tops(threshold)))
-    top = F.element_at(F.filter(tops, lambda t: t >= F.greatest("n_a", "n_b")), 1)
-    most = F.floor(2 * top * (100 - threshold) / (100 + threshold))
-    return most + 1 - F.floor((F.col("n_a") + F.col("n_b")) * (100 - threshold) / (100 + threshold))
+    most = F.floor(2 * band_top(F.greatest(n_a, n_b), threshold) * (100 - threshold) / (100 + threshold))
+    return most + 1 - F.floor((n_a + n_b) * (100 - threshold) / (100 + threshold))
 
 
-def similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets are similar enough."""
+def fewest_open(n: Column, threshold: int) -> Column:
+    """Blocks that a set of size n shares with any similar set, at least. They
+    are fewest for the largest partner of its own band or of the next."""
+    largest = F.floor(n * 100 / threshold)
+    return F.least(*(fewest_common(n, other, threshold) for other in (largest, F.least(largest, band_top(n, threshold)))))
+
+
+def alike(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """The pairs whose sets share enough shingles, with their number."""
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left_set"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right_set"))
+    met = pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "left_set", "right_set")
+    counted = met.mapInArrow(common, "a long, b long, n_a long, n_b long, n_common long")
+    return counted.where(100 * F.col("n_common") >= threshold * (F.col("n_a") + F.col("n_b") - F.col("n_common")))
+
+
+def only_sets(sets: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+    """The sets whose ids stand in ``columns`` of the rows, stored: joins then
+    move these alone."""
+    needed = rows.select(F.explode(F.array(*columns)).alias("set_id")).distinct()
+    return storage.stored(sets.join(needed, "set_id", "left_semi"), "needed-sets")
+
+
+def similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """The pairs (a, b) of set ids whose sets are similar enough.
+
+    Half of each hash is compared first, as whole sets make up most of what is
+    moved. Equal halves of different shingles can only add to what two sets
+    share, and by few: only pairs near the threshold are compared in full."""
     small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    sized = pairs.where(100 * small >= threshold * large).join(left, "a").join(right, "b")
-    sizes = sized.select("a", "b", "left_set", "right_set").mapInArrow(common, "a long, b long, n_common long")
-    counted = sizes.join(pairs, ["a", "b"])
-    return counted.where(100 * F.col("n_common") >= threshold * (F.col("n_a") + F.col("n_b") - F.col("n_common"))).select("a", "b")
+    halves = sets.mapInArrow(halved, "set_id long, shingles array<int>")
+    rough = storage.stored(alike(pairs.where(100 * small >= threshold * large), halves, threshold), "rough-links")
+    added = 8 + 4 * F.col("n_a") * F.col("n_b") / 2.0**32
+    near = F.col("n_common") - added < threshold * (F.col("n_a") + F.col("n_b")) / (100 + threshold)
+    again = rough.where(near).select("a", "b", "n_a", "n_b")
+    whole = only_sets(sets, again, "a", "b")
+    return rough.where(~near).select("a", "b").unionByName(alike(again, whole, threshold).select("a", "b"))
 
 
 def in_order(met: DataFrame, other: str, n_other: str) -> DataFrame:
@@ -216,6 +260,21 @@ def in_order(met: DataFrame, other: str, n_other: str) -> DataFrame:
     )
 
 
+def unlinked(placed: DataFrame, threshold: int) -> DataFrame:
+    """The members of blocks that lie in different components, with ``large``
+    for blocks of many sets. A set that has fewer such blocks than it would
+    share with a similar set has no link left to find."""
+
+    def spread(placed: DataFrame) -> DataFrame:
+        blocks = placed.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n_sets"))
+        return placed.join(blocks.where("low <> high").select("block", (F.col("n_sets") > SMALL_BLOCK).alias("large")), "block")
+
+    still = storage.stored(spread(placed).drop("large"), "open-members")
+    enough = still.groupBy("set_id").agg(F.count("*").alias("n_open"), F.first("n").alias("n"))
+    enough = enough.where(F.col("n_open") >= fewest_open(F.col("n"), threshold)).select("set_id")
+    return spread(still.join(enough, "set_id"))
+
+
 def pairs_in_small_blocks(placed: DataFrame, threshold: int) -> DataFrame:
     """Pairs of different components that share a small block and may agree in
     as many blocks as similar sets do, each large block of both counted in."""
@@ -227,7 +286,7 @@ def pairs_in_small_blocks(placed: DataFrame, threshold: int) -> DataFrame:
         (F.count("*") + F.first(F.least("n_large", "n_large_other"))).alias("most_agree")
     )
     pairs = agreeing.select(F.col("set_id").alias("a"), F.col("set_id_other").alias("b"), F.col("n").alias("n_a"), F.col("n_other").alias("n_b"), "most_agree")
-    return pairs.where(F.col("most_agree") >= fewest_common(threshold)).drop("most_agree")
+    return pairs.where(F.col("most_agree") >= fewest_common(F.col("n_a"), F.col("n_b"), threshold)).drop("most_agree")
 
 
 def first_differences(threshold: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -270,6 +329,7 @@ def pairs_by_difference(placed: DataFrame, sets: DataFrame, threshold: int) -> D
     r - o + 1 of both. The order puts rare differences first, where few sets meet;
     how rare they are is counted by hashed slots, a bounded table for each hub."""
     spokes = placed.where("set_id <> hub").groupBy("set_id", "hub").agg(F.first("n").alias("n"), F.first("component").alias("component"))
+    sets = only_sets(sets, spokes, "set_id", "hub")
     middle = sets.select(F.col("set_id").alias("hub"), F.col("shingles").alias("central"))
     apart = F.concat(F.array_except("shingles", "central"), F.array_except("central", "shingles"))
     apart = spokes.join(sets, "set_id").join(middle, "hub").select("set_id", "hub", "n", "component", apart.alias("apart"))
@@ -346,11 +406,7 @@ def near_copies(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFra
     links = storage.stored(similar(pairs, sets, threshold), "links")
     node = with_components(central, links)
 
-    # what still lies in different components
-    placed = members.join(node, "set_id")
-    spread = placed.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n_sets"))
-    spread = spread.where("low <> high").select("block", (F.col("n_sets") > SMALL_BLOCK).alias("large"))
-    placed = storage.stored(placed.join(spread, "block"), "unlinked-members")
+    placed = storage.stored(unlinked(members.join(node, "set_id"), threshold), "unlinked-members")
     rest = pairs_in_small_blocks(placed, threshold).unionByName(
         pairs_by_difference(placed.where("large").join(centres, "block"), sets, threshold)
     )

@@ -8,6 +8,7 @@ on its own. All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,5 +56,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents table."""
     docs = storage.documents(spark, tables_dir)
     for name, stage in STAGES:
-        docs = storage.stored(stage(spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
+        docs = storage.stored_alone(spark, partial(stage, spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
     return docs
