@@ -87,7 +87,7 @@ def encoded(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         encoder = token_ids.encoder(tokenizer_path)
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
-            for rows, raw, offsets in words.text_slices(batch):
+            for rows, raw, offsets in words.text_slices(batch, size=words.ENCODED_BYTES):
                 ids, bounds = token_ids.with_end(*encoder.encode(raw, offsets), end_id)
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -248,7 +248,7 @@ def encode(docs: DataFrame, model_path: str, decoded: bool = False) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = model(model_path)
         for batch in batches:
-            for rows, raw, offsets in words.text_slices(batch):
+            for rows, raw, offsets in words.text_slices(batch, size=words.ENCODED_BYTES):
                 ids, bounds = pieces.encode(raw, offsets)
                 columns = [rows.column("doc_id").cast(pa.int64()), rows.column("text"), binary_rows(ids.astype("<u4"), bounds)]
                 if decoded:

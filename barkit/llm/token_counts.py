@@ -217,7 +217,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = machine(tokenizer_path)
         for batch in batches:
-            for rows, raw, offsets in words.text_slices(batch):
+            for rows, raw, offsets in words.text_slices(batch, size=words.ENCODED_BYTES):
                 n_tokens = counter.counts(raw, offsets)
                 for special in counter.special:
                     for i in pc.indices_nonzero(pc.match_substring(rows.column("text"), special).fill_null(False)).to_pylist():

@@ -111,7 +111,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, length:
         encoder, task = token_ids.encoder(tokenizer_path), TaskContext.get()
         file, path = None, f"{folder}/{task.partitionId():06d}-{task.taskAttemptId()}.arrow"
         for batch in batches:
-            for rows, raw, offsets in words.text_slices(batch):
+            for rows, raw, offsets in words.text_slices(batch, size=words.ENCODED_BYTES):
                 if file is None:
                     file = SequenceFile(path, length, encoder.id_type)
                 ids, bounds = token_ids.with_end(*encoder.encode(raw, offsets), end_id)

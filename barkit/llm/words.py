@@ -1,8 +1,9 @@
 """Texts as flat byte arrays: word boundaries and hashes without a Python
 loop over words.
 
-The Arrow buffer of a text column is cut into slices of a few megabytes (a
-longer text is a slice of its own), and every function works on one slice:
+The Arrow buffer of a text column is cut into slices of about a megabyte (a
+longer text is a slice of its own), as the arrays made from a slice take many
+times its size. Every function works on one slice:
 ``raw`` holds the UTF-8 bytes, ``offsets`` where each text starts. Words are
 maximal runs of bytes other than space, tab, line feed, vertical tab, form
 feed and carriage return. A NULL text counts as empty.
@@ -15,7 +16,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+# for encoders, which look up each distinct word once a slice
+ENCODED_BYTES = 4 << 20
 BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
 LETTERS = np.zeros(256, bool)
@@ -28,8 +31,8 @@ _BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """(rows, raw, offsets) for runs of rows with about ``SLICE_BYTES`` of text."""
+def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """(rows, raw, offsets) for runs of rows with at most about ``size`` bytes of text."""
     texts = batch.column(column).cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
@@ -38,7 +41,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[p
     raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(ends, ends[first] + SLICE_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + size, "right")) - 1)
         last = min(last, len(texts))
         yield (
             batch.slice(first, last - first),

@@ -1,6 +1,8 @@
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from barkit.llm import languages, quality_model, quality_rules
@@ -93,3 +95,15 @@ def test_few_labels_are_enough_to_learn(spark):
     labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(8)], "doc_id long, quality int")
     found = quality_model.score(docs, quality_model.fit(docs, labels)).collect()
     assert all((r.quality_score >= quality_model.KEEP) == (r.doc_id % 2 == 0) for r in found)
+
+
+def test_measures_take_little_memory_whatever_the_batch():
+    text = texts.prose(7, 2000)  # made up for the test
+    rows = 8_000_000 // len(text)
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(rows), "text": [text] * rows, "source": ["a"] * rows, "lang": ["en"] * rows, "n_chars": [len(text)] * rows})
+    list(quality_model.views([batch.slice(0, 1)]))  # the tables that are made once
+    tracemalloc.start()
+    found = sum(len(part) for part in quality_model.views([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == rows and peak < 80_000_000
