@@ -31,6 +31,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 DIMENSIONS, BITS = 4, 15
 BUCKETS = 256
+ENCODED_BYTES = 2 << 20
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 # orthogonal directions on which the hashed word counts are projected
@@ -87,13 +88,15 @@ def encoded(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         encoder = token_ids.encoder(tokenizer_path)
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
-            for rows, raw, offsets in words.text_slices(batch, size=words.ENCODED_BYTES):
+            for rows, raw, offsets in words.text_slices(batch, size=ENCODED_BYTES):
                 ids, bounds = token_ids.with_end(*encoder.encode(raw, offsets), end_id)
+                # hashing takes more memory a byte than encoding, so smaller slices
+                keys = [curve_keys(part, ends) for _, part, ends in words.text_slices(rows)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.arange(row, row + len(rows))),
                         rows.column("doc_id").cast(pa.int64()),
-                        pa.array(curve_keys(raw, offsets)),
+                        pa.array(np.concatenate(keys)),
                         pa.array(np.diff(bounds)),
                         binary_rows(ids.astype(encoder.id_type), bounds),
                     ],

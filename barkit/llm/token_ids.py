@@ -21,6 +21,8 @@ from barkit.llm import words
 
 LETTERS = re.compile("[a-z]+")
 CACHE_WORDS = 700_000
+# the library's result for a word takes about a kilobyte until its ids are read
+WORDS_A_CALL = 10_000
 
 # what a byte is for cutting: 1 white space, 2 ASCII letter, 3 comma or full stop
 _KIND = words.BLANK.astype(np.uint8)
@@ -63,8 +65,10 @@ class WordEncoder:
             else:
                 found.append([])
                 rest.append(i)
-        for i, ids in zip(rest, self.library_ids([new[i].decode() for i in rest])):
-            found[i] = ids
+        for first in range(0, len(rest), WORDS_A_CALL):
+            part = rest[first : first + WORDS_A_CALL]
+            for i, ids in zip(part, self.library_ids([new[i].decode() for i in part])):
+                found[i] = ids
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
         used = int(self.ends[-1])
@@ -82,7 +86,7 @@ class WordEncoder:
         start[offsets[:-1][offsets[:-1] < len(raw)]] = True
         keep = kind != 1
         start &= keep
-        per_text = words.marked_per_text(start, offsets)
+        per_text = words.counts_per_text(np.flatnonzero(start), offsets)
         kept, starts = raw[keep], np.flatnonzero(start[keep])
         cuts = np.append(starts, len(kept)).astype(np.int32)
         as_it_stands = np.repeat(np.logical_or.reduceat(self.special[kept], starts), np.diff(cuts)) if len(starts) else False

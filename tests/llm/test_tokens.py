@@ -4,7 +4,7 @@ import zlib
 import numpy as np
 import pytest
 
-from barkit.llm import packing, sentence_pieces, storage, token_counts, token_files
+from barkit.llm import packing, sentence_pieces, storage, token_counts, token_files, token_ids
 from tests.llm import texts
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -110,3 +110,13 @@ def test_decoding_beside_encoding_gives_the_same(spark):
     docs = texts.table(spark)
     apart = sentence_pieces.decode(sentence_pieces.encode(docs, PIECES), PIECES)
     assert sorted(map(repr, sentence_pieces.encode(docs, PIECES, decoded=True).collect())) == sorted(map(repr, apart.collect()))
+
+
+def test_new_words_are_encoded_a_bounded_number_at_a_time(monkeypatch):
+    encoder, calls = token_ids.WordEncoder(WORDS), []
+    library = encoder.library_ids
+    monkeypatch.setattr(encoder, "library_ids", lambda words: calls.append(len(words)) or library(words))
+    text = " ".join(f"n{i}" for i in range(25_000))
+    ids, _ = encoder.encode(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+    assert ids.tolist() == library_ids(WORDS, [(0, text)])[0]
+    assert sum(calls) == 25_000 and max(calls) <= 10_000
