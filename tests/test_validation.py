@@ -29,6 +29,16 @@ def test_time_series_cv_one_row_per_fold_and_the_mean(spark, scratch_dir):
         assert folds[-1] == pytest.approx(sum(known) / len(known))
 
 
+def test_a_bar_is_stored_once_a_period_for_all_folds_and_scenarios(spark, scratch_dir, monkeypatch):
+    write_model_tables(spark, scratch_dir)
+    base, scen = model_jobs._base(spark, scratch_dir)
+    stored = []
+    monkeypatch.setattr(model_jobs, "cut_lineage", lambda rows: stored.append(rows) or rows)
+    assert model_jobs.fold_aucs(base, scen, "lprofit_ind").count() == 10
+    (rows,) = stored
+    assert rows.count() == rows.select(*model_jobs.models.PERIOD, "symbol", "bar_date").distinct().count() > 0
+
+
 def test_shared_mid_ranks_give_each_groups_pair_count_auc(spark):
     rng = np.random.default_rng(7)
     bars = {(p, b): float(np.round(rng.random(), 1)) for p in range(2) for b in range(40)}  # rounded: ties
