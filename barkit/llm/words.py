@@ -1,8 +1,8 @@
 """Texts as flat byte arrays: word boundaries and hashes without a Python
 loop over words.
 
-The Arrow buffer of a text column is cut into slices of about a megabyte (a
-longer text is a slice of its own), as the arrays made from a slice take many
+The Arrow buffer of a text column is cut into slices of about half a megabyte
+(a longer text is a slice of its own), as the arrays made from a slice take many
 times its size. Every function works on one slice:
 ``raw`` holds the UTF-8 bytes, ``offsets`` where each text starts. Words are
 maximal runs of bytes other than space, tab, line feed, vertical tab, form
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 # for encoders, which look up each distinct word once a slice
 ENCODED_BYTES = 4 << 20
 BLANK = np.zeros(256, bool)
